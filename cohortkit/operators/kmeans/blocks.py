@@ -1,0 +1,129 @@
+"""The arithmetic that a task does on one Arrow batch of points."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from cohortkit.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Distances this close, relative to their size, are a tie. Rounding noise then never decides a label.
+TIE_TOLERANCE = 1e-12
+
+
+class DenseBlock(NamedTuple):
+    """Points given as ``array<double>``, held with one row per feature."""
+
+    by_feature: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, points: pa.Array) -> DenseBlock:
+        values = points.flatten().to_numpy().reshape(len(points), -1)
+        return cls(np.ascontiguousarray(values.T))
+
+    @property
+    def n_points(self) -> int:
+        return self.by_feature.shape[1]
+
+    def compacted(self) -> tuple[np.ndarray, DenseBlock]:
+        """The dimensions in use, and the points in those dimensions alone."""
+        return np.arange(len(self.by_feature)), self
+
+    def point(self, at: int, width: int) -> np.ndarray:
+        return self.by_feature[:width, at]
+
+    def distances(self, centres: np.ndarray) -> np.ndarray:
+        """Squared distances, one row per centre."""
+        result = np.zeros((len(centres), self.n_points))
+        for row, centre in zip(result, centres):
+            for values, coordinate in zip(self.by_feature, centre):
+                row += np.square(values - coordinate)
+        return result
+
+    def add_to(self, sums: np.ndarray, labels: np.ndarray) -> None:
+        """Add each point to the row of ``sums`` that its label names."""
+        for feature, values in enumerate(self.by_feature):
+            sums[:, feature] += np.bincount(labels, values, len(sums))
+
+
+class SparseBlock(NamedTuple):
+    """Points given as arrays of ``struct(term_index, weight)``, held as one list of entries."""
+
+    owners: np.ndarray
+    indices: np.ndarray
+    weights: np.ndarray
+    squared_norms: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, points: pa.Array) -> SparseBlock:
+        return cls._from_entries(points.value_lengths(), *points.flatten().flatten())
+
+    @classmethod
+    def from_lists(cls, indices: pa.Array, weights: pa.Array) -> SparseBlock:
+        """Points given as one array of indices and one of weights each."""
+        return cls._from_entries(indices.value_lengths(), indices.flatten(), weights.flatten())
+
+    @classmethod
+    def _from_entries(cls, lengths: pa.Array, indices: pa.Array, weights: pa.Array) -> SparseBlock:
+        owners, values = np.repeat(np.arange(len(lengths)), lengths.to_numpy()), weights.to_numpy()
+        return cls(owners, indices.to_numpy(), values, np.bincount(owners, values * values, len(lengths)))
+
+    @property
+    def n_points(self) -> int:
+        return len(self.squared_norms)
+
+    def compacted(self) -> tuple[np.ndarray, SparseBlock]:
+        """The dimensions in use, and the points in those dimensions alone."""
+        used, indices = np.unique(self.indices, return_inverse=True)
+        return used, self._replace(indices=indices)
+
+    def point(self, at: int, width: int) -> np.ndarray:
+        dense = np.zeros(width)
+        own = self.owners == at
+        dense[self.indices[own]] = self.weights[own]
+        return dense
+
+    def distances(self, centres: np.ndarray) -> np.ndarray:
+        """Squared distances, one row per centre."""
+        result = np.empty((len(centres), self.n_points))
+        for row, centre in zip(result, centres):
+            lengths = self.squared_norms + np.einsum("i,i", centre, centre)
+            row[:] = lengths - 2 * np.bincount(self.owners, self.weights * centre[self.indices], self.n_points)
+            row[row <= TIE_TOLERANCE * lengths] = 0
+        return result
+
+    def add_to(self, sums: np.ndarray, labels: np.ndarray) -> None:
+        """Add each point to the row of ``sums`` that its label names."""
+        np.add.at(sums.reshape(-1), labels[self.owners] * sums.shape[1] + self.indices, self.weights)
+
+
+Block = DenseBlock | SparseBlock
+
+
+def nearest(block: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the lowest on a tie, and its squared distance from it."""
+    distances = block.distances(centres)
+    least = distances.min(axis=0)
+    return (distances <= least * (1 + TIE_TOLERANCE)).argmax(axis=0), least
+
+
+def silhouette_sum(
+    block: Block, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> float:
+    """The sum of the points' silhouettes under squared distance.
+
+    A point's mean squared distance to a cluster's members is its squared distance to their mean
+    plus their variance, so no two points are compared.
+    """
+    to_clusters = block.distances(means) + variances[:, None]
+    to_clusters[sizes == 0] = np.inf
+    own, size = (labels, np.arange(block.n_points)), sizes[labels]
+    within = to_clusters[own] * size / np.maximum(size - 1, 1)
+    to_clusters[own] = np.inf
+    between = to_clusters.min(axis=0)
+    scored = (size > 1) & (within != between)
+    return float(np.sum((between - within)[scored] / np.maximum(within, between)[scored]))

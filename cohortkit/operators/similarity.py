@@ -1,0 +1,139 @@
+"""Finding each document's most similar partners by the dot product of unit vectors.
+
+Documents meet only through the terms that they share. Rankings compare similarities at nine
+decimals and then prefer the lowest id, so the order of summation never shows in a result.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.functions.columns import uniform_draw
+from cohortkit.functions.vectors import dot
+from cohortkit.operators.joins import Lookup
+from cohortkit.operators.ordering import top_per_group
+from cohortkit.runtime import concurrently, materialize, shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+SEARCH_BUDGETS = (64, 256, 1_000)
+AUDIT_SIZE = 64
+
+
+def best_matches(scores: DataFrame, owner: str, partner: str, k: int) -> DataFrame:
+    """Each owner's ``k`` partners of highest ``similarity``, with a ``match_rank`` from 1."""
+    return top_per_group(scores, [owner], [F.round("similarity", 9).desc(), F.asc(partner)], k, "match_rank")
+
+
+def contenders(docs: DataFrame, id_column: str, k: int, within: Sequence[str] = ()) -> DataFrame:
+    """The documents that can be among anyone's ``k`` best partners.
+
+    Equal texts tie and the lowest id wins a tie, so copies beyond the first ``k`` can never rank.
+    Leaving them out changes no result and keeps boilerplate from multiplying the work.
+    """
+    digests = docs.withColumn("_digest", F.unhex(F.sha2("text", 256)))
+    return top_per_group(digests, ["_digest", *within], [F.asc(id_column)], k, "_copy").drop("_digest", "_copy")
+
+
+@dataclass(frozen=True)
+class TermIndex:
+    """One side of an exact comparison: rows of an id, ``term`` and ``weight``, looked up by term."""
+
+    entries: Lookup
+    id_column: str
+    within: Sequence[str]
+
+    @classmethod
+    def of(cls, weights: DataFrame, id_column: str, within: Sequence[str] = ()) -> TermIndex:
+        """Index a stored table of weights. Partners must have equal non-null columns ``within``."""
+        entries = weights.select(*within, "term", id_column, F.col("weight").alias("_indexed_weight"))
+        return cls(Lookup.of(entries, [*within, "term"]), id_column, within)
+
+    def similarities(self, weights: DataFrame, id_column: str) -> DataFrame:
+        """The ``similarity`` of the other side's documents with each indexed one that shares a term."""
+        return (
+            self.entries.attach(weights.select(*self.within, "term", id_column, "weight"))
+            .groupBy(id_column, *self.within, self.id_column)
+            .agg(F.sum(F.col("weight") * F.col("_indexed_weight")).alias("similarity"))
+        )
+
+
+def _entries(vectors: DataFrame, id_column: str) -> DataFrame:
+    """Vectors as rows of ``term`` and ``weight``, partitioned by id for the sums that follow."""
+    by_id = vectors.select(id_column, "vector").repartition(shuffle_partitions(vectors.sparkSession), id_column)
+    return by_id.select(id_column, F.inline("vector").alias("term", "weight"))
+
+
+def exact_matches(queries: DataFrame, query_id: str, candidates: DataFrame, candidate_id: str, k: int) -> DataFrame:
+    """Each query's true ``k`` best candidates, for stored tables of an id and a ``vector``."""
+    index = TermIndex.of(queries.select(query_id, F.inline("vector").alias("term", "weight")), query_id)
+    return best_matches(index.similarities(_entries(candidates, candidate_id), candidate_id), query_id, candidate_id, k)
+
+
+def shortlists(
+    queries: DataFrame, query_id: str, candidate_weights: DataFrame, candidate_id: str, length: int, budget: int
+) -> DataFrame:
+    """Each query's ``length`` most promising candidates, at a cost that does not grow with their number.
+
+    Every term lists the candidates in which it weighs most. A query reads about ``budget`` entries
+    of its terms' lists, shared out by the terms' squared weights, and at least one of each. So it
+    finds a candidate whenever one shares a term with it.
+    """
+    strongest_first = [F.round("weight", 12).desc(), F.asc(candidate_id)]
+    leaders = top_per_group(candidate_weights, ["term"], strongest_first, budget, "place")
+    leader = F.struct("place", candidate_id, F.col("weight").alias("leader_weight"))
+    lists = materialize(leaders.groupBy("term").agg(F.sort_array(F.collect_list(leader)).alias("leaders")))
+    depth = F.ceil(budget * F.col("weight") * F.col("weight")).cast("int")
+    partial_scores = (
+        Lookup.of(lists, ["term"])
+        .attach(_entries(queries, query_id))
+        .select(query_id, "weight", F.inline(F.slice("leaders", F.lit(1), depth)))
+        .groupBy(query_id, candidate_id)
+        .agg(F.sum(F.col("weight") * F.col("leader_weight")).alias("similarity"))
+    )
+    return best_matches(partial_scores, query_id, candidate_id, length).select(query_id, candidate_id)
+
+
+def approximate_matches(
+    queries: DataFrame, query_id: str, candidates: DataFrame, candidate_id: str, k: int, quality: float = 0.94
+) -> DataFrame:
+    """About the ``k`` best candidates of every query, with their true ``similarity``.
+
+    Both tables are stored and hold an id and a ``vector``. Shortlisted pairs are scored on their
+    whole vectors. A fixed number of random queries is also searched exactly, and the result counts
+    only if it reaches the share ``quality`` of their summed similarity. Otherwise the search is
+    widened, and in the end replaced by the exact one.
+    """
+    spark = queries.sparkSession
+    queries = queries.where(F.size("vector") > 0).select(query_id, "vector")
+    draw = uniform_draw(F.col(query_id), "audit")
+    audited = F.col(query_id).isin([row[0] for row in queries.select(query_id).orderBy(draw).take(AUDIT_SIZE)])
+    candidate_weights = candidates.select(candidate_id, F.inline("vector").alias("term", "weight"))
+    candidate_vectors = Lookup.of(candidates.select(candidate_id, F.col("vector").alias("other")), [candidate_id])
+
+    def audit_total(matches: DataFrame) -> float:
+        return matches.where(audited).agg(F.sum("similarity")).first()[0] or 0.0
+
+    def search(budget: int) -> DataFrame:
+        pairs = shortlists(queries, query_id, candidate_weights, candidate_id, k * max(budget // 16, 1), budget)
+        scores = candidate_vectors.attach(pairs).join(queries, query_id)
+        scores = scores.select(query_id, candidate_id, dot(F.col("vector"), F.col("other")).alias("similarity"))
+        return materialize(best_matches(scores, query_id, candidate_id, k))
+
+    ideal, matches = concurrently(
+        spark,
+        lambda: audit_total(exact_matches(queries.where(audited), query_id, candidates, candidate_id, k)),
+        lambda: search(SEARCH_BUDGETS[0]),
+    )
+    for wider in (*SEARCH_BUDGETS[1:], None):
+        found = audit_total(matches)
+        log.info("approximate search found %.3f of an audited similarity of %.3f", found, ideal)
+        if found >= quality * ideal:
+            break
+        matches = search(wider) if wider else exact_matches(queries, query_id, candidates, candidate_id, k)
+    return matches
