@@ -13,8 +13,17 @@ _PLAIN_DECIMAL = r"\A *+([+-]?[0-9]++)(?:\.[0-9]*+)? *+\z"
 _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+    return F.when(_matches(text, pattern), text.try_cast(data_type))
+
+
+def is_number(text: Column, words: Sequence[str]) -> Column:
+    """Whether the text is a decimal number with an optional exponent, or one of the words."""
+    return _matches(text, "|".join([_NUMBER, *words]))
 
 
 def lenient_integer(text: Column, data_type: str = "int") -> Column:
@@ -35,9 +44,9 @@ def identifier(text: Column) -> Column:
     return _cast_matching(text, "[0-9]++", "bigint")
 
 
-def strict_double(text: Column, words: Sequence[str] = ("NaN",)) -> Column:
-    """A decimal number with an optional exponent, or one of the words for special values."""
-    return _cast_matching(text, "|".join([_NUMBER, *words]), "double")
+def strict_double(text: Column) -> Column:
+    """A decimal number with an optional exponent, or ``NaN``."""
+    return F.when(is_number(text, ["NaN"]), text.try_cast("double"))
 
 
 def lenient_double(text: Column) -> Column:

@@ -30,13 +30,19 @@ def is_well_quoted(text: Column, separator: str, width: int | None = None) -> Co
 
 
 def split_fields(text: Column, separator: str) -> Column:
-    """The unquoted fields of well-quoted text. Empty fields, quoted or not, are null."""
+    """The fields of well-quoted text without their enclosing quotes; :func:`field_value` finishes each."""
     mark = re.escape(separator)
     content = rf'\G"?+((?<="){_QUOTED_CONTENT}|[^"{mark}]*+)"?+{mark}'
     quoted = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(content), 1)
-    unescaped = F.transform(quoted, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    fields = F.when(text.contains('"'), unescaped).otherwise(F.split(text, mark))
-    return F.transform(fields, lambda field: F.when(field != "", field))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, mark))
+
+
+def field_value(field: str) -> str:
+    """SQL for the value of a split field: doubled quotes become single, and an empty field is null.
+
+    Doing this per column rather than on the array keeps it in generated code and skips unused fields.
+    """
+    return f"""nullif(replace({field}, '""', '"'), '')"""
 
 
 def try_split_fields(text: Column, separator: str) -> Column:
@@ -49,6 +55,6 @@ def has_odd_quotes(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
-def without_na_markers(field: Column) -> Column:
+def unless_na(field: Column) -> Column:
     """The field, or null where it is exactly one of :data:`NA_MARKERS`."""
     return F.when(~field.isin(*NA_MARKERS), field)

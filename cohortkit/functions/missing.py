@@ -36,14 +36,14 @@ class Policy(Enum):
     """Also NaN, empty text and text of any number of spaces."""
 
 
-# Listing the spellings spares lowercasing every long text only to compare it with three letters.
-_NAN_SPELLINGS = "'nan', 'naN', 'nAn', 'nAN', 'Nan', 'NaN', 'NAn', 'NAN'"
+# The length is tested first so that long texts are never decoded.
+_NAN_TEXT = "(octet_length(trim({0})) = 3 AND {0} RLIKE '(?i)nan')"
 _TEXT_TESTS = {
     Policy.NULL: "false",
     Policy.SPACE: "{0} = ' '",
-    Policy.NAN_SPACE: f"{{0}} = ' ' OR trim({{0}}) IN ({_NAN_SPELLINGS})",
-    Policy.NAN_EMPTY: f"{{0}} = '' OR trim({{0}}) IN ({_NAN_SPELLINGS})",
-    Policy.BLANK: f"trim({{0}}) IN ('', {_NAN_SPELLINGS})",
+    Policy.NAN_SPACE: "{0} = ' ' OR " + _NAN_TEXT,
+    Policy.NAN_EMPTY: "{0} = '' OR " + _NAN_TEXT,
+    Policy.BLANK: "trim({0}) = '' OR " + _NAN_TEXT,
 }
 _NAN_POLICIES = {Policy.NAN_SPACE, Policy.NAN_EMPTY, Policy.BLANK}
 

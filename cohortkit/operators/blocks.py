@@ -87,6 +87,13 @@ class SparseBlock(NamedTuple):
         dense[self.indices[own]] = self.weights[own]
         return dense
 
+    def to_dense(self, dimensions: np.ndarray) -> np.ndarray:
+        """One row per point and one column for each of the sorted dimensions."""
+        dense = np.zeros((self.n_points, len(dimensions)))
+        kept = np.isin(self.indices, dimensions)
+        dense[self.owners[kept], np.searchsorted(dimensions, self.indices[kept])] = self.weights[kept]
+        return dense
+
     def distances(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances, one row per centre."""
         result = np.empty((len(centres), self.n_points))

@@ -107,11 +107,12 @@ def number_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode_categories(df: DataFrame, categories: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Add each column's number in ``categories`` as ``outputs[column]``; null for null or unseen labels."""
-    measured = Lookup.of(categories, ["_label"])
+    whole = Lookup.of(categories, ["_label"])
     encoded = df
     for name, output in outputs.items():
         labels = categories.where(F.col("column_name") == name)
         labels = labels.select(F.col("label").alias("_label"), F.col("label_index").alias(output))
-        labelled = encoded.withColumn("_label", named(name).cast("string"))
-        encoded = replace(measured, table=labels).attach(labelled, "left").drop("_label")
+        # Part of a small table is small, and need not be measured again.
+        numbers = replace(whole, table=labels) if whole.is_small else Lookup.of(labels, ["_label"])
+        encoded = numbers.attach(encoded.withColumn("_label", named(name).cast("string")), "left").drop("_label")
     return encoded

@@ -123,7 +123,8 @@ class Lookup:
         """The rows joined with the table."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.on), how)
-        return balanced_join(rows, self.table, self.on, how)
+        # A balanced join reads its input twice, and the rows are often costly to compute.
+        return balanced_join(materialize(rows), self.table, self.on, how)
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
@@ -133,9 +134,12 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), 2 * _WORD_BYTES)
     if isinstance(data_type, ArrayType):
-        start = F.lit(2 * _WORD_BYTES).cast("long")
-        total = F.aggregate(value, start, lambda so_far, item: so_far + _bytes(item, data_type.elementType))
-        return F.coalesce(total, start)
+        nothing = F.lit(0).cast("long")
+        if isinstance(item_bytes := _bytes(F.get(value, 0), data_type.elementType), int):
+            total = F.array_size(value).cast("long") * item_bytes
+        else:
+            total = F.aggregate(value, nothing, lambda so_far, item: so_far + _bytes(item, data_type.elementType))
+        return F.coalesce(total, nothing) + 2 * _WORD_BYTES
     return _WORD_BYTES
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.kmeans.blocks import Block, nearest, silhouette_sum
+from cohortkit.operators.blocks import Block, nearest, silhouette_sum
 from cohortkit.operators.kmeans.lloyd import Tally
 from cohortkit.operators.kmeans.seeding import seed_sample
 from cohortkit.runtime import ship_with_tasks

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import balanced_join
-from cohortkit.operators.kmeans.blocks import SparseBlock
+from cohortkit.operators.blocks import SparseBlock
 from cohortkit.operators.kmeans.lloyd import Tally
 from cohortkit.operators.kmeans.numeric import lowest_nearest
 from cohortkit.operators.kmeans.seeding import seed_sample

@@ -9,7 +9,7 @@ from typing import Generic, Protocol, TypeVar
 
 import numpy as np
 
-from cohortkit.operators.kmeans.blocks import Block
+from cohortkit.operators.blocks import Block
 from cohortkit.operators.kmeans.seeding import choose_seeds
 
 log = logging.getLogger(__name__)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import named, uniform_draw
 from cohortkit.operators.features import Scaler
 from cohortkit.operators.kmeans import lloyd
-from cohortkit.operators.kmeans.blocks import TIE_TOLERANCE, DenseBlock
+from cohortkit.operators.blocks import TIE_TOLERANCE, DenseBlock
 from cohortkit.operators.kmeans.cached_points import CachedPoints
 from cohortkit.operators.kmeans.seeding import first_distinct_points
 from cohortkit.runtime import local_table

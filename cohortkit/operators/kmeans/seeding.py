@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import uniform_draw
-from cohortkit.operators.kmeans.blocks import Block, nearest
+from cohortkit.operators.blocks import Block, nearest
 
 SAMPLE_SIZE = 1_024
 SAMPLE_PER_CENTRE = 32

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.kmeans import lloyd
-from cohortkit.operators.kmeans.blocks import SparseBlock, nearest
+from cohortkit.operators.blocks import SparseBlock, nearest
 from cohortkit.operators.kmeans.cached_points import CachedPoints
 from cohortkit.operators.kmeans.joined_points import CENTRE_SCHEMA, CentreTable, JoinedPoints
 from cohortkit.operators.ordering import top_per_group

@@ -21,53 +21,52 @@ SAMPLES_PER_RANGE = 16
 
 
 def with_row_position(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str = "row_pos",
-    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
+    df: DataFrame, order_by: Sequence[str], name: str = "row_pos", n_rows: int | None = None
 ) -> DataFrame:
     """Number the rows from 0 without gaps, in ascending order of columns that identify them.
 
     Sampled keys cut the order into ranges. Rows are numbered within their range, in parallel, and
     the sizes of the earlier ranges are added. Cuts and sizes are constants of the plan, so a task
     that is run again gives the same numbers. Whole rows are shuffled once; the key columns are read
-    up to three more times, so materialise an input that is costly to compute.
+    up to three more times, or two if ``n_rows`` is known, so materialise a costly input first.
     """
-    key = F.struct(*(named(column).alias(f"key{at}") for at, column in enumerate(order_by)))
-    n_rows = df.count()
+    columns = [named(column) for column in order_by]
+    key = columns[0] if len(columns) == 1 else F.struct(*columns)
+    n_rows = df.count() if n_rows is None else n_rows
     n_ranges = min(
-        math.ceil(n_rows / min_rows_per_range),
+        math.ceil(n_rows / MIN_ROWS_PER_RANGE),
         RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession),
         MAX_RANGES,
     )
     keys = df.select(key.alias("key"))
     cuts = _sample_cuts(keys, n_ranges * SAMPLES_PER_RANGE / n_rows) if n_ranges > 1 else []
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
-    ranged = df.withColumn("_range", _count_not_above(cut_array, len(cuts), key))
+    ranged = _with_range(df, key, cuts, ArrayType(keys.schema))
 
     sizes = dict(ranged.groupBy("_range").count().collect()) if cuts else {}
     starts = list(accumulate((sizes.get(at, 0) for at in range(len(cuts))), initial=0))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col("_range"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(named, order_by))) - 1
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*columns)) - 1
     return ranged.withColumn(name, start + place).drop("_range")
 
 
 def _sample_cuts(keys: DataFrame, fraction: float) -> list[str]:
-    """Evenly spaced keys of a sample, in Spark's order, as JSON."""
+    """Evenly spaced rows of a sample of the keys, in Spark's order, as JSON."""
     sample = keys.where(uniform_draw(F.col("key"), "cuts") < fraction)
     ordered = F.sort_array(F.collect_set("key"))
     spaced = F.filter(ordered, lambda _, at: at % SAMPLES_PER_RANGE == SAMPLES_PER_RANGE - 1)
-    return sample.agg(F.transform(spaced, lambda key: F.to_json(key))).first()[0]
-
-
-def _count_not_above(cuts: Column, n_cuts: int, key: Column) -> Column:
-    """How many of the sorted cuts are at most the key, by binary search."""
-    strides = [1 << power for power in reversed(range(max(n_cuts.bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) <= key, found + stride).otherwise(found),
-    )
+    return sample.agg(F.transform(spaced, lambda key: F.to_json(F.struct(key.alias("key"))))).first()[0]
+
+
+def _with_range(df: DataFrame, key: Column, cuts: list[str], cuts_type: ArrayType) -> DataFrame:
+    """Add ``_range``, the number of cuts that are at most the key: a binary search, one projection a level."""
+    if not cuts:
+        # Few rows make one range. Were its number a literal, Spark would warn of an unbounded window.
+        return df.withColumn("_range", F.pmod(F.hash(key), F.lit(1)))
+    ranged, node = df.withColumn("_range", F.lit(0)), F.col("_range")
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[(1 << level) - 1 :: 2 << level])}]"), cuts_type)["key"]
+        ranged = ranged.withColumn("_range", 2 * node + F.when(F.get(pivots, node) <= key, 1).otherwise(0))
+    return ranged
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:

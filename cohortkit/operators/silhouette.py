@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import field_of, named
-from cohortkit.operators.kmeans.blocks import TIE_TOLERANCE, DenseBlock
+from cohortkit.operators.blocks import TIE_TOLERANCE, DenseBlock
 from cohortkit.runtime import materialize
 
 MAX_PAGE_VALUES = 1 << 20

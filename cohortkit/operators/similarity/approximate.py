@@ -1,0 +1,93 @@
+"""Approximate search whose cost per query is fixed and whose quality is measured on every run."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.functions.columns import uniform_draw
+from cohortkit.functions.vectors import dot
+from cohortkit.operators.joins import Lookup
+from cohortkit.operators.ordering import top_per_group
+from cohortkit.operators.similarity.ranking import best_matches
+from cohortkit.operators.similarity.tiles import tiled_matches
+from cohortkit.runtime import concurrently, materialize, shuffle_partitions
+
+log = logging.getLogger(__name__)
+
+# Each search as the list entries that a query reads and the candidates it shortlists per wanted match.
+SEARCHES = ((64, 3), (256, 6), (1_000, 12))
+AUDIT_SIZE = 256
+
+# Reading one list entry in a join costs about as much as comparing this many pairs in a tile.
+PAIRS_PER_LIST_ENTRY = 500
+
+
+def shortlists(
+    queries: DataFrame, query_id: str, candidate_entries: DataFrame, candidate_id: str, length: int, budget: int
+) -> DataFrame:
+    """Each query's ``length`` most promising candidates, at a cost that does not grow with their number.
+
+    Queries have a ``vector``; candidates come as rows of ``term_index`` and ``weight``. Every term
+    lists the candidates in which it weighs most. A query reads about ``budget`` entries of its terms'
+    lists, shared out by the terms' squared weights, and at least one of each. So it finds a candidate
+    whenever one shares a term with it.
+    """
+    strongest_first = [F.col("weight").cast("float").desc(), F.asc(candidate_id)]
+    leaders = top_per_group(candidate_entries, ["term_index"], strongest_first, budget, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", candidate_id, "weight")))
+    lists = leaders.groupBy("term_index").agg(in_order[candidate_id].alias("ids"), in_order["weight"].alias("weights"))
+
+    by_query = queries.select(query_id, "vector").repartition(shuffle_partitions(queries.sparkSession), query_id)
+    depth = F.ceil(budget * F.col("weight") * F.col("weight")).cast("int")
+    partial_scores = (
+        Lookup.of(materialize(lists), ["term_index"])
+        .attach(by_query.select(query_id, F.inline("vector")))
+        .select(query_id, "weight", "weights", F.posexplode(F.slice("ids", F.lit(1), depth)).alias("at", candidate_id))
+        .groupBy(query_id, candidate_id)
+        .agg(F.sum(F.col("weight") * F.get("weights", "at")).cast("float").alias("score"))
+    )
+    best_first = [F.desc("score"), F.asc(candidate_id)]
+    return top_per_group(partial_scores, [query_id], best_first, length, "place").select(query_id, candidate_id)
+
+
+def approximate_matches(
+    queries: DataFrame, query_id: str, candidates: DataFrame, candidate_id: str, k: int, quality: float = 0.93
+) -> DataFrame:
+    """About the ``k`` best candidates of every query, with their true ``similarity``.
+
+    Both tables are stored and hold an id and a ``vector``. Shortlisted pairs are scored on their
+    whole vectors. A fixed number of random queries is also searched exactly, and the result counts
+    only if it reaches the share ``quality`` of their summed similarity. Otherwise the search is
+    widened, or replaced by the exact one where that is cheaper or nothing else is left.
+    """
+    queries = queries.where(F.size("vector") > 0).select(query_id, "vector")
+    audited = uniform_draw(F.col(query_id), "audit") * queries.count() < AUDIT_SIZE
+    entries = candidates.select(candidate_id, F.inline("vector"))
+    vectors = Lookup.of(candidates.select(candidate_id, F.col("vector").alias("other")), [candidate_id])
+
+    def audit_total(matches: DataFrame) -> float:
+        return matches.where(audited).agg(F.sum("similarity")).first()[0] or 0.0
+
+    def search(budget: int, shortlisted_per_match: int) -> DataFrame:
+        pairs = shortlists(queries, query_id, entries, candidate_id, k * shortlisted_per_match, budget)
+        scores = vectors.attach(pairs).join(queries, query_id)
+        scores = scores.select(query_id, candidate_id, dot(F.col("vector"), F.col("other")).alias("similarity"))
+        return materialize(best_matches(scores, query_id, candidate_id, k))
+
+    ideal, matches = concurrently(
+        queries.sparkSession,
+        lambda: audit_total(tiled_matches(queries.where(audited), query_id, candidates, candidate_id, k)),
+        lambda: search(*SEARCHES[0]),
+    )
+    wider_searches = [wider for wider in SEARCHES[1:] if wider[0] * PAIRS_PER_LIST_ENTRY < vectors.n_rows]
+    while True:
+        found = audit_total(matches)
+        log.info("approximate search found %.3f of an audited similarity of %.3f", found, ideal)
+        if found >= quality * ideal:
+            return matches
+        if not wider_searches:
+            return tiled_matches(queries, query_id, candidates, candidate_id, k)
+        matches = search(*wider_searches.pop(0))

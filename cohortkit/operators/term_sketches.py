@@ -1,19 +1,17 @@
 """Term counts that need no vocabulary: hashed features and heavy hitters.
 
-Inputs are documents as :mod:`cohortkit.operators.tfidf` defines them.
+Documents and analyzers are as :mod:`cohortkit.operators.tfidf` defines them.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import let
 from cohortkit.functions.text import term_counts
-from cohortkit.functions.vectors import entry, to_ml_vector
-from cohortkit.operators.tfidf import Analyzer
 from cohortkit.runtime import shuffle_partitions, spread
 
 N_BUCKETS = 1 << 18
@@ -22,42 +20,33 @@ N_BUCKETS = 1 << 18
 _SKETCH_ERROR_FACTOR = 3.5
 
 
-def _bucket(term: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(n_buckets)).cast("int")
+def hashed_vectors(docs: DataFrame, analyzer: Column, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Every document with its ``terms`` and ``features``, an MLlib vector that counts them by hash bucket."""
+    tokenised = spread(docs).withColumn("terms", analyzer).drop("text")
+    return HashingTF(numFeatures=n_buckets, inputCol="terms", outputCol="features").transform(tokenised)
 
 
-def _bucket_counts(terms: Column, n_buckets: int) -> Column:
-    return term_counts(F.transform(terms, lambda term: _bucket(term, n_buckets)))
+def bucket_members(hashed: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Explain the result of :func:`hashed_vectors`, showing which terms share a feature.
 
-
-def hashed_vectors(docs: DataFrame, analyzer: Analyzer, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Every document with ``features``, an MLlib vector that counts its terms by hash bucket."""
-    counts = _bucket_counts(analyzer(F.col("text")), n_buckets)
-    vector = F.transform(counts, lambda item: entry(item["term"], item["term_count"]))
-    counted = spread(docs).withColumn("features", vector).drop("text")
-    return counted.withColumn("features", to_ml_vector(F.col("features"), n_buckets))
-
-
-def hashed_counts(docs: DataFrame, analyzer: Analyzer, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Per document and ``term``: its ``term_count``, its ``bucket`` and that bucket's count there.
-
-    This shows which terms share a feature of :func:`hashed_vectors`.
+    There is one row per document and ``term``, with its ``term_count``, its ``bucket`` and that
+    bucket's value, ``bucket_count``.
     """
-
-    def describe(terms: Column) -> Column:
-        def with_totals(totals: Column) -> Column:
-            def with_bucket(item: Column) -> Column:
-                bucket = _bucket(item["term"], n_buckets)
-                return item.withField("bucket", bucket).withField("bucket_count", totals[bucket])
-
-            return F.transform(term_counts(terms), with_bucket)
-
-        return let(F.map_from_entries(_bucket_counts(terms, n_buckets)), with_totals)
-
-    return spread(docs).select("*", F.inline(let(analyzer(F.col("text")), describe))).drop("text")
+    vector = F.unwrap_udt("features")
+    unpacked = hashed.withColumns({"buckets": vector["indices"], "values": vector["values"]})
+    terms = unpacked.select("*", F.inline(term_counts(F.col("terms")))).withColumn("alone", F.array("term"))
+    bucket = F.unwrap_udt("own_vector")["indices"][0]
+    value = F.element_at("values", F.array_position("buckets", F.col("bucket")).cast("int"))
+    return (
+        HashingTF(numFeatures=n_buckets, inputCol="alone", outputCol="own_vector")
+        .transform(terms)
+        .withColumn("bucket", bucket)
+        .withColumn("bucket_count", value.cast("long"))
+        .drop("terms", "features", "buckets", "values", "alone", "own_vector")
+    )
 
 
-def frequent_terms(docs: DataFrame, analyzer: Analyzer, min_share: float, error_share: float) -> DataFrame:
+def frequent_terms(docs: DataFrame, analyzer: Column, min_share: float, error_share: float) -> DataFrame:
     """The terms that make up at least ``min_share`` of all ``total_terms``, with an ``approx_count``.
 
     No such term is missed, none below ``min_share - error_share`` is reported, and counts are off by
@@ -68,7 +57,7 @@ def frequent_terms(docs: DataFrame, analyzer: Analyzer, min_share: float, error_
         raise ValueError("the error must be positive and below the share to be found")
     margin = error_share / 2
     n_tracked = math.ceil(_SKETCH_ERROR_FACTOR / margin)
-    terms = spread(docs.select("text")).select(F.explode(analyzer(F.col("text"))).alias("term"))
+    terms = spread(docs.select("text")).select(F.explode(analyzer).alias("term"))
     # Spark cannot combine zero sketches. A null term, which nothing counts, ensures that there is one.
     terms = terms.union(docs.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string")))
     sketches = terms.groupBy(F.spark_partition_id() % shuffle_partitions(docs.sparkSession)).agg(

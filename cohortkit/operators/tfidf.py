@@ -1,14 +1,16 @@
 """TF-IDF with a vocabulary that is a table and so has no size limit.
 
 *Documents* are DataFrames with a column ``text``. Their other columns must tell the rows apart and
-are carried into the results. Terms are counted within each row. While the vocabulary is small
-enough to broadcast, weighing a corpus takes a single shuffle.
+are carried into the results. An *analyzer* is an expression that turns ``text`` into the array of
+its terms, with repeats. Terms are counted within each row, so while the vocabulary is small enough
+to broadcast, weighing a corpus takes a single shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +21,7 @@ from cohortkit.functions.vectors import entry, unit_length
 from cohortkit.operators.joins import Lookup
 from cohortkit.operators.ordering import with_row_position
 from cohortkit.operators.profile import row_count
-from cohortkit.runtime import materialize, shuffle_partitions, spread
-
-Analyzer = Callable[[Column], Column]
-"""Turns a text into the array of its terms, with repeats."""
+from cohortkit.runtime import concurrently, materialize, shuffle_partitions, spread
 
 
 def documents(df: DataFrame, text: Column | str, *keys: Column | str) -> DataFrame:
@@ -35,18 +34,18 @@ def inverse_document_frequency(n_documents: Column, doc_freq: Column, offset: fl
     return F.log((n_documents + 1) / (doc_freq + 1)) + offset
 
 
-def term_statistics(docs: DataFrame, analyzer: Analyzer, idf_offset: float = 1.0) -> DataFrame:
+def term_statistics(docs: DataFrame, analyzer: Column, idf_offset: float = 1.0) -> DataFrame:
     """Every ``term`` with its ``doc_freq`` and ``idf``. Documents without terms count toward N."""
     return (
         spread(docs.select("text"))
-        .select(F.explode(F.array_distinct(analyzer(F.col("text")))).alias("term"))
+        .select(F.explode(F.array_distinct(analyzer)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("doc_freq"))
         .withColumn("idf", inverse_document_frequency(row_count(docs).scalar(), F.col("doc_freq"), idf_offset))
     )
 
 
-def numbered_terms(docs: DataFrame, analyzer: Analyzer, idf_offset: float = 1.0) -> DataFrame:
+def numbered_terms(docs: DataFrame, analyzer: Column, idf_offset: float = 1.0) -> DataFrame:
     """:func:`term_statistics` with a ``term_index`` that counts alphabetically from 0."""
     statistics = materialize(term_statistics(docs, analyzer, idf_offset))
     return with_row_position(statistics, ["term"], "term_index").select("term", "term_index", "doc_freq", "idf")
@@ -69,27 +68,32 @@ class Vocabulary:
     """The terms of the column ``text`` with their counts."""
 
     @classmethod
-    def of(cls, table: DataFrame, analyzer: Analyzer) -> Vocabulary:
+    def of(cls, table: DataFrame, analyzer: Column) -> Vocabulary:
         """Use a stored result of :func:`term_statistics` or :func:`numbered_terms`."""
-        return cls(Lookup.of(table.drop("doc_freq"), ["term"]), term_counts(analyzer(F.col("text"))))
+        return cls(Lookup.of(table.drop("doc_freq"), ["term"]), term_counts(analyzer))
 
     @classmethod
-    def fit(cls, docs: DataFrame, analyzer: Analyzer, *, numbered: bool = False, idf_offset: float = 1.0) -> Vocabulary:
-        """Learn from a corpus. Only :meth:`vectors` needs the terms ``numbered``."""
-        learn = numbered_terms if numbered else term_statistics
-        return cls.of(materialize(learn(docs, analyzer, idf_offset)), analyzer)
+    def fit(cls, docs: DataFrame, analyzer: Column, idf_offset: float = 1.0) -> Vocabulary:
+        """Learn the statistics of a corpus."""
+        return cls.of(materialize(term_statistics(docs, analyzer, idf_offset)), analyzer)
+
+    def numbered(self) -> Vocabulary:
+        """The vocabulary with an alphabetical ``term_index``, which vectors need."""
+        if "term_index" in self.terms.table.columns:
+            return self
+        table = materialize(with_row_position(self.terms.table, ["term"], "term_index", n_rows=self.size))
+        return replace(self, terms=replace(self.terms, table=table, n_bytes=self.terms.n_bytes + 8 * self.size))
 
     @property
     def size(self) -> int:
         return self.terms.n_rows
 
     def _entries(self, docs: DataFrame) -> DataFrame:
-        """A row per document and term, ``idf`` being null if it is unknown; an empty text gives one row.
-
-        The documents are partitioned first, so that grouping the entries by document needs no shuffle.
-        """
-        by_document = docs.repartition(shuffle_partitions(docs.sparkSession), *_keys(docs))
-        return self.terms.attach(by_document.select(*_keys(docs), F.inline_outer(self.counts)), "left")
+        """A row per document and term, ``idf`` being null if it is unknown; an empty text gives one row."""
+        # A broadcast join keeps a partitioning by document, which spares shuffling the many entries later.
+        n_partitions = shuffle_partitions(docs.sparkSession)
+        placed = docs.repartition(n_partitions, *_keys(docs)) if self.terms.is_small else spread(docs)
+        return self.terms.attach(placed.select(*_keys(docs), F.inline_outer(self.counts)), "left")
 
     def raw_weights(self, docs: DataFrame) -> DataFrame:
         """Per document and known ``term``: its ``term_count``, its ``idf`` and their product, ``weight``."""
@@ -113,6 +117,10 @@ class Vocabulary:
             .withColumn("vector", unit_length(F.col("vector")))
         )
 
+    def stored_vectors(self, *corpora: DataFrame) -> list[DataFrame]:
+        """The :meth:`vectors` of each corpus, computed once for the steps that read them repeatedly."""
+        return concurrently(corpora[0].sparkSession, *(partial(materialize, self.vectors(docs)) for docs in corpora))
+
     def matrix(self, docs: DataFrame, terms: Sequence[str]) -> DataFrame:
         """Every document with a column for each of those terms: its weight in the unit vector, or 0."""
         weight = _raw_weight()

@@ -18,7 +18,7 @@ from cohortkit.operators.kmeans import sparse
 from cohortkit.operators.matching import confined_to_clusters
 from cohortkit.operators.ordering import latest_per_key
 from cohortkit.operators.profile import fingerprint, missing_counts, per_table
-from cohortkit.operators.similarity import approximate_matches
+from cohortkit.operators.similarity.approximate import approximate_matches
 from cohortkit.operators.tfidf import Vocabulary, documents, numbered_terms
 from cohortkit.plans import entities
 from cohortkit.plans.clustering import SWEEP_KS
@@ -56,7 +56,7 @@ def match_from_raw_files(
 
     faculty, startups = _read_and_clean(run, lines, current_year)
 
-    analyzer = partial(letter_terms, stop_words=stop_words)
+    analyzer = letter_terms(F.col("text"), stop_words)
     pitches = documents(startups, "description", "startup_line_id", "startup_name")
     profiles = documents(faculty, joined_text(entities.FACULTY_PROFILE), "faculty_line_id", "faculty_id", "full_name")
     vocabulary = Vocabulary.of(run.stage("vocabulary", lambda: numbered_terms(pitches, analyzer)), analyzer)

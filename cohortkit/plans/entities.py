@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.casts import lenient_integer
 from cohortkit.functions.text import joined_text, letter_terms, whitespace_terms
 from cohortkit.operators.impute import fill, fill_by_type, fill_years_since, learn_fills_by_type
-from cohortkit.operators.tfidf import Analyzer, Vocabulary, documents
+from cohortkit.operators.tfidf import Vocabulary, documents
 from cohortkit.sources.tables import read_stop_words, read_table
 
 REPORTING_YEAR = 2025
@@ -55,14 +54,14 @@ def clean_companies(companies: DataFrame) -> DataFrame:
     return fill_by_type(companies, ["workers", "metro"])
 
 
-def description_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
+def description_analyzer(spark: SparkSession, data_dir: str) -> Column:
     """How pitches and research summaries become terms: letters only, without stop words."""
-    return partial(letter_terms, stop_words=read_stop_words(spark, data_dir))
+    return letter_terms(F.col("text"), read_stop_words(spark, data_dir))
 
 
-def profile_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
+def profile_analyzer(spark: SparkSession, data_dir: str) -> Column:
     """How faculty profiles become terms: cut at white space, with punctuation, without stop words."""
-    return partial(whitespace_terms, stop_words=read_stop_words(spark, data_dir))
+    return whitespace_terms(F.col("text"), read_stop_words(spark, data_dir))
 
 
 def faculty_documents(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
@@ -85,9 +84,9 @@ def researcher_documents(spark: SparkSession, data_dir: str, *keys: str, text: s
     return documents(read_table(spark, data_dir, "researchers"), text, "researcher_id", *keys)
 
 
-def startup_vocabulary(spark: SparkSession, data_dir: str, *, numbered: bool = False) -> Vocabulary:
+def startup_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """The vocabulary of the startups. Researchers are described in it and never influence it."""
-    return Vocabulary.fit(startup_documents(spark, data_dir), description_analyzer(spark, data_dir), numbered=numbered)
+    return Vocabulary.fit(startup_documents(spark, data_dir), description_analyzer(spark, data_dir))
 
 
 def both_sides(startups: DataFrame, researchers: DataFrame, *columns: str) -> DataFrame:

@@ -64,14 +64,14 @@ SELECT line_id, {each("coalesce({c}, max_{c}) AS {c}", _COUNTS)},
 FROM delivery
 """
 
-_FILLS = {"drop": "NULL", "max": "max(x) OVER ()", "mean": "avg(x) OVER ()", "zero": "0", "row_count": "count(*) OVER ()"}
+_FILLS = {"drop": "max(NULL)", "max": "max(x)", "mean": "avg(x)", "zero": "0 * count(*)", "row_count": "count(*)"}
 
 FILL_EFFECTS = union(
-    f"""SELECT '{column}' AS column_name, '{method}' AS method, any_value(fill) AS fill_value,
-        count(coalesce(x, fill)) AS n_values, avg(coalesce(x, fill)) AS mean_value,
-        stddev_pop(coalesce(x, fill)) AS stddev_value
-        FROM (SELECT x, ({fill})::DOUBLE AS fill
-              FROM (SELECT CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE END AS x FROM companies))"""
+    f"""(WITH cells AS (SELECT CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE END AS x FROM companies),
+        fill AS (SELECT ({fill})::DOUBLE FROM cells)
+        SELECT '{column}' AS column_name, '{method}' AS method, (FROM fill) AS fill_value,
+            count(y) AS n_values, avg(y) AS mean_value, stddev_pop(y) AS stddev_value
+        FROM (SELECT coalesce(x, (FROM fill)) AS y FROM cells))"""
     for column in COMPANY_MEASURES
     for method, fill in _FILLS.items()
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.text import normalize, whitespace_pieces, without_stop_words, words
 from cohortkit.functions.vectors import to_ml_vector
 from cohortkit.operators.joins import Lookup
-from cohortkit.operators.term_sketches import N_BUCKETS, frequent_terms, hashed_counts, hashed_vectors
+from cohortkit.operators.term_sketches import N_BUCKETS, bucket_members, frequent_terms, hashed_vectors
 from cohortkit.operators.tfidf import Vocabulary, documents, numbered_terms
 from cohortkit.plans import entities
 from cohortkit.sources.csv_records import rejected_lines, text_records
@@ -105,8 +105,8 @@ def hashing_tf(
     Publishes ``features``, an MLlib count vector for every row. Returns each token with its bucket.
     """
     docs, analyzer = entities.faculty_documents(spark, data_dir), entities.profile_analyzer(spark, data_dir)
-    Workspace.open(spark, output_dir).publish("features", hashed_vectors(docs, analyzer, n_buckets))
-    return hashed_counts(docs, analyzer, n_buckets).withColumnsRenamed(_AS_TOKENS)
+    hashed = Workspace.open(spark, output_dir).publish("features", hashed_vectors(docs, analyzer, n_buckets))
+    return bucket_members(hashed, n_buckets).withColumnsRenamed(_AS_TOKENS)
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _cluster_non_empty(vectors: DataFrame, id_column: str, n_terms: int, k: int,
 
 def text_k_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS, seed: int = SEED) -> DataFrame:
     """Cluster the startup descriptions for each k and score each clustering by silhouette."""
-    vocabulary = entities.startup_vocabulary(spark, data_dir, numbered=True)
+    vocabulary = entities.startup_vocabulary(spark, data_dir).numbered()
     vectors = labelled = materialize(vocabulary.vectors(entities.startup_documents(spark, data_dir)))
     outcomes = []
     for k, model in sparse.sweep(vectors, "startup_id", vocabulary.size, ks, seed).items():
@@ -39,7 +39,7 @@ def text_k_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_K
 
 def kmeans_text_topics(spark: SparkSession, data_dir: str, k: int = 12, seed: int = SEED) -> DataFrame:
     """Group startups into topics by their descriptions and name each topic by its strongest terms."""
-    vocabulary = entities.startup_vocabulary(spark, data_dir, numbered=True)
+    vocabulary = entities.startup_vocabulary(spark, data_dir).numbered()
     vectors = materialize(vocabulary.vectors(entities.startup_documents(spark, data_dir)))
     labelled = materialize(_cluster_non_empty(vectors, "startup_id", vocabulary.size, k, seed))
     names = sparse.topic_names(labelled, vocabulary.terms.table)
@@ -50,6 +50,6 @@ def kmeans_text_topics(spark: SparkSession, data_dir: str, k: int = 12, seed: in
 def cluster_faculty_profiles(spark: SparkSession, data_dir: str, k: int = 12, seed: int = SEED) -> DataFrame:
     """Group faculty by the text of their profiles. Tokens that every profile has carry no weight."""
     docs = entities.faculty_documents(spark, data_dir, "faculty_id")
-    vocabulary = Vocabulary.fit(docs, entities.profile_analyzer(spark, data_dir), numbered=True, idf_offset=0.0)
+    vocabulary = Vocabulary.fit(docs, entities.profile_analyzer(spark, data_dir), idf_offset=0.0).numbered()
     labelled = _cluster_non_empty(materialize(vocabulary.vectors(docs)), "row_id", vocabulary.size, k, seed)
     return labelled.select("row_id", "faculty_id", F.col("n_terms").alias("n_tokens"), "cluster")

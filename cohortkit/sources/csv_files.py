@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkit.functions.columns import named
-from cohortkit.functions.delimited import without_na_markers
+from cohortkit.functions.delimited import unless_na
 from cohortkit.operators.joins import Lookup
 from cohortkit.operators.ordering import with_row_position
 from cohortkit.runtime import materialize
@@ -42,7 +42,7 @@ def read_csv(
     table = spark.read.csv(path, schema, sep=separator, header=True, escape='"', multiLine=multiline)
     if na_markers:
         texts = [name for name, data_type in table.dtypes if data_type == "string"]
-        table = table.withColumns({name: without_na_markers(named(name)) for name in texts})
+        table = table.withColumns({name: unless_na(named(name)) for name in texts})
     return with_inferred_types(table) if infer_types and schema is None else table
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import casts
-from cohortkit.functions.delimited import is_well_quoted, split_fields, try_split_fields, without_na_markers
+from cohortkit.functions.columns import quote
+from cohortkit.functions.delimited import field_value, is_well_quoted, split_fields, try_split_fields, unless_na
 from cohortkit.sources.layouts import Layout
 
 FAULTS = ("empty", "bad_quotes", "wrong_width")
@@ -25,9 +26,14 @@ def data_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
     return lines.where(F.col("dataset").isin(datasets) & (F.col("line_no") > 0))
 
 
+def field_at(position: int) -> str:
+    """SQL for the value at that position, from 0, of the array ``fields``."""
+    return field_value(f"get(fields, {position})")
+
+
 def field_columns(layout: Layout) -> list[str]:
-    """SQL that gives each element of the array ``fields`` its name in the layout."""
-    return [f"get(fields, {at}) AS `{name}`" for at, name in enumerate(layout.fields)]
+    """SQL that gives each value in the array ``fields`` its name in the layout."""
+    return [f"{field_at(at)} AS {quote(name)}" for at, name in enumerate(layout.fields)]
 
 
 def line_fields(layouts: Sequence[Layout]) -> Column:
@@ -87,7 +93,7 @@ def checked_records(lines: DataFrame, layout: Layout) -> DataFrame:
     text = F.col("line_text")
     fields = F.when(is_well_quoted(text, layout.separator, layout.width), split_fields(text, layout.separator))
     split = data_lines(lines, layout).where(text != "").withColumn("fields", fields)
-    raw = {name: F.get("fields", at) for at, name in enumerate(layout.fields)}
+    raw = {name: F.expr(field_at(at)) for at, name in enumerate(layout.fields)}
     typed = split.withColumns({name: casts.strict_cast(raw[name], kind) for name, kind in layout.fields.items()})
 
     status = F.when(F.col("fields").isNull(), "malformed")
@@ -107,7 +113,7 @@ def measured_records(lines: DataFrame, layout: Layout, measures: Collection[str]
             return casts.lenient_double(F.col(name))
         if layout.fields[name] == "boolean":
             return casts.boolean(F.col(name))
-        return without_na_markers(F.col(name))
+        return unless_na(F.col(name))
 
     return text_records(lines, layout).withColumns({name: convert(name) for name in layout.fields})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import casts
 from cohortkit.functions.columns import named
+from cohortkit.functions.delimited import field_value
 from cohortkit.functions.text import or_empty
 from cohortkit.sources.csv_records import first_headers, line_fields
 from cohortkit.sources.layouts import Layout
@@ -26,10 +27,13 @@ def inferred_type(text: Column) -> Column:
 
     Nothing is trimmed, so one cell of a single space makes a column of numbers text.
     """
-    fitting = (
+    by_range = (
         F.when(casts.strict_integer(text, "int").isNotNull(), _INT | _BIGINT | _DOUBLE)
         .when(casts.strict_integer(text, "bigint").isNotNull(), _BIGINT | _DOUBLE)
-        .when(casts.strict_double(text, ("NaN", "Inf", "-Inf")).isNotNull(), _DOUBLE)
+        .otherwise(_DOUBLE)
+    )
+    fitting = (
+        F.when(casts.is_number(text, ("NaN", "Inf", "-Inf")), by_range)
         .when(casts.boolean(text).isNotNull(), _BOOLEAN)
         .when(text.isNotNull(), 0)
     )
@@ -59,7 +63,8 @@ def infer_schemas(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     def cells(some_lines: DataFrame) -> DataFrame:
         split = some_lines.select("dataset", fields.alias("fields")).withColumn("width", F.array_size("fields"))
-        return split.select("dataset", "width", F.posexplode_outer("fields").alias("at", "text"))
+        exploded = split.select("dataset", "width", F.posexplode_outer("fields").alias("at", "text"))
+        return exploded.withColumn("text", F.expr(field_value("text")))
 
     values = (
         cells(lines.where(F.col("line_no") > 0))

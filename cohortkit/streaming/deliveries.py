@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.csv_records import line_fault, line_fields
+from cohortkit.sources.csv_records import field_at, line_fault, line_fields
 from cohortkit.sources.layouts import ALL_LAYOUTS, Layout
 from cohortkit.sources.tables import stream_table
 from cohortkit.sources.workspace import Workspace
@@ -33,11 +33,11 @@ def route_lines(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     positions: dict[str, list[str]] = {}
     for layout in layouts:
         for at, name in enumerate(layout.fields):
-            positions.setdefault(name, []).append(f"WHEN '{layout.dataset}' THEN get(fields, {at})")
+            positions.setdefault(name, []).append(f"WHEN '{layout.dataset}' THEN {field_at(at)}")
     return split.select(
         *_ORIGIN,
         *(F.expr(f"CASE dataset {' '.join(cases)} END AS `{name}`") for name, cases in positions.items()),
-        F.array_size(F.filter("fields", lambda field: field.isNull())).alias("n_empty_fields"),
+        (F.array_size("fields") - F.array_size(F.array_remove("fields", ""))).alias("n_empty_fields"),
         "reason",
         F.when(~accepted, F.col("line_text")).alias("line_text"),
         F.when(accepted, F.col("dataset")).otherwise(QUARANTINE).alias("table"),

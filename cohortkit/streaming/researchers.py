@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import term_counts
-from cohortkit.operators.similarity import TermIndex, best_matches
+from cohortkit.operators.similarity.exact import TermIndex
+from cohortkit.operators.similarity.ranking import best_matches
 from cohortkit.operators.tfidf import Vocabulary, documents, inverse_document_frequency, term_statistics
 from cohortkit.plans import entities
 from cohortkit.sources.tables import stream_table
@@ -32,8 +33,9 @@ def stream_vocabulary(
 
     Only counts are stored. Every new document changes every idf, so that is worked out on reading.
     """
-    terms = F.array_append(entities.description_analyzer(spark, data_dir)(F.col("description")), _EVERY_DOCUMENT)
-    sightings = stream_table(spark, data_dir, "researchers", files_per_batch).select(
+    terms = F.array_append(entities.description_analyzer(spark, data_dir), _EVERY_DOCUMENT)
+    arrivals = documents(stream_table(spark, data_dir, "researchers", files_per_batch), "description", "listed_at")
+    sightings = arrivals.select(
         F.inline(term_counts(terms)), F.lit(1).alias("doc_freq"), F.col("listed_at").alias("first_listed_at")
     )
     totals = sinks.upsert(sightings, Workspace.open(spark, output_dir), "terms", _term_totals)

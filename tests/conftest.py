@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_awkward_tables, write_uniform_tables
 from tests.support import DataFolder
 
 
@@ -46,3 +47,35 @@ def data(spark, tmp_path) -> DataFolder:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(DataFolder(spark, tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def constant_dir(spark, tmp_path_factory) -> str:
+    return write_uniform_tables(DataFolder(spark, tmp_path_factory.mktemp("constant")), filled=True)
+
+
+@pytest.fixture(scope="session")
+def null_dir(spark, tmp_path_factory) -> str:
+    return write_uniform_tables(DataFolder(spark, tmp_path_factory.mktemp("null")), filled=False)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_uniform_tables(DataFolder(spark, tmp_path_factory.mktemp("empty")), filled=False, n_rows=0)
+
+
+@pytest.fixture(
+    params=[
+        "sample",
+        "awkward",
+        *(pytest.param(name, marks=pytest.mark.degenerate) for name in ("constant", "null", "empty")),
+    ]
+)
+def data_dir(request) -> str:
+    """Each set of input tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
