@@ -11,10 +11,9 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit import plans, streaming
-from cohortkit.runtime import start_session
 from cohortkit.sources.workspace import Workspace
 
 
@@ -76,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortkit").setLevel(logging.INFO)
-    spark = start_session(f"cohortkit {options.job}")
+    spark = SparkSession.builder.appName(f"cohortkit {options.job}").getOrCreate()
     result = job(spark, options.data, **settings)
     if options.output:
         result = Workspace.open(spark, options.output).publish("result", result)

@@ -54,8 +54,9 @@ class Topics:
         if k * n_terms > MAX_CENTRE_VALUES:
             return cls(CentreTable.of(stored, k))
         rows = stored.toArrow()
+        coordinates = rows["coordinates"].combine_chunks().flatten().to_numpy()
         by_term = np.zeros((n_terms, k))
-        by_term[rows["term_index"].to_numpy()] = rows["coordinates"].combine_chunks().flatten().to_numpy().reshape(-1, k)
+        by_term[rows["term_index"].to_numpy()] = coordinates.reshape(-1, k)
         return cls(np.ascontiguousarray(by_term.T))
 
 

@@ -62,7 +62,8 @@ def exact_matches(
         return best_matches(scores, query_id, candidate_id, k)
 
     def tiled(some_queries: DataFrame, some_candidates: DataFrame) -> DataFrame:
-        left, right = vocabulary.numbered().stored_vectors(some_queries, contenders(some_candidates, candidate_id, k, within))
+        contending = contenders(some_candidates, candidate_id, k, within)
+        left, right = vocabulary.numbered().stored_vectors(some_queries, contending)
         return tiled_matches(left, query_id, right, candidate_id, k, within)
 
     if not within:

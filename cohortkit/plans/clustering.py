@@ -1,4 +1,4 @@
-"""Jobs that cluster numeric features and judge clusterings."""
+"""Jobs that cluster numeric features and score clusterings."""
 
 from __future__ import annotations
 

@@ -24,7 +24,8 @@ def _lloyd(ks: Sequence[int], n_steps: int = 20) -> str:
 
     def labels(step: int) -> str:
         return f"""(SELECT k, row_id, point, cluster, list_distance(point, centre) AS distance
-            FROM points, centres{step} QUALIFY row_number() OVER (PARTITION BY k, row_id ORDER BY distance, cluster) = 1)"""
+            FROM points, centres{step}
+            QUALIFY row_number() OVER (PARTITION BY k, row_id ORDER BY distance, cluster) = 1)"""
 
     steps = "".join(
         f"""centres{step + 1} AS MATERIALIZED (

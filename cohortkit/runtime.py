@@ -1,4 +1,4 @@
-"""Running on a cluster: sessions, parallelism, shared scratch space and code sent to tasks."""
+"""Running on a cluster: parallelism, shared scratch space and code sent to tasks."""
 
 from __future__ import annotations
 
@@ -19,11 +19,6 @@ from cohortkit.sources.folder import Folder
 T = TypeVar("T")
 
 
-def start_session(app_name: str) -> SparkSession:
-    """A session for command-line runs. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

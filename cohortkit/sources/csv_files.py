@@ -19,6 +19,8 @@ from cohortkit.sources.folder import Folder
 # A file whose values hold line breaks is read by one task, so exports keep their files short.
 ROWS_PER_EXPORTED_FILE = 1_000_000
 
+# Quotes are escaped by doubling. Left unset, the second escape is NUL, which the reader then swallows.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _LINE_IDS_PER_SPLIT = 1 << 33
 _EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
@@ -39,7 +41,7 @@ def read_csv(
     With ``na_markers``, fields such as ``NA`` are missing and do not count against a type. To set
     broken lines aside, use :func:`read_lines` and :mod:`cohortkit.sources.csv_records` instead.
     """
-    table = spark.read.csv(path, schema, sep=separator, header=True, escape='"', multiLine=multiline)
+    table = spark.read.csv(path, schema, sep=separator, multiLine=multiline, **_DIALECT)
     if na_markers:
         texts = [name for name, data_type in table.dtypes if data_type == "string"]
         table = table.withColumns({name: unless_na(named(name)) for name in texts})
@@ -92,17 +94,14 @@ def export_csv(df: DataFrame, path: str, *, replace: bool = False, separator: st
         path,
         mode="overwrite" if replace else "errorifexists",
         sep=separator,
-        header=True,
-        escape='"',
         lineSep="\n",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **_DIALECT,
     )
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, *, separator: str = ",") -> DataFrame:
     """What :func:`export_csv` wrote, with line feeds and carriage returns inside values intact."""
-    return spark.read.csv(
-        path, schema, sep=separator, header=True, escape='"', multiLine=True, lineSep="\n", mode="FAILFAST"
-    )
+    return spark.read.csv(path, schema, sep=separator, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT)

@@ -23,7 +23,7 @@ SCHEMAS = {
 }
 STOP_WORDS = ["the", "and", "of", "a"]
 
-HOLES = [None, "", " ", "  ", "NaN", " nAn ", "nana", "\t", " ", "N/A"]
+HOLES = [None, "", " ", "  ", "NaN", " nAn ", "nana", "\t", "\xa0", "N/A"]
 LABELS = ["Law", "law", " Law", "Zoë", "Ａ", "🚀", 'say "hi", twice', "back\\", "two\nlines ", " The  end\x0b", "a;b"]
 NUMBER_TEXTS = [
     "2005.0", " 2008.0 ", "7.9", "-1.5", "+12", "007", "10+", "1e2", "1,200", "2147483647", "2147483648",
@@ -41,7 +41,7 @@ INSTANTS = [
 
 def _value(draw: random.Random, name: str, data_type: str):
     if name in ("description", "research_area"):
-        words = [draw.choice(WORDS) + draw.choice(" " * 8 + "\t\n\x0b ,") for _ in range(draw.randint(1, 6))]
+        words = [draw.choice(WORDS) + draw.choice(" " * 8 + "\t\n\x0b\xa0,") for _ in range(draw.randint(1, 6))]
         return draw.choice(["".join(words)] * 5 + ["Solar grid.", "Solar grid.", draw.choice(HOLES), "The and of"])
     if name in ("start_year", "years_of_experience", "workers") and data_type == "string":
         return draw.choice(NUMBER_TEXTS + HOLES)

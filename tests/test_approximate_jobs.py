@@ -18,7 +18,8 @@ def test_distinct_estimates(spark, data_dir):
     result = profiling.approx_distinct_profile(spark, data_dir).collect()
     assert [row.column_name for row in result] == list(faculty)
     for name, n_present, estimate in result:
-        present = [value for value in faculty[name] if value is not None and str(value).strip(" ").lower() not in ("", "nan")]
+        texts = [str(value) for value in faculty[name] if value is not None]
+        present = [value for value in texts if value.strip(" ").lower() not in ("", "nan")]
         assert n_present == len(present)
         assert abs(estimate - len(set(present))) <= 0.03 * len(set(present))
 
@@ -53,9 +54,11 @@ def test_frequent_terms(spark, data_dir):
 
 def test_hashed_counts_agree_with_the_published_vectors(spark, data_dir, output_dir):
     n_buckets = 262_144
-    profiles = dict(zip((row["row_id"] for row in brute.table_rows(data_dir, "faculty")), brute.profile_tokens(data_dir)))
+    row_ids = [row["row_id"] for row in brute.table_rows(data_dir, "faculty")]
+    profiles = dict(zip(row_ids, brute.profile_tokens(data_dir)))
     result = text.hashing_tf(spark, data_dir, output_dir).collect()
-    assert sorted(row[:3] for row in result) == sorted((key, *item) for key, own in profiles.items() for item in own.items())
+    counts = [(key, *item) for key, own in profiles.items() for item in own.items()]
+    assert sorted(row[:3] for row in result) == sorted(counts)
 
     buckets = {(row.token, row.bucket) for row in result}
     assert len(buckets) == len(dict(buckets))

@@ -9,8 +9,8 @@ from cohortkit.plans import clustering, topics
 from cohortkit.sources.csv_files import read_csv
 from cohortkit.sources.workspace import Workspace
 from tests import brute_force as brute
-from tests.brute_force import CAREER_MEASURES, COMPANY_MEASURES, assert_is_kmeans, is_complete, matrix, scaled, table_rows
-from tests.support import assert_same_rows, stored
+from tests.brute_force import CAREER_MEASURES, COMPANY_MEASURES, assert_is_kmeans, is_complete, matrix, scaled
+from tests.support import assert_same_rows, rows, stored
 
 
 def assert_centres_fit(points, centres, sizes, k):
@@ -56,7 +56,7 @@ def test_mixed_features_are_filled_numbered_and_clustered(spark, data_dir):
 
 
 def test_a_sampled_fit_is_almost_as_good_as_the_best_full_fit(spark, data_dir):
-    careers = matrix(table_rows(data_dir, "careers"), ["row_id", *CAREER_MEASURES])
+    careers = matrix(brute.table_rows(data_dir, "careers"), ["row_id", *CAREER_MEASURES])
     careers = careers[is_complete(careers)]
     result = sorted(clustering.kmeans_sampled_fit(spark, data_dir).collect())
     assert [row.row_id for row in result] == careers[:, 0].tolist()
@@ -67,7 +67,7 @@ def test_a_sampled_fit_is_almost_as_good_as_the_best_full_fit(spark, data_dir):
 
 
 def test_company_centres_in_both_units(spark, data_dir):
-    companies = matrix(table_rows(data_dir, "companies"), COMPANY_MEASURES)
+    companies = matrix(brute.table_rows(data_dir, "companies"), COMPANY_MEASURES)
     companies = companies[is_complete(companies)]
     result = clustering.cluster_centers(spark, data_dir).collect()
     assert bool(result) == bool(len(companies))
@@ -80,7 +80,8 @@ def test_company_centres_in_both_units(spark, data_dir):
 
 
 def test_projection_shows_the_first_two_features_of_the_zipped_points(spark, data_dir):
-    pairs = [career | company for career, company in zip(table_rows(data_dir, "careers"), table_rows(data_dir, "companies"))]
+    careers, companies = brute.table_rows(data_dir, "careers"), brute.table_rows(data_dir, "companies")
+    pairs = [career | company for career, company in zip(careers, companies)]
     features = matrix(pairs, [*CAREER_MEASURES, "list_rank", *COMPANY_MEASURES])
     points = scaled(features[is_complete(features)], centred=True)
     result = sorted(clustering.cluster_projection(spark, data_dir).collect())
@@ -90,8 +91,10 @@ def test_projection_shows_the_first_two_features_of_the_zipped_points(spark, dat
 
 
 def test_zipped_records_are_exported_clustered_and_labelled(spark, data_dir, output_dir):
-    careers, companies = brute.delivered_records(data_dir, "careers", 10), brute.delivered_records(data_dir, "companies", 13)
-    texts = [[*one[3:9], *(other[at] for at in (0, 5, 8, 9, 10))] for one, other in zip(careers.values(), companies.values())]
+    careers = brute.delivered_records(data_dir, "careers", 10)
+    companies = brute.delivered_records(data_dir, "companies", 13)
+    pairs = zip(careers.values(), companies.values())
+    texts = [[*career[3:9], *(company[at] for at in (0, 5, 8, 9, 10))] for career, company in pairs]
     features = matrix([list(map(brute.number, record)) for record in texts], range(11))
     points = scaled(features[is_complete(features)], centred=True)
 
@@ -162,7 +165,7 @@ def test_faculty_are_clustered_by_profile(spark, data_dir):
     corpus = brute.profile_tokens(data_dir)
     points = brute.tfidf(corpus, corpus, offset=0)
     result = sorted(topics.cluster_faculty_profiles(spark, data_dir).collect())
-    assert [row[:2] for row in result] == [(row["row_id"], row["faculty_id"]) for row in table_rows(data_dir, "faculty")]
+    assert [row[:2] for row in result] == rows(stored(data_dir, "faculty").select(["row_id", "faculty_id"]))
     assert [row.n_tokens for row in result] == np.count_nonzero(points, axis=1).tolist()
     assert all((row.cluster is None) == (row.n_tokens == 0) for row in result)
     assert_is_kmeans(points[points.any(axis=1)], [row.cluster for row in result if row.n_tokens], 12)

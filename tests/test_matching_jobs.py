@@ -85,7 +85,8 @@ def test_new_startups_are_paired_with_every_researcher_of_their_cluster(spark, d
 def similarities(data_dir):
     """All dot products, with a function that finds a pair's place among them."""
     startups, researchers = vectors(data_dir, "description")
-    row_of, column_of = ({key: at for at, key in enumerate(ids(data_dir, name))} for name in ("startups", "researchers"))
+    row_of = {key: at for at, key in enumerate(ids(data_dir, "startups"))}
+    column_of = {key: at for at, key in enumerate(ids(data_dir, "researchers"))}
     return startups @ researchers.T, lambda pair: (row_of[pair.startup_id], column_of[pair.researcher_id])
 
 
@@ -99,7 +100,8 @@ def test_small_clusters_give_short_lists_of_similar_startups(spark, data_dir):
     assert len(set(pairs)) == len(pairs) == sum(len(startups[key]) * len(researchers[key]) for key in startups)
     assert all(5 <= len(members) <= 20 for members in startups.values())
     assert sum(map(len, startups.values())) == len({pair.startup_id for pair in pairs})
-    assert sum(map(len, researchers.values())) == len({pair.researcher_id for pair in pairs}) == products.any(axis=0).sum()
+    assert sum(map(len, researchers.values())) == len({pair.researcher_id for pair in pairs})
+    assert sum(map(len, researchers.values())) == products.any(axis=0).sum()
     if len(products) >= 50:
         overall = products[products.any(axis=1)][:, products.any(axis=0)].mean()
         assert np.mean([products[place(pair)] for pair in pairs]) >= (3 if len(products) >= 500 else 1.5) * overall
@@ -126,7 +128,8 @@ def test_the_whole_chain_matches_people_within_a_startups_cluster(spark, data_di
         dict(sorted(run.table(f"{side}_clusters").select(f"{side}_line_id", "cluster").collect()))
         for side in ("startup", "faculty")
     )
-    pitches, people = brute.delivered_records(data_dir, "startups", 2, ";"), brute.delivered_records(data_dir, "faculty", 13)
+    pitches = brute.delivered_records(data_dir, "startups", 2, ";")
+    people = brute.delivered_records(data_dir, "faculty", 13)
     assert list(startup_labels) == list(pitches)
 
     def profile(record):
