@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import let, named
 
-ASCII_WHITESPACE = " \t\n\x0b\f\r"
 NON_LETTERS = r"[^a-z\s]+"
 
 
@@ -41,7 +40,7 @@ def whitespace_pieces(text: Column) -> Column:
 
     Empty pieces stay, except at the end. The empty text gives one empty piece.
     """
-    body = F.rtrim(or_empty(text), F.lit(ASCII_WHITESPACE))
+    body = F.regexp_replace(or_empty(text), r"(?<!\s)\s++\z", "")
     only_whitespace = (text != "") & (body == "")
     return F.when(only_whitespace, F.array()).otherwise(F.split(F.lower(body), r"\s"))
 

@@ -96,12 +96,14 @@ class SparseBlock(NamedTuple):
 
     def distances(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances, one row per centre."""
-        result = np.empty((len(centres), self.n_points))
-        for row, centre in zip(result, centres):
-            lengths = self.squared_norms + np.einsum("i,i", centre, centre)
-            row[:] = lengths - 2 * np.bincount(self.owners, self.weights * centre[self.indices], self.n_points)
-            row[row <= TIE_TOLERANCE * lengths] = 0
-        return result
+        starts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        filled = self.owners[starts]
+        products = np.zeros((len(centres), self.n_points))
+        for row, centre in zip(products, centres):
+            row[filled] = np.add.reduceat(centre.take(self.indices) * self.weights, starts)
+        lengths = self.squared_norms + np.einsum("ij,ij->i", centres, centres)[:, None]
+        result = lengths - 2 * products
+        return np.where(result > TIE_TOLERANCE * lengths, result, 0)
 
     def add_to(self, sums: np.ndarray, labels: np.ndarray) -> None:
         """Add each point to the row of ``sums`` that its label names."""

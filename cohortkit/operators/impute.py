@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 from cohortkit.functions.columns import field_of, named
 from cohortkit.functions.missing import UNKNOWN, Policy, all_finite, is_missing, present_value
 from cohortkit.operators.profile import per_column
+from cohortkit.runtime import few_partitions
 
 # The median's rank is off by at most one part in this many.
 MEDIAN_ACCURACY = 1_000
@@ -46,6 +47,7 @@ def learn_fills(df: DataFrame, columns: Sequence[str], statistic: Statistic = St
     """Each column's statistic over its values other than null and NaN; None where it has none."""
     if not columns:
         return {}
+    df = few_partitions(df) if statistic is Statistic.MEDIAN else df
     values = df.agg(*(statistic.of(present_value(field_of(df, name))) for name in columns)).first()
     return dict(zip(columns, values))
 

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cohortkit.functions.columns import named
+from cohortkit.functions.columns import field_of, named
 from cohortkit.operators.ordering import with_row_position
 from cohortkit.runtime import concurrently, materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_FREQUENT_KEYS = 1_000_000
+MIN_FREQUENCY = 32
 ROWS_PER_TILE = 100_000
 TILES_PER_PARTITION = 4
 MAX_TILED_KEYS = 10_000
@@ -34,6 +36,7 @@ def balanced_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
+    left, right = _with_equal_key_types(left, right, on)
     if not match_nulls:
         for key in on:
             right = right.where(named(key).isNotNull())
@@ -46,6 +49,21 @@ def balanced_join(
     return _equi_join(left, right, [*on, *_TILE], how, match_nulls).drop(*_TILE)
 
 
+def _with_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Widen keys of different types, because an ``int`` and an equal ``bigint`` do not hash alike."""
+    unequal = [named(key) for key in on if field_of(left, key).dataType != field_of(right, key).dataType]
+    if not unequal:
+        return left, right
+    common = left.select(unequal).union(right.select(unequal)).schema
+    casts = {field.name: named(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(casts), right.withColumns(casts)
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    """A short stand-in for the keys. It only routes rows, so a collision cannot change a result."""
+    return F.xxhash64(*map(named, on))
+
+
 def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     if not match_nulls:
         return left.join(right, list(on), how)
@@ -62,7 +80,7 @@ def _heavy_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], slice
     part in that many of the work.
     """
     spark = left.sparkSession
-    key_hash = F.xxhash64(*map(named, on)).alias("_key_hash")
+    key_hash = _key_hash(on).alias("_key_hash")
     rows = left.select(key_hash, F.lit(1.0).alias("m"), F.lit(0.0).alias("n")).union(
         right.select(key_hash, F.lit(0.0), F.lit(1.0))
     )
@@ -85,7 +103,7 @@ def _tiled(df: DataFrame, on: Sequence[str], grids: DataFrame, own: str, other:
     keys, columns = [named(key) for key in on], [named(name) for name in df.columns]
     own_slices, other_slices = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
     return (
-        df.join(F.broadcast(grids), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        df.join(F.broadcast(grids), _key_hash(on) == F.col("_key_hash"), "left")
         .select(
             *columns,
             F.pmod(F.xxhash64(*columns), own_slices).alias(own),
@@ -99,8 +117,9 @@ def _tiled(df: DataFrame, on: Sequence[str], grids: DataFrame, own: str, other:
 class Lookup:
     """A measured table that other rows are matched against.
 
-    It is broadcast only if it takes at most :data:`MAX_BROADCAST_BYTES`. Beyond that it is joined
-    by :func:`balanced_join`, with the same result.
+    It is broadcast whole only if it takes at most :data:`MAX_BROADCAST_BYTES`. Of a larger table,
+    the part for the most frequent keys is broadcast, within the same limit, and the rest is joined
+    by :func:`balanced_join`. Rows with a frequent key, such as most words of a text, never shuffle.
     """
 
     table: DataFrame
@@ -123,8 +142,23 @@ class Lookup:
         """The rows joined with the table."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.on), how)
-        # A balanced join reads its input twice, and the rows are often costly to compute.
-        return balanced_join(materialize(rows), self.table, self.on, how)
+        rows, table = _with_equal_key_types(materialize(rows), self.table, self.on)
+        frequent, head = _frequent_part(table, rows, self.on)
+        with_keys = rows.join(F.broadcast(frequent), _key_hash(self.on) == F.col("_key_hash"), "left")
+        common, rare = (with_keys.where(f"_key_hash IS {state}").drop("_key_hash") for state in ("NOT NULL", "NULL"))
+        return head.attach(common, how).unionByName(balanced_join(rare, table, self.on, how))
+
+
+def _frequent_part(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """The hashes of the rows' most frequent keys, and the part of the table for them, which is small."""
+    min_count = max(rows.count() // MAX_FREQUENT_KEYS + 1, MIN_FREQUENCY)
+    counts = materialize(rows.groupBy(_key_hash(on).alias("_key_hash")).count().where(F.col("count") >= min_count))
+    while True:
+        frequent = counts.where(F.col("count") >= min_count).select("_key_hash")
+        head = Lookup.of(table.join(F.broadcast(frequent), _key_hash(on) == F.col("_key_hash"), "semi"), on)
+        if head.is_small:
+            return frequent, head
+        min_count *= 4
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField
 from cohortkit.functions.casts import lenient_integer
 from cohortkit.functions.columns import field_of, named, numeric_columns
 from cohortkit.functions.missing import Policy, is_missing, missing_condition, present_value
+from cohortkit.runtime import few_partitions
 
 # 2^15 registers give a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
@@ -108,7 +109,7 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(present, F.xxhash64(named(field.name))), DISTINCT_SKETCH_BITS)
         return [F.count_if(present).alias("n_present"), F.hll_sketch_estimate(sketch).alias("approx_distinct")]
 
-    return per_column(df, measures)
+    return per_column(few_partitions(df), measures)
 
 
 def integer_cast_outcomes(df: DataFrame, columns: Sequence[str]) -> DataFrame:

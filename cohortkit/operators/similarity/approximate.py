@@ -35,17 +35,25 @@ def shortlists(
     lists, shared out by the terms' squared weights, and at least one of each. So it finds a candidate
     whenever one shares a term with it.
     """
+    # Weights and scores are compared in single precision, where summation noise does not show.
     strongest_first = [F.col("weight").cast("float").desc(), F.asc(candidate_id)]
     leaders = top_per_group(candidate_entries, ["term_index"], strongest_first, budget, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", candidate_id, "weight")))
     lists = leaders.groupBy("term_index").agg(in_order[candidate_id].alias("ids"), in_order["weight"].alias("weights"))
-
-    by_query = queries.select(query_id, "vector").repartition(shuffle_partitions(queries.sparkSession), query_id)
+    lookup = Lookup.of(materialize(lists), ["term_index"])
     depth = F.ceil(budget * F.col("weight") * F.col("weight")).cast("int")
+    heads = {name: F.slice(name, F.lit(1), depth) for name in ("ids", "weights")}
+
+    def read_lists(some: DataFrame) -> DataFrame:
+        return lookup.attach(some.select(query_id, F.inline("vector"))).withColumns(heads)
+
+    def by_query(some: DataFrame) -> DataFrame:
+        return some.repartition(shuffle_partitions(some.sparkSession), query_id)
+
+    # One shuffle serves both the sum and the ranking. It comes first if the join keeps the partitioning.
+    read = read_lists(by_query(queries)) if lookup.is_small else by_query(read_lists(queries))
     partial_scores = (
-        Lookup.of(materialize(lists), ["term_index"])
-        .attach(by_query.select(query_id, F.inline("vector")))
-        .select(query_id, "weight", "weights", F.posexplode(F.slice("ids", F.lit(1), depth)).alias("at", candidate_id))
+        read.select(query_id, "weight", "weights", F.posexplode("ids").alias("at", candidate_id))
         .groupBy(query_id, candidate_id)
         .agg(F.sum(F.col("weight") * F.get("weights", "at")).cast("float").alias("score"))
     )

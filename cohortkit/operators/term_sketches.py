@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import term_counts
-from cohortkit.runtime import shuffle_partitions, spread
+from cohortkit.runtime import few_partitions, spread
 
 N_BUCKETS = 1 << 18
 
@@ -50,23 +50,16 @@ def frequent_terms(docs: DataFrame, analyzer: Column, min_share: float, error_sh
     """The terms that make up at least ``min_share`` of all ``total_terms``, with an ``approx_count``.
 
     No such term is missed, none below ``min_share - error_share`` is reported, and counts are off by
-    less than ``error_share`` of the total. Only fixed-size sketches are shuffled, and they are merged
-    in two levels so that no task meets one from every partition.
+    less than ``error_share`` of the total. The texts are read once, and only sketches are shuffled.
     """
     if not 0 < error_share < min_share:
         raise ValueError("the error must be positive and below the share to be found")
     margin = error_share / 2
     n_tracked = math.ceil(_SKETCH_ERROR_FACTOR / margin)
     terms = spread(docs.select("text")).select(F.explode(analyzer).alias("term"))
-    # Spark cannot combine zero sketches. A null term, which nothing counts, ensures that there is one.
-    terms = terms.union(docs.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string")))
-    sketches = terms.groupBy(F.spark_partition_id() % shuffle_partitions(docs.sparkSession)).agg(
-        F.expr(f"approx_top_k_accumulate(term, {n_tracked})").alias("sketch"), F.count("term").alias("n_terms")
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_tracked})").alias("top"),
-        F.sum("n_terms").alias("total_terms"),
+    merged = few_partitions(terms).agg(
+        F.expr(f"approx_top_k(term, {n_tracked}, {n_tracked})").alias("top"), F.count("*").alias("total_terms")
     )
     return merged.select(F.inline_outer("top").alias("term", "approx_count"), "total_terms").where(
-        F.col("term").isNotNull() & (F.col("approx_count") >= (min_share - margin) * F.col("total_terms"))
+        F.col("approx_count") >= (min_share - margin) * F.col("total_terms")
     )

@@ -18,6 +18,8 @@ from cohortkit.sources.folder import Folder
 
 T = TypeVar("T")
 
+BYTES_PER_TASK = 128 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -25,10 +27,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a table of few files; leave other tables alone."""
+    """Use every core for costly per-row work on a small table of few files; leave other tables alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    # The public inputFiles() would copy each name from the JVM only for it to be counted.
-    return df.repartition(cores) if len(df._jdf.inputFiles()) < cores else df
+    # Both are asked of the JVM: PySpark has no size estimate, and would copy every file name over.
+    n_files, n_bytes = len(df._jdf.inputFiles()), df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if n_files < cores and n_bytes < cores * BYTES_PER_TASK else df
+
+
+def few_partitions(df: DataFrame) -> DataFrame:
+    """Combine partitions without a shuffle until their number follows the cluster, not the data.
+
+    A global aggregate merges one partial result per partition in a single task. For sketches, which
+    are large, that task would otherwise grow with the table.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession)))
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,15 +85,26 @@ def export_csv(df: DataFrame, path: str, *, replace: bool = False, separator: st
     """Write a folder of UTF-8 files with a header, from which every value can be read back.
 
     Only the empty text is lost: it is written as null is. With ``replace``, the export takes the
-    place of an earlier one; a folder that holds anything else is refused.
+    place of an earlier one once it is complete, and the earlier one is kept beside it as
+    ``<path>.replaced-<id>``. A folder that holds anything but an export is refused.
     """
-    if replace:
-        foreign = [name for name in Folder(df.sparkSession, path).names() if not _EXPORT_ENTRY.fullmatch(name)]
-        if foreign:
-            raise FileExistsError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
+    target = Folder(df.sparkSession, path.rstrip("/"))
+    earlier = target.names() if replace else []
+    if not earlier:
+        _write_files(df, target.path, separator)
+        return
+    if foreign := [name for name in earlier if not _EXPORT_ENTRY.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
+    attempt = uuid.uuid4().hex[:8]
+    draft, archive = (Folder(df.sparkSession, f"{target.path}.{role}-{attempt}") for role in ("draft", "replaced"))
+    _write_files(df, draft.path, separator)
+    target.move_to(archive)
+    draft.move_to(target)
+
+
+def _write_files(df: DataFrame, path: str, separator: str) -> None:
     df.write.option("maxRecordsPerFile", ROWS_PER_EXPORTED_FILE).csv(
         path,
-        mode="overwrite" if replace else "errorifexists",
         sep=separator,
         lineSep="\n",
         emptyValue="",

@@ -38,16 +38,22 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
 
+    def move_to(self, target: Folder) -> None:
+        """Give what lies at this path a path that is still free."""
+        if self.file_system.exists(target.hadoop_path):
+            raise FileExistsError(target.path)
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file. It appears whole or not at all."""
-        draft = (self / f"_draft-{uuid.uuid4().hex}").hadoop_path
-        stream = self.file_system.create(draft, False)
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft, (self / name).hadoop_path):
-            raise OSError(f"cannot create {(self / name).path}")
+        draft.move_to(self / name)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

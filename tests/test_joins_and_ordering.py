@@ -69,6 +69,11 @@ def test_a_balanced_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, how)
     assert largest_share_of_a_task(joined) < 0.3
 
 
+def test_keys_of_different_widths_still_meet(skewed):
+    left, right = skewed[0].withColumn("key", F.col("key").cast("int")), skewed[1]
+    assert rows(joins.balanced_join(left, right, ["key"])) == rows(left.join(right, "key"))
+
+
 def test_merging_pairs_null_keys_and_keeps_copies(skewed):
     left, right = skewed[0].union(skewed[0]), skewed[1].withColumnRenamed("key", "other")
     expected = left.join(right, left.key.eqNullSafe(right.other)).drop("other")
@@ -83,9 +88,14 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch
     assert "hashpartitioning" not in physical_plan(broadcast)
 
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
-    shuffled = lookup.attach(skewed[0], "left")
-    assert "_left_slice" in physical_plan(shuffled)
-    assert rows(shuffled) == rows(broadcast)
+    split = lookup.attach(skewed[0], "left")
+    assert "Union" in physical_plan(split) and "_left_slice" not in physical_plan(split)
+    assert rows(split) == rows(broadcast)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    tiled = lookup.attach(skewed[0], "left")
+    assert "_left_slice" in physical_plan(tiled)
+    assert rows(tiled) == rows(broadcast)
 
 
 def test_labels_of_some_rows_are_put_on_the_whole_table(spark):

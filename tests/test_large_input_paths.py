@@ -41,7 +41,8 @@ def each_job(*jobs):
     researchers.stream_match_researchers,
 )
 def test_result_when_nothing_is_small(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200)
+    monkeypatch.setattr(joins, "MIN_FREQUENCY", 8)
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 10)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 4)
     monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 2)
