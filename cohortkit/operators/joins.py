@@ -208,6 +208,6 @@ def zip_by_position(
     return left.join(right, "row_pos", "full")
 
 
-def with_labels(df: DataFrame, labels: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The whole table with the labels computed for part of it; the other rows' labels are null."""
-    return balanced_join(df, labels, on, "left")
+def with_labels(df: DataFrame, labels: DataFrame, id_column: str) -> DataFrame:
+    """The whole table with labels computed for some or all of its unique ids; the other labels are null."""
+    return df.join(labels, id_column, "left")

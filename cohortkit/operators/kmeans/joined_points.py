@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import balanced_join
@@ -19,9 +20,13 @@ from cohortkit.operators.kmeans.lloyd import Tally
 from cohortkit.operators.kmeans.numeric import lowest_nearest
 from cohortkit.operators.kmeans.seeding import seed_sample
 from cohortkit.operators.silhouette import silhouette
-from cohortkit.runtime import local_table, materialize
+from cohortkit.runtime import materialize
 
-CENTRE_SCHEMA = "term_index bigint, coordinates array<double>"
+
+def centre_rows(spark: SparkSession, dimensions: np.ndarray, coordinates: np.ndarray) -> DataFrame:
+    """Centres held in memory, with one column per dimension, as the rows of a :class:`CentreTable`."""
+    by_term = pa.FixedSizeListArray.from_arrays(coordinates.T.ravel(), len(coordinates)).cast(pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"term_index": dimensions, "coordinates": by_term}))
 
 
 def _total(value: Column) -> Column:
@@ -75,8 +80,7 @@ class JoinedPoints:
         return SparseBlock.from_arrow(seed_sample(self._points, self.n_points, k, seed))
 
     def place(self, dimensions: np.ndarray, coordinates: np.ndarray) -> CentreTable:
-        rows = list(zip(dimensions.tolist(), coordinates.T.tolist()))
-        table = local_table(self._points.sparkSession, rows, CENTRE_SCHEMA)
+        table = centre_rows(self._points.sparkSession, dimensions, coordinates)
         return CentreTable(table, np.square(coordinates).sum(axis=1).tolist())
 
     def tally(self, steps: Sequence[tuple[CentreTable, CentreTable | None]]) -> list[Tally[CentreTable]]:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from cohortkit.operators.kmeans import lloyd
 from cohortkit.operators.blocks import SparseBlock, nearest
 from cohortkit.operators.kmeans.cached_points import CachedPoints
-from cohortkit.operators.kmeans.joined_points import CENTRE_SCHEMA, CentreTable, JoinedPoints
+from cohortkit.operators.kmeans.joined_points import CentreTable, JoinedPoints, centre_rows
 from cohortkit.operators.ordering import top_per_group
-from cohortkit.runtime import local_table
 
 # 64 MB of doubles.
 MAX_CENTRE_VALUES = 1 << 23
@@ -45,7 +44,7 @@ class Topics:
         """The centres as rows of ``term_index`` and ``coordinates``, to be stored."""
         if isinstance(self.centres, CentreTable):
             return self.centres.table
-        return local_table(spark, list(enumerate(self.centres.T.tolist())), CENTRE_SCHEMA)
+        return centre_rows(spark, np.arange(self.centres.shape[1]), self.centres)
 
     @classmethod
     def from_table(cls, stored: DataFrame, n_terms: int) -> Topics:

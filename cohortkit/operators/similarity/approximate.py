@@ -13,7 +13,7 @@ from cohortkit.operators.joins import Lookup
 from cohortkit.operators.ordering import top_per_group
 from cohortkit.operators.similarity.ranking import best_matches
 from cohortkit.operators.similarity.tiles import tiled_matches
-from cohortkit.runtime import concurrently, materialize, shuffle_partitions
+from cohortkit.runtime import concurrently, materialize, partitioned_by
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +47,11 @@ def shortlists(
     def read_lists(some: DataFrame) -> DataFrame:
         return lookup.attach(some.select(query_id, F.inline("vector"))).withColumns(heads)
 
-    def by_query(some: DataFrame) -> DataFrame:
-        return some.repartition(shuffle_partitions(some.sparkSession), query_id)
-
     # One shuffle serves both the sum and the ranking. It comes first if the join keeps the partitioning.
-    read = read_lists(by_query(queries)) if lookup.is_small else by_query(read_lists(queries))
+    if lookup.is_small:
+        read = read_lists(partitioned_by(queries, query_id))
+    else:
+        read = partitioned_by(read_lists(queries), query_id)
     partial_scores = (
         read.select(query_id, "weight", "weights", F.posexplode("ids").alias("at", candidate_id))
         .groupBy(query_id, candidate_id)

@@ -21,7 +21,7 @@ from cohortkit.functions.vectors import entry, unit_length
 from cohortkit.operators.joins import Lookup
 from cohortkit.operators.ordering import with_row_position
 from cohortkit.operators.profile import row_count
-from cohortkit.runtime import concurrently, materialize, shuffle_partitions, spread
+from cohortkit.runtime import concurrently, materialize, partitioned_by, spread
 
 
 def documents(df: DataFrame, text: Column | str, *keys: Column | str) -> DataFrame:
@@ -91,8 +91,7 @@ class Vocabulary:
     def _entries(self, docs: DataFrame) -> DataFrame:
         """A row per document and term, ``idf`` being null if it is unknown; an empty text gives one row."""
         # A broadcast join keeps a partitioning by document, which spares shuffling the many entries later.
-        n_partitions = shuffle_partitions(docs.sparkSession)
-        placed = docs.repartition(n_partitions, *_keys(docs)) if self.terms.is_small else spread(docs)
+        placed = partitioned_by(docs, *_keys(docs)) if self.terms.is_small else spread(docs)
         return self.terms.attach(placed.select(*_keys(docs), F.inline_outer(self.counts)), "left")
 
     def raw_weights(self, docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(read_delivery(spark, data_dir), ALL_LAYOUTS)
 
 
-def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the company files with each column in the narrowest type that all its values fit."""
     return with_inferred_types(csv_scan_strings(spark, data_dir))
 

@@ -63,6 +63,12 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.startup_vocabulary(spark, data_dir).weights(entities.researcher_documents(spark, data_dir))
 
 
+def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every startup and researcher one sparse vector: alphabetical term indices and their weights."""
+    vectors = entities.startup_vocabulary(spark, data_dir).numbered().vectors(_all_descriptions(spark, data_dir))
+    return vectors.selectExpr("side", "entity_id", "vector.term_index AS term_indices", "vector.weight AS weights")
+
+
 def tfidf_matrix(spark: SparkSession, data_dir: str, terms: Sequence[str] = MATRIX_TERMS) -> DataFrame:
     """Show startups and researchers as a document-term matrix with a column for each given term."""
     return entities.startup_vocabulary(spark, data_dir).matrix(_all_descriptions(spark, data_dir), terms)

@@ -55,6 +55,16 @@ SELECT id AS researcher_id, term, term_count, weight FROM {weights("researchers"
 """
 
 
+def _vector_rows(side: str) -> str:
+    return f"""SELECT '{side}' AS side, {side}_id AS entity_id,
+        coalesce(list(term_index ORDER BY term) FILTER (term IS NOT NULL), []) AS term_indices,
+        coalesce(list(weight ORDER BY term) FILTER (term IS NOT NULL), []) AS weights
+        FROM {side}s LEFT JOIN {weights(f"{side}s", f"{side}_id")} ON id = {side}_id GROUP BY {side}_id"""
+
+
+TERM_VECTORS = f"WITH vocabulary AS {vocabulary()} {union(map(_vector_rows, _SIDES))}"
+
+
 def _matrix_rows(side: str) -> str:
     terms = ["battery", "clinical", "energy", "fieldwork", "genome", "health", "robot", "software"]
     return f"""SELECT '{side}' AS side, {side}_id AS entity_id,

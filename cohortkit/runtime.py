@@ -11,14 +11,14 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortkit.sources.folder import Folder
 
 T = TypeVar("T")
 
-BYTES_PER_TASK = 128 << 20
+BYTES_PER_TASK = 32 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,12 +26,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _fits_one_wave(df: DataFrame) -> bool:
+    """Whether one task per core is enough for the table, going by the optimiser's size estimate."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _cores(df) * BYTES_PER_TASK
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a small table of few files; leave other tables alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    # Both are asked of the JVM: PySpark has no size estimate, and would copy every file name over.
-    n_files, n_bytes = len(df._jdf.inputFiles()), df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df.repartition(cores) if n_files < cores and n_bytes < cores * BYTES_PER_TASK else df
+    # Counting the files in the JVM spares copying every name over.
+    has_few_files = len(df._jdf.inputFiles()) < _cores(df)
+    return df.repartition(_cores(df)) if has_few_files and _fits_one_wave(df) else df
+
+
+def partitioned_by(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash-partition rows that are about to multiply.
+
+    The count is explicit because adaptive execution would merge partitions by the bytes shuffled,
+    which say little about the work that follows.
+    """
+    return df.repartition(_cores(df) if _fits_one_wave(df) else shuffle_partitions(df.sparkSession), *keys)
 
 
 def few_partitions(df: DataFrame) -> DataFrame:
@@ -40,7 +57,7 @@ def few_partitions(df: DataFrame) -> DataFrame:
     A global aggregate merges one partial result per partition in a single task. For sketches, which
     are large, that task would otherwise grow with the table.
     """
-    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession)))
+    return df.coalesce(max(_cores(df), shuffle_partitions(df.sparkSession)))
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -34,7 +34,7 @@ def test_types_are_inferred_and_markers_are_optional(spark, tmp_path):
 
 def test_reading_with_inferred_types_agrees_with_the_reported_schema(spark, sample_dir):
     reported = sorted(ingest.csv_infer_schema(spark, sample_dir).where("dataset = 'companies'").collect())
-    typed = ingest.csv_scan_inferred(spark, sample_dir)
+    typed = ingest.csv_scan_infer(spark, sample_dir)
     assert [kind for _, kind in typed.dtypes[1:]] == [field.inferred_type for field in reported]
     converters = [{"double": float, "string": str}.get(kind, int) for _, kind in typed.dtypes]
     texts = rows(ingest.csv_scan_strings(spark, sample_dir))

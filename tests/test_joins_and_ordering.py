@@ -99,5 +99,5 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch
 
 
 def test_labels_of_some_rows_are_put_on_the_whole_table(spark):
-    labelled = joins.with_labels(spark.range(3), local_table(spark, [(1, 7)], "id bigint, cluster int"), ["id"])
+    labelled = joins.with_labels(spark.range(3), local_table(spark, [(1, 7)], "id bigint, cluster int"), "id")
     assert rows(labelled) == [(0, None), (1, 7), (2, None)]

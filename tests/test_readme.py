@@ -13,16 +13,16 @@ def test_every_job_is_named():
     assert [name for name in find_jobs() if f"`{name}`" not in README] == []
 
 
-def test_the_examples_run(spark, awkward_dir, output_dir, tmp_path):
+def test_the_examples_run(spark, sample_dir, output_dir, tmp_path):
     records = [f"{rank},{rank**2 / 3},{rank % 7 or 'NA'},{'Town' * (rank % 2)}" for rank in range(30)]
     (tmp_path / "companies.csv").write_text("\n".join(["rank,growth_%,workers,metro", *records]))
     names = {
         "spark": spark,
-        "data_dir": awkward_dir,
+        "data_dir": sample_dir,
         "output_dir": output_dir,
         "csv_path": str(tmp_path / "companies.csv"),
-        "startups": read_table(spark, awkward_dir, "startups"),
-        "researchers": read_table(spark, awkward_dir, "researchers"),
+        "startups": read_table(spark, sample_dir, "startups"),
+        "researchers": read_table(spark, sample_dir, "researchers"),
     }
     for example in re.findall(r"```python\n(.*?)```", README, re.DOTALL):
         exec(example, names)
