@@ -33,11 +33,8 @@ def with_row_position(
     columns = [named(column) for column in order_by]
     key = columns[0] if len(columns) == 1 else F.struct(*columns)
     n_rows = df.count() if n_rows is None else n_rows
-    n_ranges = min(
-        math.ceil(n_rows / MIN_ROWS_PER_RANGE),
-        RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession),
-        MAX_RANGES,
-    )
+    n_partitions = shuffle_partitions(df.sparkSession)
+    n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), RANGES_PER_PARTITION * n_partitions, MAX_RANGES)
     keys = df.select(key.alias("key"))
     cuts = _sample_cuts(keys, n_ranges * SAMPLES_PER_RANGE / n_rows) if n_ranges > 1 else []
     ranged = _with_range(df, key, cuts, ArrayType(keys.schema))
@@ -46,7 +43,9 @@ def with_row_position(
     starts = list(accumulate((sizes.get(at, 0) for at in range(len(cuts))), initial=0))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), F.col("_range"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*columns)) - 1
-    return ranged.withColumn(name, start + place).drop("_range")
+    # Dealing the ranges out in turn loads the partitions more evenly than hashing so few values would.
+    dealt = ranged.repartitionById(min(len(starts), n_partitions), "_range")
+    return dealt.withColumn(name, start + place).drop("_range")
 
 
 def _sample_cuts(keys: DataFrame, fraction: float) -> list[str]:

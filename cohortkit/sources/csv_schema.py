@@ -60,9 +60,11 @@ def infer_schemas(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """
     field = ["dataset", "width", "at"]
     fields = line_fields(layouts)
+    # A nullable join key would make the optimiser add a filter that splits every line a second time.
+    width = F.coalesce(F.array_size("fields"), F.lit(0))
 
     def cells(some_lines: DataFrame) -> DataFrame:
-        split = some_lines.select("dataset", fields.alias("fields")).withColumn("width", F.array_size("fields"))
+        split = some_lines.select("dataset", fields.alias("fields")).withColumn("width", width)
         exploded = split.select("dataset", "width", F.posexplode_outer("fields").alias("at", "text"))
         return exploded.withColumn("text", F.expr(field_value("text")))
 
