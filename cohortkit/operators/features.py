@@ -17,7 +17,7 @@ from cohortkit.runtime import materialize
 
 
 def assemble(df: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
-    """Pack numeric columns into the array ``features``.
+    """Pack numeric columns into the array ``features``, which ``array_to_vector`` hands on to MLlib.
 
     A row with a null or NaN gets no array, and ``first_missing`` names the first such column. With
     ``strict``, such a row fails the query instead.

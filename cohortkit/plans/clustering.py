@@ -144,7 +144,7 @@ def zip_and_cluster(
 ) -> DataFrame:
     """Put delivered career and company records side by side, cluster the complete rows and label all.
 
-    Exports the zipped records to ``zipped_csv``, in place of an earlier export. Publishes
+    Exports the zipped records, in order, to ``zipped_csv`` in place of an earlier export. Publishes
     ``careers``, ``companies``, ``rejected_lines``, ``labelled``, ``scatter`` and ``centres``.
     """
     workspace = Workspace.open(spark, output_dir)
@@ -156,10 +156,11 @@ def zip_and_cluster(
     ).values()
     line_ids = {"line_id_x": "career_line_id", "line_id_y": "company_line_id"}
     zipped = materialize(zip_by_position(careers, companies, ["line_id"]).withColumnsRenamed(line_ids))
+    in_order = zipped.orderBy("row_pos").drop("row_pos", *line_ids.values())
     fit, _ = concurrently(
         spark,
         lambda: _fit_zipped(zipped, k, seed),
-        lambda: export_csv(zipped.drop("row_pos", *line_ids.values()), workspace.path("zipped_csv"), replace=True),
+        lambda: export_csv(in_order, workspace.path("zipped_csv"), replace=True),
     )
     labelled = workspace.publish_all(
         labelled=fit.model.assign(zipped).drop("squared_distance"),

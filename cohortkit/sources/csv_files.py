@@ -57,7 +57,7 @@ def read_lines(spark: SparkSession, delivery_dir: str) -> DataFrame:
     each split's line count is used to place it.
     """
     scanned = materialize(
-        spark.read.text(f"{delivery_dir}/*").select(
+        spark.read.text(delivery_dir, recursiveFileLookup=True).select(
             F.substring_index("_metadata.file_path", "/", -2).alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_id"),

@@ -1,12 +1,13 @@
 """The clustering jobs with a random start, checked by brute force on every set of input tables."""
 
+import csv
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cohortkit.plans import clustering, topics
-from cohortkit.sources.csv_files import read_csv
 from cohortkit.sources.workspace import Workspace
 from tests import brute_force as brute
 from tests.brute_force import CAREER_MEASURES, COMPANY_MEASURES, assert_is_kmeans, is_complete, matrix, scaled
@@ -108,9 +109,14 @@ def test_zipped_records_are_exported_clustered_and_labelled(spark, data_dir, out
     assert_is_kmeans(points, labels, 3)
 
     workspace = Workspace.open(spark, output_dir)
-    exported = read_csv(spark, workspace.path("zipped_csv"), infer_types=False, multiline=True)
-    assert (exported.count(), len(exported.columns)) == (size, 23)
-    assert set(exported.columns) < set(workspace.table("labelled").columns)
+    labelled = workspace.table("labelled").orderBy("row_pos")
+    exported = []
+    for part in sorted(Path(workspace.path("zipped_csv")).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as file:
+            exported += csv.DictReader(file)
+    assert all(len(record) == 23 and record.keys() < set(labelled.columns) for record in exported)
+    names = [(record["occupation"] or None, record["company_name"] or None) for record in exported]
+    assert names == labelled.select("occupation", "company_name").collect()
     assert [row.cluster for row in sorted(workspace.table("scatter").collect())] == labels
     assert workspace.table("centres").count() == 11 * len(set(labels))
 

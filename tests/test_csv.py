@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortkit.plans import cleaning, ingest
+from cohortkit.plans import cleaning, end_to_end, ingest
 from cohortkit.runtime import local_table
 from cohortkit.sources.csv_files import export_csv, read_csv, read_export, read_lines
 from cohortkit.sources.csv_multiline import multiline_records
@@ -63,6 +63,15 @@ def test_jobs_read_raw_files_as_they_read_the_table_of_lines(spark, sample_dir,
     assert [row[1:] for row in from_files] == [row[1:] for row in from_table]
 
 
+def test_a_folder_of_raw_files_is_all_that_matching_needs(spark, tmp_path):
+    # The people and startups are made up for the test.
+    people = ["1,Ann,,,,,Solar cells,,,,,,", "2,Bo,,,,,The law,,,,,,"]
+    files = {"faculty/a.csv": ["header", *people], "startups/a.csv": ["header", "Sun;The solar grid", "Gene;The cell"]}
+    write_files(tmp_path / "csv", files)
+    matches = end_to_end.match_from_raw_files(spark, str(tmp_path))
+    assert rows(matches.select("startup_name", "researcher_name")) == [("Sun", "Ann")]
+
+
 def test_any_text_survives_an_export(spark, output_dir):
     draw = random.Random(0)
     letters = 'a ,""\\\n\r\t#\0🚀'
