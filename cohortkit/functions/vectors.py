@@ -32,28 +32,6 @@ def unit_length(vector: Column) -> Column:
     )
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product, summed in index order so that equal vectors give equal results."""
-
-    def over_shared_terms(parts: Column) -> Column:
-        def weight(side: str, index: Column) -> Column:
-            at = F.array_position(parts[f"{side}_indices"], index).cast("int")
-            return F.element_at(parts[side], at)["weight"]
-
-        shared = F.array_intersect(parts["left_indices"], parts["right_indices"])
-        return F.aggregate(
-            shared, F.lit(0.0), lambda total, index: total + weight("left", index) * weight("right", index)
-        )
-
-    parts = F.struct(
-        left.alias("left"),
-        right.alias("right"),
-        left["term_index"].alias("left_indices"),
-        right["term_index"].alias("right_indices"),
-    )
-    return let(parts, over_shared_terms)
-
-
 def to_ml_vector(vector: Column, size: int) -> Column:
     """The vector as an MLlib ``SparseVector`` of that size, for use in ``pyspark.ml`` stages."""
     if size >= 1 << 31:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import uniform_draw
-from cohortkit.functions.vectors import dot
 from cohortkit.operators.joins import Lookup
 from cohortkit.operators.ordering import top_per_group
 from cohortkit.operators.similarity.ranking import best_matches
@@ -61,6 +60,19 @@ def shortlists(
     return top_per_group(partial_scores, [query_id], best_first, length, "place").select(query_id, candidate_id)
 
 
+def _true_similarities(pairs: DataFrame, queries: DataFrame, query_id: str, candidate_id: str) -> DataFrame:
+    """The dot product for pairs that carry their candidate's ``vector``."""
+    unpacked = queries.selectExpr(query_id, "vector.term_index AS query_terms", "vector.weight AS query_weights")
+    return (
+        pairs.join(unpacked, query_id)
+        .select("*", F.inline("vector"))
+        .withColumn("place", F.array_position("query_terms", F.col("term_index")).cast("int"))
+        .where(F.col("place") > 0)
+        .groupBy(query_id, candidate_id)
+        .agg(F.sum(F.col("weight") * F.element_at("query_weights", F.col("place"))).alias("similarity"))
+    )
+
+
 def approximate_matches(
     queries: DataFrame, query_id: str, candidates: DataFrame, candidate_id: str, k: int, quality: float = 0.93
 ) -> DataFrame:
@@ -74,15 +86,14 @@ def approximate_matches(
     queries = queries.where(F.size("vector") > 0).select(query_id, "vector")
     audited = uniform_draw(F.col(query_id), "audit") * queries.count() < AUDIT_SIZE
     entries = candidates.select(candidate_id, F.inline("vector"))
-    vectors = Lookup.of(candidates.select(candidate_id, F.col("vector").alias("other")), [candidate_id])
+    vectors = Lookup.of(candidates.select(candidate_id, "vector"), [candidate_id])
 
     def audit_total(matches: DataFrame) -> float:
         return matches.where(audited).agg(F.sum("similarity")).first()[0] or 0.0
 
     def search(budget: int, shortlisted_per_match: int) -> DataFrame:
         pairs = shortlists(queries, query_id, entries, candidate_id, k * shortlisted_per_match, budget)
-        scores = vectors.attach(pairs).join(queries, query_id)
-        scores = scores.select(query_id, candidate_id, dot(F.col("vector"), F.col("other")).alias("similarity"))
+        scores = _true_similarities(vectors.attach(pairs), queries, query_id, candidate_id)
         return materialize(best_matches(scores, query_id, candidate_id, k))
 
     ideal, matches = concurrently(

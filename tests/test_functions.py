@@ -125,8 +125,6 @@ def test_terms_are_counted_within_the_row(evaluate):
 
 def test_sparse_vector_arithmetic(evaluate):
     some = [[{"term_index": 1, "weight": 3.0}, {"term_index": 4, "weight": 4.0}], []]
-    other = F.array(vectors.entry(F.lit(0), F.lit(9)), vectors.entry(F.lit(4), F.lit(0.5)))
     assert evaluate(vectors.unit_length, some, VECTOR) == [[(1, 0.6), (4, 0.8)], []]
-    assert evaluate(lambda vector: vectors.dot(vector, other), some, VECTOR) == [2.0, 0.0]
     converted = evaluate(lambda vector: vectors.to_ml_vector(vector, 5), some, VECTOR)
     assert converted == [SparseVector(5, {1: 3.0, 4: 4.0}), SparseVector(5, {})]
