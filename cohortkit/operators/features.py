@@ -114,5 +114,6 @@ def encode_categories(df: DataFrame, categories: DataFrame, outputs: Mapping[str
         labels = labels.select(F.col("label").alias("_label"), F.col("label_index").alias(output))
         # Part of a small table is small, and need not be measured again.
         numbers = replace(whole, table=labels) if whole.is_small else Lookup.of(labels, ["_label"])
-        encoded = numbers.attach(encoded.withColumn("_label", named(name).cast("string")), "left").drop("_label")
+        labelled = encoded.withColumn("_label", named(name).cast("string"))
+        encoded = numbers.attach(labelled, "left", costly=True).drop("_label")
     return encoded

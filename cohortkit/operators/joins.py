@@ -138,11 +138,15 @@ class Lookup:
     def is_small(self) -> bool:
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows joined with the table."""
+    def attach(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
+        """The rows joined with the table.
+
+        A large table needs several reads of the rows, so rows that are ``costly`` to compute are then
+        stored first.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.on), how)
-        rows, table = _with_equal_key_types(materialize(rows), self.table, self.on)
+        rows, table = _with_equal_key_types(materialize(rows) if costly else rows, self.table, self.on)
         frequent, head = _frequent_part(table, rows, self.on)
         with_keys = rows.join(F.broadcast(frequent), _key_hash(self.on) == F.col("_key_hash"), "left")
         common, rare = (with_keys.where(f"_key_hash IS {state}").drop("_key_hash") for state in ("NOT NULL", "NULL"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import balanced_join
+from cohortkit.operators.joins import Lookup
 from cohortkit.operators.blocks import SparseBlock
 from cohortkit.operators.kmeans.lloyd import Tally
 from cohortkit.operators.kmeans.numeric import lowest_nearest
@@ -56,7 +56,8 @@ class CentreTable:
             lambda product, norm: F.greatest(F.col("squared_norm") + norm - 2 * product, F.lit(0.0)),
         )
         return (
-            balanced_join(entries, self.table, ["term_index"], "left")
+            Lookup.of(self.table, ["term_index"])
+            .attach(entries, "left")
             .groupBy("identity")
             .agg(_total(weight * weight).alias("squared_norm"), products.alias("products"))
             .select("identity", "squared_norm", distances.alias("distances"))

@@ -93,7 +93,7 @@ def approximate_matches(
 
     def search(budget: int, shortlisted_per_match: int) -> DataFrame:
         pairs = shortlists(queries, query_id, entries, candidate_id, k * shortlisted_per_match, budget)
-        scores = _true_similarities(vectors.attach(pairs), queries, query_id, candidate_id)
+        scores = _true_similarities(vectors.attach(pairs, costly=True), queries, query_id, candidate_id)
         return materialize(best_matches(scores, query_id, candidate_id, k))
 
     ideal, matches = concurrently(

@@ -35,7 +35,7 @@ class TermIndex:
     def similarities(self, weights: DataFrame, id_column: str) -> DataFrame:
         """The ``similarity`` of the other side's documents with each indexed one that shares a term."""
         return (
-            self.entries.attach(weights.select(*self.within, "term", id_column, "weight"))
+            self.entries.attach(weights.select(*self.within, "term", id_column, "weight"), costly=True)
             .groupBy(id_column, *self.within, self.id_column)
             .agg(F.sum(F.col("weight") * F.col("_indexed_weight")).alias("similarity"))
         )

@@ -92,11 +92,11 @@ class Vocabulary:
         """A row per document and term, ``idf`` being null if it is unknown; an empty text gives one row."""
         # A broadcast join keeps a partitioning by document, which spares shuffling the many entries later.
         placed = partitioned_by(docs, *_keys(docs)) if self.terms.is_small else spread(docs)
-        return self.terms.attach(placed.select(*_keys(docs), F.inline_outer(self.counts)), "left")
+        return self.terms.attach(placed.select(*_keys(docs), F.inline_outer(self.counts)), "left", costly=True)
 
     def raw_weights(self, docs: DataFrame) -> DataFrame:
         """Per document and known ``term``: its ``term_count``, its ``idf`` and their product, ``weight``."""
-        known = self.terms.attach(spread(docs).select(*_keys(docs), F.inline(self.counts)))
+        known = self.terms.attach(spread(docs).select(*_keys(docs), F.inline(self.counts)), costly=True)
         return known.select(*_keys(docs), "term", "term_count", "idf", _raw_weight().alias("weight"))
 
     def weights(self, docs: DataFrame) -> DataFrame:

@@ -111,5 +111,5 @@ def _named_matches(startups: DataFrame, faculty: DataFrame, n_terms: int, n_matc
     queries, candidates = confined_to_clusters(startups, n_terms), confined_to_clusters(faculty, n_terms)
     matches = approximate_matches(queries, "startup_line_id", candidates, "faculty_line_id", n_matches)
     people = faculty.select("faculty_line_id", "faculty_id", F.col("full_name").alias("researcher_name"))
-    named = Lookup.of(people, ["faculty_line_id"]).attach(matches).join(startups, "startup_line_id")
+    named = Lookup.of(people, ["faculty_line_id"]).attach(matches, costly=True).join(startups, "startup_line_id")
     return named.select("startup_line_id", "startup_name", "cluster", "match_rank", *people.columns, "similarity")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
-from cohortkit.operators import silhouette
+from cohortkit.operators import joins, silhouette
 from cohortkit.operators.features import Scaler
 from cohortkit.operators.kmeans import cached_points, numeric, seeding, sparse
 from cohortkit.operators.kmeans.joined_points import CentreTable
@@ -99,6 +99,8 @@ def test_joined_centres_give_the_clusters_of_broadcast_ones(spark, awkward_dir,
     monkeypatch.setattr(seeding, "SAMPLE_PER_CENTRE", 1)
     vocabulary = entities.startup_vocabulary(spark, awkward_dir).numbered()
     (vectors,) = vocabulary.stored_vectors(entities.startup_documents(spark, awkward_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 400)
+    monkeypatch.setattr(joins, "MIN_FREQUENCY", 8)
 
     def outcome(ks, room_for):
         monkeypatch.setattr(sparse, "MAX_CENTRE_VALUES", room_for * vocabulary.size)
