@@ -103,7 +103,7 @@ def _tiled(df: DataFrame, on: Sequence[str], grids: DataFrame, own: str, other:
     keys, columns = [named(key) for key in on], [named(name) for name in df.columns]
     own_slices, other_slices = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
     return (
-        df.join(F.broadcast(grids), _key_hash(on) == F.col("_key_hash"), "left")
+        df.join(F.broadcast(grids), _key_hash(on) == F.col("_key_hash"), "left")  # At most MAX_TILED_KEYS rows.
         .select(
             *columns,
             F.pmod(F.xxhash64(*columns), own_slices).alias(own),
@@ -154,7 +154,10 @@ class Lookup:
 
 
 def _frequent_part(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Lookup]:
-    """The hashes of the rows' most frequent keys, and the part of the table for them, which is small."""
+    """The hashes of the rows' most frequent keys, and the part of the table for them, which is small.
+
+    No more than :data:`MAX_FREQUENT_KEYS` keys can reach the count asked for, which bounds the hashes.
+    """
     min_count = max(rows.count() // MAX_FREQUENT_KEYS + 1, MIN_FREQUENCY)
     counts = materialize(rows.groupBy(_key_hash(on).alias("_key_hash")).count().where(F.col("count") >= min_count))
     while True:

@@ -30,7 +30,7 @@ def load_and_clean_faculty(
     Publishes ``raw``, ``rejected_lines``, ``missing_counts`` (of the raw text) and ``cleaned``.
     """
     workspace = Workspace.open(spark, output_dir)
-    raw = load_records(workspace, read_delivery(spark, data_dir), FACULTY)
+    raw = load_records(workspace, read_delivery(spark, data_dir, FACULTY), FACULTY)
     cleaned = entities.clean_faculty(with_declared_types(raw, FACULTY), current_year)
     return workspace.publish_all(missing_counts=missing_counts(raw.drop("line_id")), cleaned=cleaned)["cleaned"]
 
@@ -42,7 +42,7 @@ def load_and_clean_companies(spark: SparkSession, data_dir: str, output_dir: str
     ``first_blank_workers`` and ``cleaned``.
     """
     workspace = Workspace.open(spark, output_dir)
-    raw = load_records(workspace, read_delivery(spark, data_dir), COMPANIES)
+    raw = load_records(workspace, read_delivery(spark, data_dir, COMPANIES), COMPANIES)
     return workspace.publish_all(
         missing_counts=missing_counts(raw.drop("line_id")),
         first_blank_workers=first_row_with_space(raw, "workers", ["line_id"]),

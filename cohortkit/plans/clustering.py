@@ -148,7 +148,7 @@ def zip_and_cluster(
     ``careers``, ``companies``, ``rejected_lines``, ``labelled``, ``scatter`` and ``centres``.
     """
     workspace = Workspace.open(spark, output_dir)
-    lines = read_delivery(spark, data_dir)
+    lines = read_delivery(spark, data_dir, CAREERS, COMPANIES)
     careers, companies, _ = workspace.publish_all(
         careers=measured_records(lines, CAREERS, CAREER_MEASURES),
         companies=measured_records(lines, COMPANIES, RANKED_COMPANY_MEASURES),
@@ -179,7 +179,7 @@ def scale_and_sweep(
     the silhouette and the within-cluster sum of squares by k. Returns every fit's clusters.
     """
     workspace = Workspace.open(spark, output_dir)
-    lines = read_delivery(spark, data_dir)
+    lines = read_delivery(spark, data_dir, JOB_SEEKERS)
     features = ["enrollee_id", "city_development_index"]
     records = workspace.publish_all(
         records=measured_records(lines, JOB_SEEKERS, features), rejected_lines=rejected_lines(lines, JOB_SEEKERS)

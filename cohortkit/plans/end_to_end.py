@@ -48,7 +48,7 @@ def match_from_raw_files(
     Every stage is published in a folder ``run-<digest>`` that is named after the input and the
     settings. A second run with both unchanged builds only the stages that are still missing.
     """
-    lines = data_lines(read_delivery(spark, data_dir), FACULTY, STARTUPS)
+    lines = data_lines(read_delivery(spark, data_dir, FACULTY, STARTUPS), FACULTY, STARTUPS)
     # The marker for a filled gap says nothing about a person.
     stop_words = [*read_stop_words(spark, data_dir), UNKNOWN.lower()]
     task = json.dumps([fingerprint(lines), stop_words, list(ks), n_matches, current_year, seed])

@@ -79,7 +79,7 @@ def impute_with_saved_statistics(spark: SparkSession, data_dir: str, output_dir:
     fills = Workspace.open(spark, output_dir).frozen_model(
         "fill_values", lambda: impute.learn_fills(read_table(spark, data_dir, "companies"), columns)
     )
-    delivery = with_declared_types(text_records(read_delivery(spark, data_dir), COMPANIES), COMPANIES)
+    delivery = with_declared_types(text_records(read_delivery(spark, data_dir, COMPANIES), COMPANIES), COMPANIES)
     n_filled = sum((F.isnull(name).cast("int") for name in columns if fills[name] is not None), F.lit(0))
     return impute.fill(delivery.select("line_id", *columns, n_filled.alias("n_filled")), fills)
 

@@ -31,27 +31,27 @@ def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the company files with every field as text, so that no raw spelling is lost."""
-    return csv_records.text_records(read_delivery(spark, data_dir), COMPANIES)
+    return csv_records.text_records(read_delivery(spark, data_dir, COMPANIES), COMPANIES)
 
 
 def csv_scan_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the semicolon-separated researcher files into names and raw texts."""
-    return csv_records.text_records(read_delivery(spark, data_dir), RESEARCHERS)
+    return csv_records.text_records(read_delivery(spark, data_dir, RESEARCHERS), RESEARCHERS)
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the job-seeker files against their declared types, keeping and marking lines that do not fit."""
-    return csv_records.checked_records(read_delivery(spark, data_dir), JOB_SEEKERS)
+    return csv_records.checked_records(read_delivery(spark, data_dir, JOB_SEEKERS), JOB_SEEKERS)
 
 
 def csv_scan_na_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the career files into typed columns, with markers such as ``NA`` as missing."""
-    return csv_records.measured_records(read_delivery(spark, data_dir), CAREERS, CAREER_MEASURES)
+    return csv_records.measured_records(read_delivery(spark, data_dir, CAREERS), CAREERS, CAREER_MEASURES)
 
 
 def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the faculty files, recovering the records that have line breaks inside quotes."""
-    return multiline_records(read_delivery(spark, data_dir), FACULTY)
+    return multiline_records(read_delivery(spark, data_dir, FACULTY), FACULTY)
 
 
 def csv_validate_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def upsert_faculty_delivery(spark: SparkSession, data_dir: str, output_dir: str
     workspace = Workspace.open(spark, output_dir)
     directory = faculty_directory(workspace)
     scrapes = read_table(spark, data_dir, "faculty")
-    lines = csv_records.data_lines(read_delivery(spark, data_dir), FACULTY)
+    lines = csv_records.data_lines(read_delivery(spark, data_dir, FACULTY), FACULTY)
     records = csv_records.text_records(lines, FACULTY, keep=lines.columns).withColumns(
         {
             "faculty_id": identifier(F.col("faculty_id")),

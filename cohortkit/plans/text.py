@@ -86,7 +86,7 @@ def vectorize_corpora(spark: SparkSession, data_dir: str, output_dir: str | None
     vector for every record. Returns the non-zero weights.
     """
     workspace = Workspace.open(spark, output_dir)
-    lines = read_delivery(spark, data_dir)
+    lines = read_delivery(spark, data_dir, STARTUPS, RESEARCHERS)
     analyzer = entities.description_analyzer(spark, data_dir)
     startups, researchers = (
         documents(text_records(lines, layout), "description", "line_id", F.lit(layout.dataset).alias("side"))

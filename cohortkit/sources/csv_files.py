@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,15 +50,16 @@ def read_csv(
     return with_inferred_types(table) if infer_types and schema is None else table
 
 
-def read_lines(spark: SparkSession, delivery_dir: str) -> DataFrame:
-    """The files in ``<delivery_dir>/<dataset>/`` as one row per physical line.
+def read_lines(spark: SparkSession, delivery_dir: str, datasets: Sequence[str] = ()) -> DataFrame:
+    """The files in ``<delivery_dir>/<dataset>/``, by default of all datasets, as one row per physical line.
 
     ``line_no`` counts from 0, the header, within each ``file_name``. ``line_id`` is unique and
     rises, with gaps, in file and line order. Large files are read in parallel splits, and only
     each split's line count is used to place it.
     """
+    folders = [f"{delivery_dir}/{dataset}" for dataset in datasets] or [delivery_dir]
     scanned = materialize(
-        spark.read.text(delivery_dir, recursiveFileLookup=True).select(
+        spark.read.text(folders, recursiveFileLookup=True).select(
             F.substring_index("_metadata.file_path", "/", -2).alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_id"),

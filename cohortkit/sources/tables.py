@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.sources.csv_files import read_lines
 from cohortkit.sources.folder import Folder
+from cohortkit.sources.layouts import Layout
 
 MAX_STOP_WORDS = 50_000
 BYTES_PER_CORE_AND_BATCH = 256 << 20
@@ -31,15 +33,17 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a CSV delivery.
+def read_delivery(spark: SparkSession, data_dir: str, *layouts: Layout) -> DataFrame:
+    """The lines of a CSV delivery, headers included, for the datasets of those layouts or for all.
 
     They come from the table ``csv_lines`` or, where there is none, from the raw files in
     ``csv/<dataset>/``.
     """
-    if Folder(spark, str(data_dir)).holds("csv_lines.parquet"):
-        return read_table(spark, data_dir, "csv_lines")
-    return read_lines(spark, f"{data_dir}/csv")
+    datasets = [layout.dataset for layout in layouts]
+    if not Folder(spark, str(data_dir)).holds("csv_lines.parquet"):
+        return read_lines(spark, f"{data_dir}/csv", datasets)
+    lines = read_table(spark, data_dir, "csv_lines")
+    return lines.where(F.col("dataset").isin(datasets)) if datasets else lines
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
@@ -49,7 +53,7 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """
     if not Folder(spark, str(data_dir)).holds("stop_words.parquet"):
         return StopWordsRemover.loadDefaultStopWords("english")
-    rows = read_table(spark, data_dir, "stop_words").select("word").dropna().take(MAX_STOP_WORDS + 1)
+    rows = spark.read.schema("word string").parquet(f"{data_dir}/stop_words.parquet").dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"a stop list may have at most {MAX_STOP_WORDS} words")
     return sorted(row.word for row in rows)
