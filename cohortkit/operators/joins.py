@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from cohortkit.functions.columns import field_of, named
 from cohortkit.operators.ordering import with_row_position
@@ -181,7 +181,9 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
         else:
             total = F.aggregate(value, nothing, lambda so_far, item: so_far + _bytes(item, data_type.elementType))
         return F.coalesce(total, nothing) + 2 * _WORD_BYTES
-    return _WORD_BYTES
+    if isinstance(data_type, AtomicType):
+        return _WORD_BYTES
+    raise TypeError(f"cannot measure values of type {data_type.simpleString()}")
 
 
 def _with_suffixes(

@@ -18,6 +18,7 @@ from cohortkit.sources.folder import Folder
 
 T = TypeVar("T")
 
+MIN_BYTES_TO_SPREAD = 512 << 10
 BYTES_PER_TASK = 32 << 20
 
 
@@ -30,16 +31,23 @@ def _cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def _fits_one_wave(df: DataFrame) -> bool:
-    """Whether one task per core is enough for the table, going by the optimiser's size estimate."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _cores(df) * BYTES_PER_TASK
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a small table of few files; leave other tables alone."""
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether a table has too few files to occupy the cluster.
+
+    That does not matter for tiny tables, and large ones are split well enough by their scan.
+    """
     # Counting the files in the JVM spares copying every name over.
     has_few_files = len(df._jdf.inputFiles()) < _cores(df)
-    return df.repartition(_cores(df)) if has_few_files and _fits_one_wave(df) else df
+    return has_few_files and MIN_BYTES_TO_SPREAD < _estimated_bytes(df) < _cores(df) * BYTES_PER_TASK
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for the costly per-row work that follows, shuffling only if some would be idle."""
+    return df.repartition(_cores(df)) if leaves_cores_idle(df) else df
 
 
 def partitioned_by(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -48,7 +56,8 @@ def partitioned_by(df: DataFrame, *keys: Column | str) -> DataFrame:
     The count is explicit because adaptive execution would merge partitions by the bytes shuffled,
     which say little about the work that follows.
     """
-    return df.repartition(_cores(df) if _fits_one_wave(df) else shuffle_partitions(df.sparkSession), *keys)
+    fits_one_wave = _estimated_bytes(df) < _cores(df) * BYTES_PER_TASK
+    return df.repartition(_cores(df) if fits_one_wave else shuffle_partitions(df.sparkSession), *keys)
 
 
 def few_partitions(df: DataFrame) -> DataFrame:

@@ -91,11 +91,10 @@ def export_csv(df: DataFrame, path: str, *, replace: bool = False, separator: st
     ``<path>.replaced-<id>``. A folder that holds anything but an export is refused.
     """
     target = Folder(df.sparkSession, path.rstrip("/"))
-    earlier = target.names() if replace else []
-    if not earlier:
+    if not (replace and target.exists()):
         _write_files(df, target.path, separator)
         return
-    if foreign := [name for name in earlier if not _EXPORT_ENTRY.fullmatch(name)]:
+    if foreign := [name for name in target.names() if not _EXPORT_ENTRY.fullmatch(name)]:
         raise FileExistsError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
     attempt = uuid.uuid4().hex[:8]
     draft, archive = (Folder(df.sparkSession, f"{target.path}.{role}-{attempt}") for role in ("draft", "replaced"))

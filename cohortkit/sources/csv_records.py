@@ -60,12 +60,10 @@ def line_fault(layouts: Sequence[Layout]) -> Column:
 def text_records(lines: DataFrame, layout: Layout, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """The dataset's records with every field as text, after the line columns in ``keep``."""
     text = F.col("line_text")
-    return (
-        data_lines(lines, layout)
-        .where((text != "") & is_well_quoted(text, layout.separator, layout.width))
-        .select(*keep, split_fields(text, layout.separator).alias("fields"))
-        .selectExpr(*keep, *field_columns(layout))
-    )
+    is_record = (text != "") & is_well_quoted(text, layout.separator, layout.width)
+    # A generator, unlike a projection, is not copied into later filters, so each line is split once.
+    fields = F.explode(F.when(is_record, F.array(split_fields(text, layout.separator))))
+    return data_lines(lines, layout).select(*keep, fields.alias("fields")).selectExpr(*keep, *field_columns(layout))
 
 
 def rejected_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:

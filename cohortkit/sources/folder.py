@@ -28,19 +28,22 @@ class Folder:
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name lies here."""
-        return self.file_system.exists((self / name).hadoop_path)
+        return (self / name).exists()
 
     def names(self) -> list[str]:
         """The sorted names of what lies here."""
-        if not self.file_system.exists(self.hadoop_path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
 
     def move_to(self, target: Folder) -> None:
         """Give what lies at this path a path that is still free."""
-        if self.file_system.exists(target.hadoop_path):
+        if target.exists():
             raise FileExistsError(target.path)
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")

@@ -6,6 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.runtime import leaves_cores_idle
 from cohortkit.sources.csv_files import read_lines
 from cohortkit.sources.folder import Folder
 from cohortkit.sources.layouts import Layout
@@ -20,17 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, *, spread: bool = False
 ) -> DataFrame:
-    """A table's files as a stream, oldest first, in batches sized to the cluster by default."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    """A table's files as a stream, oldest first, in batches sized to the cluster by default.
+
+    With ``spread``, the rows of a table of few files are dealt out to all cores for costly work.
+    """
+    stored, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(stored.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BYTES_PER_CORE_AND_BATCH)
     # A stream takes a folder or a pattern; as a pattern the path may also name a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream.repartition(cores) if spread and leaves_cores_idle(stored) else stream
 
 
 def read_delivery(spark: SparkSession, data_dir: str, *layouts: Layout) -> DataFrame:

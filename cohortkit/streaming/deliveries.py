@@ -67,7 +67,7 @@ def stream_csv_ingest(
     writes them all, so a batch is parsed once and reaches all of them or none. Returns what has been
     written so far, counted by dataset.
     """
-    routed = route_lines(stream_table(spark, data_dir, "csv_lines", files_per_batch), ALL_LAYOUTS)
+    routed = route_lines(stream_table(spark, data_dir, "csv_lines", files_per_batch, spread=True), ALL_LAYOUTS)
     written = sinks.append(routed, Workspace.open(spark, output_dir), "tables", partition_by=["table"])
     return written.groupBy("dataset").agg(
         F.count_if(F.col("reason").isNull()).alias("n_accepted"),

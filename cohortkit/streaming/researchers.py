@@ -34,8 +34,8 @@ def stream_vocabulary(
     Only counts are stored. Every new document changes every idf, so that is worked out on reading.
     """
     terms = F.array_append(entities.description_analyzer(spark, data_dir), _EVERY_DOCUMENT)
-    arrivals = documents(stream_table(spark, data_dir, "researchers", files_per_batch), "description", "listed_at")
-    sightings = arrivals.select(
+    arrivals = stream_table(spark, data_dir, "researchers", files_per_batch, spread=True)
+    sightings = documents(arrivals, "description", "listed_at").select(
         F.inline(term_counts(terms)), F.lit(1).alias("doc_freq"), F.col("listed_at").alias("first_listed_at")
     )
     totals = sinks.upsert(sightings, Workspace.open(spark, output_dir), "terms", _term_totals)

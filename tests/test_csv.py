@@ -84,6 +84,7 @@ def test_any_text_survives_an_export(spark, output_dir):
 
 
 def test_an_export_replaces_an_earlier_export_and_nothing_else(spark, awkward_dir, output_dir):
+    Path(output_dir, "startups_csv").mkdir(parents=True)  # All that a failed export leaves behind.
     first = rows(ingest.csv_export_round_trip(spark, awkward_dir, output_dir))
     assert rows(ingest.csv_export_round_trip(spark, awkward_dir, output_dir)) == first
     assert len(list(Path(output_dir).glob("startups_csv.replaced-*"))) == 1
