@@ -91,11 +91,12 @@ def export_csv(df: DataFrame, path: str, *, replace: bool = False, separator: st
     ``<path>.replaced-<id>``. A folder that holds anything but an export is refused.
     """
     target = Folder(df.sparkSession, path.rstrip("/"))
-    if not (replace and target.exists()):
+    earlier = target.names()
+    if not earlier:
         _write_files(df, target.path, separator)
         return
-    if foreign := [name for name in target.names() if not _EXPORT_ENTRY.fullmatch(name)]:
-        raise FileExistsError(f"{path} is not an earlier CSV export: it holds {foreign[0]}")
+    if in_the_way := [name for name in earlier if not (replace and _EXPORT_ENTRY.fullmatch(name))]:
+        raise FileExistsError(f"cannot export to {path}: it holds {in_the_way[0]}")
     attempt = uuid.uuid4().hex[:8]
     draft, archive = (Folder(df.sparkSession, f"{target.path}.{role}-{attempt}") for role in ("draft", "replaced"))
     _write_files(df, draft.path, separator)
@@ -104,8 +105,10 @@ def export_csv(df: DataFrame, path: str, *, replace: bool = False, separator: st
 
 
 def _write_files(df: DataFrame, path: str, separator: str) -> None:
+    """Write to a folder that is empty or does not exist."""
     df.write.option("maxRecordsPerFile", ROWS_PER_EXPORTED_FILE).csv(
         path,
+        mode="append",
         sep=separator,
         lineSep="\n",
         emptyValue="",
