@@ -14,8 +14,12 @@ from cohortkit.operators.ordering import with_row_position
 from cohortkit.runtime import concurrently, materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
+
+# Which keys of a large lookup count as frequent: at most so many, each in at least so many rows.
 MAX_FREQUENT_KEYS = 1_000_000
 MIN_FREQUENCY = 32
+
+# A key is tiled once its input and output rows exceed one tile. More tiles than tasks would only add copies.
 ROWS_PER_TILE = 100_000
 TILES_PER_PARTITION = 4
 MAX_TILED_KEYS = 10_000

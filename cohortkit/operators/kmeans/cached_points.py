@@ -18,6 +18,7 @@ from cohortkit.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Partial sums beyond this many are added up by a shuffle before they are collected.
 MAX_COLLECTED_VALUES = 1 << 22
 
 

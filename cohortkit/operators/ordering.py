@@ -16,6 +16,8 @@ from cohortkit.runtime import shuffle_partitions
 
 MIN_ROWS_PER_RANGE = 10_000
 RANGES_PER_PARTITION = 8
+
+# Together these bound the keys that are sampled, and the cuts and sizes that are collected.
 MAX_RANGES = 1 << 16
 SAMPLES_PER_RANGE = 16
 

@@ -19,6 +19,7 @@ from cohortkit.functions.columns import field_of, named
 from cohortkit.operators.blocks import TIE_TOLERANCE, DenseBlock
 from cohortkit.runtime import materialize
 
+# The coordinates of cluster means in one page: 8 MB of doubles.
 MAX_PAGE_VALUES = 1 << 20
 
 # Squared distances below this share of a mean's squared length are the noise of averaging.

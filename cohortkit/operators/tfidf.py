@@ -82,7 +82,8 @@ class Vocabulary:
         if "term_index" in self.terms.table.columns:
             return self
         table = materialize(with_row_position(self.terms.table, ["term"], "term_index", n_rows=self.size))
-        return replace(self, terms=replace(self.terms, table=table, n_bytes=self.terms.n_bytes + 8 * self.size))
+        n_bytes = self.terms.n_bytes + 8 * self.size  # One more bigint per term.
+        return replace(self, terms=replace(self.terms, table=table, n_bytes=n_bytes))
 
     @property
     def size(self) -> int:

@@ -80,7 +80,7 @@ def faculty_directory(workspace: Workspace) -> KeyedTable:
         recency = ["last_merge", "scraped_at", "source_id"]
         return latest_per_key(rows, "faculty_id", recency, first_merge=F.min("first_merge"))
 
-    return KeyedTable(workspace.folder / "directory", current_rows)
+    return KeyedTable(workspace.folder / "directory", "faculty_id", current_rows)
 
 
 def upsert_faculty_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import concurrently, new_shared_folder
 from cohortkit.sources.folder import Folder
 
@@ -67,13 +69,14 @@ class VersionedFolder:
 class KeyedTable:
     """A table with one row per key that takes upserts at the cost of the changes alone.
 
-    ``merge`` reduces any rows to one per key, with the same columns. It must be associative, as
-    sums, minima and "latest wins" are. Changes are stored as they come and merged on reading; after
-    ``max_pending`` upserts they are folded into a snapshot.
+    ``merge`` reduces any rows to one per non-null ``key``, with the same columns. It must be
+    associative, as sums, minima and "latest wins" are. Changes are stored as they come and merged on
+    reading; after ``max_pending`` upserts they are folded into a snapshot.
     """
 
-    def __init__(self, folder: Folder, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16):
+    def __init__(self, folder: Folder, key: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 16):
         self._folder = folder
+        self._key = key
         self._merge = merge
         self._max_pending = max_pending
         self._changes = VersionedFolder(folder / "changes")
@@ -93,18 +96,26 @@ class KeyedTable:
             self._snapshots.write(self.read(), version)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        parts = self._parts()
-        if not parts:
+        """The current row of every key. While few keys have changed, the others are not shuffled."""
+        paths = [part.path for part in self._parts()]
+        if not paths:
             raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
-        rows = self._folder.spark.read.parquet(*(part.path for part in parts))
-        return rows if len(parts) == 1 else self._merge(rows)
+        base = self._folder.spark.read.parquet(paths.pop())
+        if not paths:
+            return base
+        changes = self._folder.spark.read.schema(base.schema).parquet(*paths)
+        changed = Lookup.of(changes.select(self._key), [self._key])
+        if not changed.is_small:
+            return self._merge(base.union(changes))
+        touched, untouched = (base.join(F.broadcast(changed.table), self._key, how) for how in ("semi", "anti"))
+        return self._merge(changes.unionByName(touched)).unionByName(untouched)
 
     def _parts(self) -> list[Version]:
+        """What makes up the table, newest first."""
         snapshot = self._snapshots.latest()
         if snapshot is None:
             return list(self._changes.versions())
-        return [snapshot, *takewhile(lambda part: part.number > snapshot.number, self._changes.versions())]
+        return [*takewhile(lambda part: part.number > snapshot.number, self._changes.versions()), snapshot]
 
 
 @dataclass(frozen=True)

@@ -63,4 +63,4 @@ def stream_upsert_profiles(
     keep = ["faculty_id", "row_id", "scraped_at"]
     profiles = as_profiles(scrapes, keep, "full_name", entities.FACULTY_PROFILE, "researcher").drop("type")
     counted = profiles.withColumn("n_scrapes", F.lit(1).cast("long"))
-    return sinks.upsert(counted, Workspace.open(spark, output_dir), "profiles", _current_profiles)
+    return sinks.upsert(counted, Workspace.open(spark, output_dir), "profiles", "faculty_id", _current_profiles)

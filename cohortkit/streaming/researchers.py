@@ -38,7 +38,7 @@ def stream_vocabulary(
     sightings = documents(arrivals, "description", "listed_at").select(
         F.inline(term_counts(terms)), F.lit(1).alias("doc_freq"), F.col("listed_at").alias("first_listed_at")
     )
-    totals = sinks.upsert(sightings, Workspace.open(spark, output_dir), "terms", _term_totals)
+    totals = sinks.upsert(sightings, Workspace.open(spark, output_dir), "terms", "term", _term_totals)
     is_total = F.col("term") == _EVERY_DOCUMENT
     idf = inverse_document_frequency(totals.where(is_total).select("doc_freq").scalar(), F.col("doc_freq"))
     return totals.where(~is_total).select("term", "doc_freq", "term_count", idf.alias("idf"), "first_listed_at")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators import joins
 from cohortkit.operators.profile import fingerprint
 from cohortkit.plans import ingest
 from cohortkit.runtime import local_table, materialize, new_shared_folder
@@ -47,14 +48,20 @@ def test_the_latest_model_is_loaded_and_a_frozen_one_is_not_refitted(workspace):
     assert workspace.load_model("model") == {"value": None}
 
 
-def test_upserts_apply_once_and_are_folded_into_snapshots(spark, workspace):
-    table = KeyedTable(workspace.folder, lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), max_pending=2)
+def test_upserts_apply_once_and_are_folded_into_snapshots(spark, workspace, monkeypatch):
+    table = KeyedTable(workspace.folder, "id", lambda df: df.groupBy("id").agg(F.sum("n").alias("n")), max_pending=2)
     for version in (0, 1, 1, 2, 0, 3):
         table.upsert(spark.range(version + 1).withColumn("n", F.lit(1)), version)
     assert rows(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
     parts = {Path(file).parent for file in table.read().inputFiles()}
     assert sorted(part.parent.name for part in parts) == ["changes", "snapshots"]
 
+    table.upsert(spark.range(1).withColumn("n", F.lit(5)), 4)
+    table.upsert(spark.range(3, 5).withColumn("n", F.lit(5)), 5)
+    assert rows(table.read()) == [(0, 9), (1, 3), (2, 2), (3, 6), (4, 5)]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert rows(table.read()) == [(0, 9), (1, 3), (2, 2), (3, 6), (4, 5)]
+
 
 def test_fingerprints_follow_content_and_not_order(spark):
     def of(*values):
