@@ -60,7 +60,7 @@ def read_lines(spark: SparkSession, delivery_dir: str, datasets: Sequence[str] =
     folders = [f"{delivery_dir}/{dataset}" for dataset in datasets] or [delivery_dir]
     scanned = materialize(
         spark.read.text(folders, recursiveFileLookup=True).select(
-            F.substring_index("_metadata.file_path", "/", -2).alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_id"),
             F.col("value").alias("line_text"),
@@ -69,15 +69,18 @@ def read_lines(spark: SparkSession, delivery_dir: str, datasets: Sequence[str] =
     split_key = ["file", "split_start"]
     splits = scanned.groupBy(split_key).agg(F.count("*").alias("n"), F.min("scan_id").alias("first_id"))
     lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split_start")) - F.col("n")
-    splits = materialize(splits.withColumn("lines_before", lines_before))
-    splits = materialize(with_row_position(splits, split_key, "split_no"))
+    root = Folder(spark, delivery_dir).uri_path()
+    below_root = F.substr(F.parse_url("file", F.lit("PATH")), F.lit(len(root) + 2))
+    file_name = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    splits = materialize(splits.withColumns({"lines_before": lines_before, "file_name": file_name}))
+    splits = materialize(with_row_position(splits, ["file_name", "split_start"], "split_no"))
 
     place = F.col("scan_id") - F.col("first_id")
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    return Lookup.of(splits, split_key).attach(scanned).select(
+    located = Lookup.of(splits, split_key).attach(scanned)
+    return located.select(
         (F.col("split_no") * _LINE_IDS_PER_SPLIT + place).alias("line_id"),
-        F.substring_index(file_name, "/", 1).alias("dataset"),
-        file_name.alias("file_name"),
+        F.substring_index("file_name", "/", 1).alias("dataset"),
+        "file_name",
         (F.col("lines_before") + place).alias("line_no"),
         "line_text",
     )

@@ -28,6 +28,10 @@ class Folder:
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri_path(self) -> str:
+        """The absolute, percent-encoded path, as it appears in the URIs of the files that lie here."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().getRawPath().rstrip("/")
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -42,11 +42,16 @@ def test_reading_with_inferred_types_agrees_with_the_reported_schema(spark, samp
 
 
 def test_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"a/big file+1.csv": list(map(str, range(6_000))), "a/c.csv": ["x", "", "é"], "b/d.csv": ["y"]}
-    write_files(tmp_path, files, "\r\n")
+    files = {
+        "a/big file+1.csv": list(map(str, range(6_000))),
+        "a/c.csv": ["x", "", "é"],
+        "b/märz/d.csv": ["y"],
+    }
+    delivery = tmp_path / "new délivery"
+    write_files(delivery, files, "\r\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = rows(read_lines(spark, str(tmp_path)))
+        lines = rows(read_lines(spark, str(delivery)))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [line[1:] for line in lines] == [line[1:] for line in lines_of(files)]
