@@ -13,6 +13,8 @@ from pyspark.sql.types import StructField, StructType
 
 from cohortkit.functions.columns import let
 
+MAX_ML_VECTOR_SIZE = (1 << 31) - 1
+
 
 def entry(term_index: Column, weight: Column) -> Column:
     """One element of a sparse vector."""
@@ -34,7 +36,7 @@ def unit_length(vector: Column) -> Column:
 
 def to_ml_vector(vector: Column, size: int) -> Column:
     """The vector as an MLlib ``SparseVector`` of that size, for use in ``pyspark.ml`` stages."""
-    if size >= 1 << 31:
+    if size > MAX_ML_VECTOR_SIZE:
         raise ValueError(f"MLlib vectors cannot have {size} dimensions")
     stored_form = F.struct(
         F.lit(0).alias("type"),

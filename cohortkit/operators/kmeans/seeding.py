@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import uniform_draw
 from cohortkit.operators.blocks import Block, nearest
+from cohortkit.runtime import few_partitions
 
 SAMPLE_SIZE = 1_024
 SAMPLE_PER_CENTRE = 32
@@ -28,7 +29,7 @@ def first_distinct_points(points: DataFrame, order: Column, k: int) -> pa.Array:
     Each look takes the first few points not seen yet. One usually suffices and ``k`` always do,
     which is far cheaper than removing all duplicates.
     """
-    keyed = points.select("point", F.xxhash64("point").alias("key"), order.alias("place"))
+    keyed = few_partitions(points).select("point", F.xxhash64("point").alias("key"), order.alias("place"))
     found: dict[int, pa.Array] = {}
     while True:
         unseen = keyed.where(~F.col("key").isin(list(found))) if found else keyed
