@@ -24,19 +24,19 @@ AUDIT_SIZE = 256
 PAIRS_PER_LIST_ENTRY = 500
 
 
-def shortlists(
-    queries: DataFrame, query_id: str, candidate_entries: DataFrame, candidate_id: str, length: int, budget: int
+def _shortlists(
+    queries: DataFrame, query_id: str, candidates: DataFrame, candidate_id: str, length: int, budget: int
 ) -> DataFrame:
     """Each query's ``length`` most promising candidates, at a cost that does not grow with their number.
 
-    Queries have a ``vector``; candidates come as rows of ``term_index`` and ``weight``. Every term
-    lists the candidates in which it weighs most. A query reads about ``budget`` entries of its terms'
-    lists, shared out by the terms' squared weights, and at least one of each. So it finds a candidate
-    whenever one shares a term with it.
+    Every term lists the candidates in which it weighs most. A query reads about ``budget`` entries
+    of its terms' lists, shared out by the terms' squared weights, and at least one of each. So it
+    finds a candidate whenever one shares a term with it.
     """
     # Weights and scores are compared in single precision, where summation noise does not show.
     strongest_first = [F.col("weight").cast("float").desc(), F.asc(candidate_id)]
-    leaders = top_per_group(candidate_entries, ["term_index"], strongest_first, budget, "place")
+    entries = candidates.select(candidate_id, F.inline("vector"))
+    leaders = top_per_group(entries, ["term_index"], strongest_first, budget, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", candidate_id, "weight")))
     lists = leaders.groupBy("term_index").agg(in_order[candidate_id].alias("ids"), in_order["weight"].alias("weights"))
     lookup = Lookup.of(materialize(lists), ["term_index"])
@@ -85,14 +85,13 @@ def approximate_matches(
     """
     queries = queries.where(F.size("vector") > 0).select(query_id, "vector")
     audited = uniform_draw(F.col(query_id), "audit") * queries.count() < AUDIT_SIZE
-    entries = candidates.select(candidate_id, F.inline("vector"))
     vectors = Lookup.of(candidates.select(candidate_id, "vector"), [candidate_id])
 
     def audit_total(matches: DataFrame) -> float:
         return matches.where(audited).agg(F.sum("similarity")).first()[0] or 0.0
 
     def search(budget: int, shortlisted_per_match: int) -> DataFrame:
-        pairs = shortlists(queries, query_id, entries, candidate_id, k * shortlisted_per_match, budget)
+        pairs = _shortlists(queries, query_id, candidates, candidate_id, k * shortlisted_per_match, budget)
         scores = _true_similarities(vectors.attach(pairs, costly=True), queries, query_id, candidate_id)
         return materialize(best_matches(scores, query_id, candidate_id, k))
 
