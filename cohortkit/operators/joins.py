@@ -142,6 +142,10 @@ class Lookup:
     def is_small(self) -> bool:
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
+    def attach_unique(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined with the table, for keys that identify a row, so that none is worth counting."""
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, list(self.on), how)
+
     def attach(self, rows: DataFrame, how: str = "inner", *, costly: bool = False) -> DataFrame:
         """The rows joined with the table.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -70,27 +69,63 @@ def few_partitions(df: DataFrame) -> DataFrame:
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """An unused folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A session on one machine may leave that setting out; its warehouse folder is used instead.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
-        root = context.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return Folder(spark, root) / f"cohortkit-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once, into a shared scratch table that outlives any executor.
+class Scratch:
+    """Shared scratch tables that are removed as soon as a computation is done with them.
 
-    This cuts the lineage and gives later steps column pruning and true sizes. The table is removed
-    when the application ends.
+    Leaving the ``with`` block removes the tables that were stored through this object and are
+    neither released nor kept. Whatever remains is removed when the application ends.
     """
-    folder = new_shared_folder(df.sparkSession, "scratch")
-    df.write.parquet(folder.path)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the rows once, into a table that outlives any executor.
+
+        This cuts the lineage and gives later steps column pruning and true sizes.
+        """
+        folder = new_shared_folder(df.sparkSession, "scratch")
+        df.write.parquet(folder.path)
+        folder.file_system.deleteOnExit(folder.hadoop_path)
+        table = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned. Nothing may read them afterwards."""
+        for table in tables:
+            folder = self._folders.pop(table)
+            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+            folder.file_system.delete(folder.hadoop_path, True)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that :meth:`store` returned live until the application ends."""
+        del self._folders[table]
+        return table
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute the rows once, into a shared scratch table that lives until the application ends."""
+    return Scratch().store(df)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
