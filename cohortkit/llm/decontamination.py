@@ -146,7 +146,10 @@ class BenchmarkIndex:
 
 
 def _views(texts: DataFrame) -> DataFrame:
-    """Each text twice, with its lower-case ``values``: as a ``template`` with slots and as one without."""
+    """Each text twice, with its lower-case ``values``: as a ``template`` with slots and as one without.
+
+    ``codes`` are the hashes of the template's tokens, so that overlapping windows need not read them again.
+    """
     function_words = StopWordsRemover.loadDefaultStopWords("english")
 
     def canonical(token: Column, value: Column) -> Column:
@@ -159,14 +162,18 @@ def _views(texts: DataFrame) -> DataFrame:
         texts.select("key", F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
         .select("key", "values", F.posexplode(templates).alias("view", "template"))
+        .withColumn("codes", F.transform("template", lambda token: F.xxhash64(token)))
     )
 
 
 def _windows(views: DataFrame) -> DataFrame:
     """A row for every run of ``size`` tokens, with its ``start`` and the hash of its template."""
-    last_start = F.size("template") - F.col("size")
-    starts = views.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-    return starts.withColumn("window", F.xxhash64("view", F.slice("template", F.col("start") + 1, "size")))
+    last_start = F.size("codes") - F.col("size")
+    return (
+        views.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+        .withColumn("window", F.xxhash64("view", F.slice("codes", F.col("start") + 1, "size")))
+        .drop("codes")
+    )
 
 
 def _slots() -> Column:

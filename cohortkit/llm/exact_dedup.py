@@ -10,6 +10,7 @@ The pieces of such a group are put together afterwards by comparing one text of
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from cohortkit.functions.columns import let, named
 from cohortkit.llm.documents import id_order, or_empty
 from cohortkit.runtime import materialize, shuffle_partitions
 
-WHITESPACE = r"[\x20\x09-\x0D]+"
+WHITESPACE = " \t\n\v\f\r"
 
 SAMPLE_PER_RANGE = 100
 MAX_SAMPLE = 1_000_000
@@ -36,7 +37,7 @@ def find_copies(
 ) -> DataFrame:
     """For every row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal if they are identical once every match of ``ignore`` is deleted; ``text_sha256`` is
+    Texts are equal if they are identical once every character of ``ignore`` is deleted; ``text_sha256`` is
     the digest of what is left. Null counts as the empty text, and texts of any length are compared
     whole. In each group exactly one row is ``kept``: the one with the longest original text, then the
     smallest id, null ids coming last. A repeated row is a copy like any other, so only one of its
@@ -95,7 +96,7 @@ def _sorted_by_content(docs: DataFrame, id_column: str, text_column: str, ignore
     """
     rows = docs.select(F.struct("*").alias("row"))
     identifier, text = F.col("row")[id_column], or_empty(F.col("row")[text_column])
-    content = F.regexp_replace(text, ignore, "").cast("binary")
+    content = reduce(F.replace, map(F.lit, ignore), text).cast("binary")
     place = _place(content, identifier)
 
     splitters = _splitters(rows, place, F.octet_length(text) + _ROW_OVERHEAD)

@@ -131,7 +131,8 @@ def _leaf_variants(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     A slice is a fraction of one task's rows, which bounds the list of ``places``.
     """
     masked, place = F.col("masked"), F.struct("key", "line_no")
-    leaf = F.xxhash64(F.size(F.split(masked, " ")), F.substring_index(masked, " ", tree.leading_tokens))
+    n_tokens = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
+    leaf = F.xxhash64(n_tokens, F.substring_index(masked, " ", tree.leading_tokens))
     lines = (
         rows.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
