@@ -41,16 +41,20 @@ def balanced_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
     left, right = _with_equal_key_types(left, right, on)
-    if not match_nulls:
-        for key in on:
-            right = right.where(named(key).isNotNull())
-            left = left.where(named(key).isNotNull()) if how == "inner" else left
+    if match_nulls:
+        # Structs that hold null are equal. A null-safe comparison would need a partitioning of its own.
+        wrapped = {key: F.struct(named(key).alias("value")) for key in on}
+        joined = balanced_join(left.withColumns(wrapped), right.withColumns(wrapped), on, how)
+        return joined.withColumns({key: named(key)["value"] for key in on})
+    for key in on:
+        right = right.where(named(key).isNotNull())
+        left = left.where(named(key).isNotNull()) if how == "inner" else left
     grids = _heavy_key_grids(left, right, on, slice_right=how == "inner")
     if grids is None:
-        return _equi_join(left, right, on, how, match_nulls)
+        return left.join(right, list(on), how)
     left = _tiled(left, on, grids, own="_left_slice", other="_right_slice")
     right = _tiled(right, on, grids, own="_right_slice", other="_left_slice")
-    return _equi_join(left, right, [*on, *_TILE], how, match_nulls).drop(*_TILE)
+    return left.join(right, [*on, *_TILE], how).drop(*_TILE)
 
 
 def _with_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -68,15 +72,6 @@ def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*map(named, on))
 
 
-def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    if not match_nulls:
-        return left.join(right, list(on), how)
-    twins = {key: f"_right_key{at}" for at, key in enumerate(on)}
-    equal = [named(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
-    return joined.select(*map(named, [*on, *(name for name in joined.columns if name not in on)]))
-
-
 def _heavy_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], slice_right: bool) -> DataFrame | None:
     """How many slices each side of the heaviest keys needs, by key hash; None if no key is heavy.
 
@@ -124,19 +119,21 @@ class Lookup:
     It is broadcast whole only if it takes at most :data:`MAX_BROADCAST_BYTES`. Of a larger table,
     the part for the most frequent keys is broadcast, within the same limit, and the rest is joined
     by :func:`balanced_join`. Rows with a frequent key, such as most words of a text, never shuffle.
+    The frequent keys are counted in the rows, unless ``frequencies`` gives the keys with a ``count``.
     """
 
     table: DataFrame
     on: Sequence[str]
     n_rows: int
     n_bytes: int
+    frequencies: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
+    def of(cls, table: DataFrame, on: Sequence[str], frequencies: DataFrame | None = None) -> Lookup:
         """Measure the table, which reads it once."""
         row_bytes = sum((_bytes(named(field.name), field.dataType) for field in table.schema), _WORD_BYTES)
         n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
-        return cls(table, on, n_rows, n_bytes or 0)
+        return cls(table, on, n_rows, n_bytes or 0, frequencies)
 
     @property
     def is_small(self) -> bool:
@@ -155,19 +152,23 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.on), how)
         rows, table = _with_equal_key_types(materialize(rows) if costly else rows, self.table, self.on)
-        frequent, head = _frequent_part(table, rows, self.on)
+        key_hash = _key_hash(self.on).alias("_key_hash")
+        if self.frequencies is None:
+            counts = materialize(rows.groupBy(key_hash).count().where(F.col("count") >= MIN_FREQUENCY))
+        else:
+            counts = self.frequencies.select(key_hash, "count")
+        frequent, head = _frequent_part(table, counts, self.on)
         with_keys = rows.join(F.broadcast(frequent), _key_hash(self.on) == F.col("_key_hash"), "left")
         common, rare = (with_keys.where(f"_key_hash IS {state}").drop("_key_hash") for state in ("NOT NULL", "NULL"))
         return head.attach(common, how).unionByName(balanced_join(rare, table, self.on, how))
 
 
-def _frequent_part(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Lookup]:
-    """The hashes of the rows' most frequent keys, and the part of the table for them, which is small.
+def _frequent_part(table: DataFrame, counts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """The hashes of the most frequent keys, and the part of the table for them, which is small.
 
     No more than :data:`MAX_FREQUENT_KEYS` keys can reach the count asked for, which bounds the hashes.
     """
-    min_count = max(rows.count() // MAX_FREQUENT_KEYS + 1, MIN_FREQUENCY)
-    counts = materialize(rows.groupBy(_key_hash(on).alias("_key_hash")).count().where(F.col("count") >= min_count))
+    min_count = max((counts.agg(F.sum("count")).first()[0] or 0) // MAX_FREQUENT_KEYS + 1, MIN_FREQUENCY)
     while True:
         frequent = counts.where(F.col("count") >= min_count).select("_key_hash")
         head = Lookup.of(table.join(F.broadcast(frequent), _key_hash(on) == F.col("_key_hash"), "semi"), on)

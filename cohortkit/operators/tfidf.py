@@ -70,7 +70,8 @@ class Vocabulary:
     @classmethod
     def of(cls, table: DataFrame, analyzer: Column) -> Vocabulary:
         """Use a stored result of :func:`term_statistics` or :func:`numbered_terms`."""
-        return cls(Lookup.of(table.drop("doc_freq"), ["term"]), term_counts(analyzer))
+        frequencies = table.select("term", F.col("doc_freq").alias("count"))
+        return cls(Lookup.of(table.drop("doc_freq"), ["term"], frequencies), term_counts(analyzer))
 
     @classmethod
     def fit(cls, docs: DataFrame, analyzer: Column, idf_offset: float = 1.0) -> Vocabulary:
@@ -107,15 +108,16 @@ class Vocabulary:
         known = self._entries(docs).where(F.col("idf") > 0)
         return known.select(*_keys(docs), "term", "term_count", (weight / norm).alias("weight"))
 
-    def vectors(self, docs: DataFrame) -> DataFrame:
-        """Every document with its sparse unit ``vector``, which is empty if no term has a weight."""
-        known = F.when(F.col("idf") > 0, entry(F.col("term_index"), _raw_weight()))
-        return (
-            self._entries(docs)
-            .groupBy(*_keys(docs))
-            .agg(F.sort_array(F.collect_list(known)).alias("vector"))
-            .withColumn("vector", unit_length(F.col("vector")))
-        )
+    def vectors(self, docs: DataFrame, *, spelled: bool = False) -> DataFrame:
+        """Every document with its sparse unit ``vector``, which is empty if no term has a weight.
+
+        If ``spelled``, the array ``terms`` names the vector's entries.
+        """
+        weighted = entry(F.col("term_index"), _raw_weight())
+        known = F.when(F.col("idf") > 0, weighted.withField("term", F.col("term")) if spelled else weighted)
+        raw = self._entries(docs).groupBy(*_keys(docs)).agg(F.sort_array(F.collect_list(known)).alias("vector"))
+        raw = raw.withColumn("terms", F.col("vector.term")) if spelled else raw
+        return raw.withColumn("vector", unit_length(F.col("vector")))
 
     def stored_vectors(self, *corpora: DataFrame) -> list[DataFrame]:
         """The :meth:`vectors` of each corpus, computed once for the steps that read them repeatedly."""

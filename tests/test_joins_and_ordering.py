@@ -1,6 +1,7 @@
 """Row numbering and joins, with thresholds lowered so that small tables take the paths of large ones."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,20 @@ def test_merging_pairs_null_keys_and_keeps_copies(skewed):
     assert rows(joins.merge_on_key(left, skewed[1], ["key"])) == rows(expected)
 
 
+def test_merging_shuffles_each_side_once_and_spreads_the_hot_and_the_null_key(spark, skewed):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        merged = joins.merge_on_key(*skewed, ["key"]).withColumn("task", F.spark_partition_id())
+        pairs = merged.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = physical_plan(merged).partition("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 2 and "coalesced" not in final
+    for key in (-1, None):
+        tasks = Counter(pair.task for pair in pairs if pair.key == key)
+        assert max(tasks.values()) < 0.35 * tasks.total()
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch):
     names = spark.range(-1, 100).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), 1_000)).alias("name"))
     lookup = joins.Lookup.of(names, ["key"])
