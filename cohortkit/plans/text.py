@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import normalize, whitespace_pieces, without_stop_words, words
-from cohortkit.functions.vectors import MAX_ML_VECTOR_SIZE, to_ml_vector
-from cohortkit.operators.joins import Lookup
 from cohortkit.operators.term_sketches import N_BUCKETS, bucket_members, frequent_terms, hashed_vectors
 from cohortkit.operators.tfidf import Vocabulary, documents, numbered_terms
 from cohortkit.plans import entities
@@ -83,7 +81,8 @@ def vectorize_corpora(spark: SparkSession, data_dir: str, output_dir: str | None
     """Put delivered startups and researchers into one TF-IDF space, fitted on the startups alone.
 
     Publishes ``documents``, ``rejected_lines``, ``vocabulary`` and ``features``, which holds every
-    record's vector, also in MLlib's type where that can index the terms. Returns the non-zero weights.
+    record's sparse ``vector`` and its ``terms``; :func:`cohortkit.functions.vectors.to_ml_vector` converts
+    a vector for MLlib. Returns the non-zero weights.
     """
     workspace = Workspace.open(spark, output_dir)
     lines = read_delivery(spark, data_dir, STARTUPS, RESEARCHERS)
@@ -96,13 +95,9 @@ def vectorize_corpora(spark: SparkSession, data_dir: str, output_dir: str | None
         documents=startups.unionByName(researchers), rejected_lines=rejected_lines(lines, STARTUPS, RESEARCHERS)
     )["documents"]
     terms = workspace.publish("vocabulary", numbered_terms(docs.where(F.col("side") == STARTUPS.dataset), analyzer))
-    vocabulary = Vocabulary.of(terms, analyzer)
-    vectors = vocabulary.vectors(docs)
-    if vocabulary.size <= MAX_ML_VECTOR_SIZE:
-        vectors = vectors.withColumn("features", to_ml_vector(F.col("vector"), vocabulary.size))
-    weights = workspace.publish("features", vectors).select("line_id", "side", F.inline("vector"))
-    spelled = Lookup.of(terms.select("term_index", "term"), ["term_index"]).attach(weights)
-    return spelled.select("line_id", "side", "term", "term_index", "weight")
+    features = workspace.publish("features", Vocabulary.of(terms, analyzer).vectors(docs, spelled=True))
+    weights = features.select("line_id", "side", F.inline(F.arrays_zip("terms", "vector")))
+    return weights.select("line_id", "side", F.col("terms").alias("term"), "vector.*")
 
 
 def hashing_tf(

@@ -5,6 +5,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import letter_terms
+from cohortkit.functions.vectors import to_ml_vector
 from cohortkit.operators.features import Scaler, assemble
 from cohortkit.operators.term_sketches import bucket_members, frequent_terms, hashed_vectors
 from cohortkit.operators.tfidf import Vocabulary
@@ -59,10 +60,12 @@ def test_weights_worked_out_by_hand(spark):
     assert rows(vectors) == [(0, [4]), (1, [0, 2]), (2, []), (3, [])]
 
 
-def test_every_delivered_record_gets_an_mllib_vector(spark, awkward_dir, output_dir):
+def test_every_delivered_record_gets_a_vector_that_converts_for_mllib(spark, awkward_dir, output_dir):
     weights = text.vectorize_corpora(spark, awkward_dir, output_dir).collect()
     workspace = Workspace.open(spark, output_dir)
-    vectors = dict(workspace.table("features").select("line_id", "features").collect())
+    converted = to_ml_vector(F.col("vector"), workspace.table("vocabulary").count())
+    assert workspace.table("features").columns == ["line_id", "side", "vector", "terms"]
+    vectors = dict(workspace.table("features").select("line_id", converted).collect())
     records = delivered_records(awkward_dir, "startups", 2, ";") | delivered_records(awkward_dir, "researchers", 3, ";")
     assert vectors.keys() == records.keys() > {row.line_id for row in weights}
     assert {vector.size for vector in vectors.values()} == {workspace.table("vocabulary").count()}
