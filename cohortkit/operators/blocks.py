@@ -14,6 +14,8 @@ ship_with_tasks(__name__)
 # Distances this close, relative to their size, are a tie. Rounding noise then never decides a label.
 TIE_TOLERANCE = 1e-12
 
+_CENTRES_PER_STEP = 32
+
 
 class DenseBlock(NamedTuple):
     """Points given as ``array<double>``, held with one row per feature."""
@@ -33,6 +35,14 @@ class DenseBlock(NamedTuple):
         """The dimensions in use, and the points in those dimensions alone."""
         return np.arange(len(self.by_feature)), self
 
+    def within(self, dimensions: np.ndarray) -> DenseBlock:
+        """The points as centres that use only the :meth:`compacted` dimensions of other points see them."""
+        return self
+
+    def scaled(self, factors: np.ndarray) -> DenseBlock:
+        """Each point times its factor."""
+        return DenseBlock(self.by_feature * factors)
+
     def point(self, at: int, width: int) -> np.ndarray:
         return self.by_feature[:width, at]
 
@@ -87,12 +97,15 @@ class SparseBlock(NamedTuple):
         dense[self.indices[own]] = self.weights[own]
         return dense
 
-    def to_dense(self, dimensions: np.ndarray) -> np.ndarray:
-        """One row per point and one column for each of the sorted dimensions."""
-        dense = np.zeros((self.n_points, len(dimensions)))
+    def within(self, dimensions: np.ndarray) -> SparseBlock:
+        """The points as centres that use only the :meth:`compacted` dimensions of other points see them."""
         kept = np.isin(self.indices, dimensions)
-        dense[self.owners[kept], np.searchsorted(dimensions, self.indices[kept])] = self.weights[kept]
-        return dense
+        indices = np.searchsorted(dimensions, self.indices[kept])
+        return SparseBlock(self.owners[kept], indices, self.weights[kept], self.squared_norms)
+
+    def scaled(self, factors: np.ndarray) -> SparseBlock:
+        """Each point times its factor."""
+        return self._replace(weights=self.weights * factors[self.owners], squared_norms=self.squared_norms * factors**2)
 
     def distances(self, centres: np.ndarray) -> np.ndarray:
         """Squared distances, one row per centre."""
@@ -120,6 +133,19 @@ def nearest(block: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (distances <= least * (1 + TIE_TOLERANCE)).argmax(axis=0), least
 
 
+def nearest_point(block: Block, others: Block) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`nearest` with other points for centres. Only a few of them are dense at a time."""
+    dimensions, others = others.compacted()
+    block = block.within(dimensions)
+    labels, least = np.zeros(block.n_points, np.int64), np.full(block.n_points, np.inf)
+    for start in range(0, others.n_points, _CENTRES_PER_STEP):
+        some = range(start, min(start + _CENTRES_PER_STEP, others.n_points))
+        own_labels, gaps = nearest(block, np.array([others.point(at, len(dimensions)) for at in some]))
+        closer = gaps * (1 + TIE_TOLERANCE) < least
+        labels[closer], least[closer] = start + own_labels[closer], gaps[closer]
+    return labels, least
+
+
 def silhouette_sum(
     block: Block, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
 ) -> float:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.blocks import Block, nearest, silhouette_sum
 from cohortkit.operators.kmeans.lloyd import Tally
-from cohortkit.operators.kmeans.seeding import seed_sample
+from cohortkit.operators.kmeans.seeding import Candidates, draw_candidates
 from cohortkit.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,8 +51,11 @@ class CachedPoints:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def sample(self, k: int, seed: int) -> Block:
-        return self._block_type.from_arrow(seed_sample(self._points, self.n_points, k, seed))
+    def candidates(self, k: int, seed: int) -> Candidates:
+        return draw_candidates(self._points, self._block_type, k, seed)
+
+    def retain(self, needed: Collection[np.ndarray]) -> None:
+        """Centres in memory need no releasing."""
 
     def place(self, dimensions: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
         centres = np.zeros((len(coordinates), self._width))

@@ -1,26 +1,34 @@
 """Passes over sparse points whose centres are too wide to broadcast.
 
-The centres are a table with one row per term. A pass joins it with the points' entries and sums by
-point, then sums by term for the new means. Only a few numbers per cluster are ever collected.
+The centres are a table with one row per term. The points' entries are split once: those of frequent
+terms meet a broadcast part of that table, and the others, none of which is a hot key, are joined. A
+pass sums by point and then by term, for all sets of centres at once, and stores one table. Only a few
+numbers per cluster are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.vectors import entry
 from cohortkit.operators.blocks import SparseBlock
 from cohortkit.operators.joins import Lookup
 from cohortkit.operators.kmeans.lloyd import Tally
 from cohortkit.operators.kmeans.numeric import lowest_nearest
-from cohortkit.operators.kmeans.seeding import seed_sample
+from cohortkit.operators.kmeans.seeding import Candidates, draw_candidates
 from cohortkit.operators.silhouette import silhouette
-from cohortkit.runtime import materialize
+from cohortkit.runtime import Scratch
+
+# A pass sums these by cluster as if they were terms, under indexes that no term has.
+_SIZE, _COST, _SQUARED_NORM, _MOVED = _MEASURES = (-1, -2, -3, -4)
 
 
 def centre_rows(spark: SparkSession, dimensions: np.ndarray, coordinates: np.ndarray) -> DataFrame:
@@ -33,6 +41,34 @@ def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
+def _squared_norms(width: int) -> Column:
+    squares = (F.when(F.col("term_index") >= 0, F.pow(F.col("coordinates")[at], 2)) for at in range(width))
+    return F.array(*map(_total, squares))
+
+
+def _distances(met: DataFrame, squared_norms: Sequence[float]) -> DataFrame:
+    """From entries beside their ``coordinates``: each ``point``, its ``squared_norm`` and squared ``distances``."""
+    weight = F.col("weight")
+    products = F.array(*(_total(weight * F.col("coordinates")[at]) for at in range(len(squared_norms))))
+    point = F.collect_list(F.when(weight.isNotNull(), entry(F.col("term_index"), weight)))
+    distances = F.zip_with(
+        "products",
+        F.lit(list(squared_norms)),
+        lambda product, norm: F.greatest(F.col("squared_norm") + norm - 2 * product, F.lit(0.0)),
+    )
+    return (
+        met.groupBy("identity")
+        .agg(point.alias("point"), _total(weight * weight).alias("squared_norm"), products.alias("products"))
+        .select("identity", "point", "squared_norm", distances.alias("distances"))
+    )
+
+
+def _nearest(start: int, end: int) -> tuple[Column, Column]:
+    """Among those places of ``distances``, the nearest, counted from ``start``, and its distance."""
+    least = F.array_min(F.slice("distances", start + 1, end - start))
+    return lowest_nearest([F.col("distances")[at] for at in range(start, end)], least), least
+
+
 @dataclass(frozen=True, eq=False)
 class CentreTable:
     """Centres as rows of ``term_index`` and ``coordinates``, an array with one value per cluster."""
@@ -42,89 +78,128 @@ class CentreTable:
 
     @classmethod
     def of(cls, stored: DataFrame, k: int) -> CentreTable:
-        squares = [F.pow(F.col("coordinates")[cluster], 2) for cluster in range(k)]
-        return cls(stored, list(stored.agg(*map(_total, squares)).first()))
-
-    def distances(self, points: DataFrame) -> DataFrame:
-        """By ``identity``, the point's ``squared_norm`` and its squared ``distances`` from the centres."""
-        entries = points.select("identity", F.inline_outer("point"))
-        weight, k = F.col("weight"), len(self.squared_norms)
-        products = F.array(*(_total(weight * F.col("coordinates")[cluster]) for cluster in range(k)))
-        distances = F.zip_with(
-            "products",
-            F.lit(list(self.squared_norms)),
-            lambda product, norm: F.greatest(F.col("squared_norm") + norm - 2 * product, F.lit(0.0)),
-        )
-        return (
-            Lookup.of(self.table, ["term_index"])
-            .attach(entries, "left")
-            .groupBy("identity")
-            .agg(_total(weight * weight).alias("squared_norm"), products.alias("products"))
-            .select("identity", "squared_norm", distances.alias("distances"))
-        )
+        return cls(stored, stored.agg(_squared_norms(k)).first()[0])
+
+    @property
+    def k(self) -> int:
+        return len(self.squared_norms)
 
     def labels(self, points: DataFrame) -> DataFrame:
-        """As :meth:`distances`, with the nearest ``cluster``."""
-        distances = [F.col("distances")[cluster] for cluster in range(len(self.squared_norms))]
-        return self.distances(points).withColumn("cluster", lowest_nearest(distances, F.array_min("distances")))
+        """The nearest ``cluster`` of each ``identity``."""
+        met = Lookup.of(self.table, ["term_index"]).attach(points.select("identity", F.inline_outer("point")), "left")
+        return _distances(met, self.squared_norms).select("identity", _nearest(0, self.k)[0].alias("cluster"))
+
+
+def _places(sets: Sequence[CentreTable]) -> dict[CentreTable, tuple[int, int]]:
+    """Where each set starts and ends when the centres of all stand side by side."""
+    return dict(zip(sets, pairwise(accumulate((centres.k for centres in sets), initial=0))))
 
 
 class JoinedPoints:
-    """A stored table of unique ``identity`` and sparse ``point``."""
+    """A stored table of unique ``identity`` and sparse ``point``, prepared while the ``with`` body runs.
 
-    def __init__(self, points: DataFrame):
-        self._points = points
-        self._labels: dict[CentreTable, DataFrame] = {}
-        self.n_points = points.count()
+    The centres' rows for fewer than ``max_frequent`` terms are broadcast.
+    """
 
-    def sample(self, k: int, seed: int) -> SparseBlock:
-        return SparseBlock.from_arrow(seed_sample(self._points, self.n_points, k, seed))
+    def __init__(self, points: DataFrame, max_frequent: int):
+        self._points = points
+        self._max_frequent = max_frequent
+        self._scratch = Scratch()
+        self._stored_in: dict[CentreTable, DataFrame] = {}
+
+    def __enter__(self) -> JoinedPoints:
+        self.n_points, n_entries = self._points.agg(F.count("*"), _total(F.size("point"))).first()
+        entries = self._points.select("identity", F.inline_outer("point"))
+        counts = entries.dropna().groupBy("term_index").count()
+        self._frequent = self._scratch.store(counts.where(F.col("count") * self._max_frequent > n_entries))
+        marked = entries.join(F.broadcast(self._frequent), "term_index", "left")
+        is_rare = F.col("count").isNull() & F.col("term_index").isNotNull()
+        self._common, self._rare = (self._scratch.store(marked.where(own).drop("count")) for own in (~is_rare, is_rare))
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for stored in set(self._stored_in.values()):
+            self._scratch.keep(stored)
+        self._scratch.__exit__(*error)
+
+    def candidates(self, k: int, seed: int) -> Candidates:
+        return draw_candidates(self._points, SparseBlock, k, seed)
 
     def place(self, dimensions: np.ndarray, coordinates: np.ndarray) -> CentreTable:
         table = centre_rows(self._points.sparkSession, dimensions, coordinates)
         return CentreTable(table, np.square(coordinates).sum(axis=1).tolist())
 
+    def retain(self, needed: Collection[CentreTable]) -> None:
+        before = set(self._stored_in.values())
+        self._stored_in = {centres: stored for centres, stored in self._stored_in.items() if centres in needed}
+        self._scratch.release(*before - set(self._stored_in.values()))
+
     def tally(self, steps: Sequence[tuple[CentreTable, CentreTable | None]]) -> list[Tally[CentreTable]]:
-        return [self._tally(centres, earlier) for centres, earlier in steps]
+        current = [centres for centres, _ in steps]
+        places = _places([*current, *(earlier for _, earlier in steps if earlier)])
+        stored = self._scratch.store(self._sums(steps, places))
+        measures = (F.first(F.when(F.col("term_index") == index, F.col("coordinates")), True) for index in _MEASURES)
+        totals = np.array(stored.agg(*measures, _squared_norms(places[current[-1]][1])).first())
+
+        tallies = []
+        for centres in current:
+            start, end = places[centres]
+            sizes, costs, lengths, moved, squared_sums = totals[:, start:end]
+            divisors = np.maximum(sizes, 1)
+            sums = F.slice("coordinates", start + 1, centres.k)
+            mean = F.zip_with(sums, F.lit(divisors.tolist()), lambda total, size: total / size).alias("coordinates")
+            norms = squared_sums / divisors**2
+            means = CentreTable(stored.where(F.col("term_index") >= 0).select("term_index", mean), norms.tolist())
+            self._stored_in[means] = stored
+            shifts = np.maximum((costs - lengths) / divisors + norms, 0)
+            tallies.append(Tally(centres, means, sizes.astype(np.int64), costs, shifts, int(moved.sum())))
+        return tallies
 
     def silhouettes(self, tallies: Sequence[Tally[CentreTable]]) -> list[float]:
-        return [self._silhouette(tally) for tally in tallies]
-
-    def _labels_under(self, centres: CentreTable) -> DataFrame:
-        if centres not in self._labels:
-            self._labels[centres] = materialize(centres.labels(self._points))
-        return self._labels[centres]
-
-    def _tally(self, centres: CentreTable, earlier: CentreTable | None) -> Tally[CentreTable]:
-        labels = self._labels_under(centres)
-        totals = np.zeros((len(centres.squared_norms), 3))
-        measures = F.count("*"), F.sum(F.array_min("distances")), F.sum("squared_norm")
-        for cluster, *values in labels.groupBy("cluster").agg(*measures).collect():
-            totals[cluster] = values
-        sizes, costs, lengths = totals.T
-        divisors = np.maximum(sizes, 1)
-
-        entries = self._points.join(labels, "identity").select("cluster", F.inline("point"))
-        coordinates = [
-            _total(F.when(F.col("cluster") == cluster, F.col("weight"))) / size
-            for cluster, size in enumerate(divisors.tolist())
-        ]
-        by_term = entries.groupBy("term_index").agg(F.array(*coordinates).alias("coordinates"))
-        means = CentreTable.of(materialize(by_term), len(sizes))
-        variances = lengths / divisors - np.array(means.squared_norms)
-
-        moved = 0
-        if earlier is not None:
-            before = self._labels_under(earlier).select("identity", F.col("cluster").alias("before"))
-            moved = labels.join(before, "identity").where(F.col("cluster") != F.col("before")).count()
-        return Tally(centres, means, sizes.astype(np.int64), costs, np.maximum(costs / divisors - variances, 0), moved)
-
-    def _silhouette(self, tally: Tally[CentreTable]) -> float:
-        labels = self._labels_under(tally.centres).select("identity", "cluster")
-        spreads = F.lit(np.where(tally.sizes > 0, tally.variances, np.inf).tolist())
-        scored = tally.means.distances(self._points).join(labels, "identity")
-        scored = scored.withColumn("to_clusters", F.zip_with("distances", spreads, lambda gap, spread: gap + spread))
-        cluster = F.col("cluster")
-        to_others = F.array_min(F.filter("to_clusters", lambda _, other: other != cluster))
-        score = silhouette(F.get("to_clusters", cluster), F.get(F.lit(tally.sizes.tolist()), cluster), to_others)
-        return scored.agg(F.avg(score)).first()[0]
+        places = _places([centres for tally in tallies for centres in (tally.centres, tally.means)])
+
+        def score(tally: Tally[CentreTable], cluster: Column) -> Column:
+            spreads = F.lit(np.where(tally.sizes > 0, tally.variances, np.inf).tolist())
+            gaps = F.slice("distances", places[tally.means][0] + 1, tally.means.k)
+            to_clusters = F.zip_with(gaps, spreads, lambda gap, spread: gap + spread)
+            to_others = F.array_min(F.filter(to_clusters, lambda _, other: other != cluster))
+            return silhouette(F.get(to_clusters, cluster), F.get(F.lit(tally.sizes.tolist()), cluster), to_others)
+
+        clusters = F.array(*(_nearest(*places[tally.centres])[0] for tally in tallies))
+        scores = (F.avg(score(tally, F.col("clusters")[at])) for at, tally in enumerate(tallies))
+        return list(self._measured(list(places)).withColumn("clusters", clusters).agg(*scores).first())
+
+    def _measured(self, sets: Sequence[CentreTable]) -> DataFrame:
+        """Every point with its ``distances`` from all the sets of centres, side by side."""
+
+        def coordinates_in(number: int) -> Column:
+            found = F.first(F.when(F.col("set") == number, F.col("coordinates")), ignorenulls=True)
+            return F.coalesce(found, F.array_repeat(F.lit(0.0), sets[number].k))
+
+        rows = reduce(DataFrame.union, (centres.table.withColumn("set", F.lit(at)) for at, centres in enumerate(sets)))
+        whole = rows.groupBy("term_index").agg(F.concat(*map(coordinates_in, range(len(sets)))).alias("coordinates"))
+        frequent = F.broadcast(whole.join(F.broadcast(self._frequent), "term_index", "semi"))
+        met = self._common.join(frequent, "term_index", "left").union(self._rare.join(whole, "term_index", "left"))
+        return _distances(met, [norm for centres in sets for norm in centres.squared_norms])
+
+    def _sums(
+        self, steps: Sequence[tuple[CentreTable, CentreTable | None]], places: dict[CentreTable, tuple[int, int]]
+    ) -> DataFrame:
+        """By ``term_index``, and for each of the measures, the sum over every cluster of every step."""
+
+        def membership(centres: CentreTable, earlier: CentreTable | None) -> Column:
+            cluster, cost = _nearest(*places[centres])
+            moved = cluster != _nearest(*places[earlier])[0] if earlier else F.lit(False)
+            amounts = {_SIZE: F.lit(1), _COST: cost, _SQUARED_NORM: F.col("squared_norm"), _MOVED: moved}
+            measures = F.array(*(entry(F.lit(index), amount) for index, amount in amounts.items()))
+            return F.struct((cluster + places[centres][0]).alias("place"), measures.alias("measures"))
+
+        width = sum(centres.k for centres, _ in steps)
+        sums = (_total(F.when(F.col("place") == at, F.col("weight"))) for at in range(width))
+        return (
+            self._measured(list(places))
+            .select("point", F.inline(F.array(*(membership(*step) for step in steps))))
+            .select("place", F.inline(F.concat("point", "measures")))
+            .groupBy("term_index")
+            .agg(F.array(*sums).alias("coordinates"))
+        )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Generic, Protocol, TypeVar
 
 import numpy as np
 
-from cohortkit.operators.blocks import Block
-from cohortkit.operators.kmeans.seeding import choose_seeds
+from cohortkit.operators.kmeans.seeding import Candidates, choose_seeds
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +60,11 @@ class Points(Protocol[Centres]):
 
     n_points: int
 
-    def sample(self, k: int, seed: int) -> Block:
-        """A bounded sample to choose ``k`` seeds from."""
+    def candidates(self, k: int, seed: int) -> Candidates:
+        """Weighted points, drawn from all, to choose ``k`` seeds among."""
+
+    def retain(self, needed: Collection[Centres]) -> None:
+        """Release whatever is stored for any other centres."""
 
     def place(self, dimensions: np.ndarray, coordinates: np.ndarray) -> Centres:
         """Centres with those coordinates in those dimensions and 0 in all others."""
@@ -75,16 +77,16 @@ class Points(Protocol[Centres]):
 
 
 def fit(
-    points: Points[Centres], ks: Sequence[int], seed: int, tolerance: float = TOLERANCE
+    points: Points[Centres], ks: Sequence[int], seed: int, tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES
 ) -> dict[int, Tally[Centres]]:
     """Fit one model for each k to points of which there is at least one.
 
     Centres are accepted once a later pass has shown that all their clusters are in use, that at most
     the share ``tolerance`` of the points is nearer to another cluster's mean than to its own, and
     that moving to the means gains at most :data:`MAX_GAIN` of the cost. A fit that loses a cluster
-    starts again from new seeds.
+    starts again from new seeds. One that is not accepted within ``max_passes`` is an error.
     """
-    sample = points.sample(max(ks), seed)
+    candidates = points.candidates(max(ks), seed)
     randoms = {k: np.random.default_rng([seed, k]) for k in ks}
     last: dict[int, Tally[Centres]] = {}
     accepted: dict[int, Tally[Centres]] = {}
@@ -95,9 +97,9 @@ def fit(
     def next_step(k: int) -> tuple[Centres, Centres | None]:
         if can_go_on(k):
             return last[k].means, last[k].centres
-        return points.place(*choose_seeds(sample, k, randoms[k])), None
+        return points.place(*choose_seeds(candidates, k, randoms[k])), None
 
-    for n_passes in range(1, MAX_PASSES + 1):
+    for n_passes in range(1, max_passes + 1):
         running = [k for k in randoms if k not in accepted]
         for k, tally in zip(running, points.tally([next_step(k) for k in running])):
             is_calm = can_go_on(k) and tally.moved <= tolerance * points.n_points
@@ -105,13 +107,12 @@ def fit(
                 accepted[k] = tally
             elif is_calm and last[k].gain <= MAX_GAIN * last[k].cost:
                 accepted[k] = last[k]
-            last[k] = tally
+            last[k] = accepted.get(k, tally)
+        points.retain([centres for tally in last.values() for centres in (tally.centres, tally.means)])
         if len(accepted) == len(randoms):
             log.info("k-means for k in %s took %d passes over %d points", list(ks), n_passes, points.n_points)
-            break
-    else:
-        log.warning("k-means did not settle within %d passes", MAX_PASSES)
-    return last | accepted
+            return last
+    raise RuntimeError(f"k-means did not settle within {max_passes} passes; allow more or raise the tolerance")
 
 
 def score(points: Points[Centres], fits: dict[int, Tally[Centres]]) -> dict[int, float | None]:

@@ -91,6 +91,10 @@ class Fit:
         )
 
 
+# The fit of a table without features. It labels no row.
+NO_FIT = Fit(Segmentation(Scaler([], [], []), []), [], 0.0)
+
+
 def _cached_points(df: DataFrame, scaler: Scaler, id_columns: Sequence[str] = ()) -> CachedPoints:
     identity = F.xxhash64(*map(named, [*id_columns, *scaler.features]))
     return CachedPoints(scaler.points(df).select(identity.alias("identity"), "point"), DenseBlock, len(scaler.features))
@@ -103,7 +107,14 @@ def _as_fit(scaler: Scaler, tally: lloyd.Tally[np.ndarray] | None, silhouette: f
 
 
 def sweep(
-    df: DataFrame, scaler: Scaler, id_column: str, ks: Sequence[int], seed: int, *, scored: bool = True
+    df: DataFrame,
+    scaler: Scaler,
+    id_column: str,
+    ks: Sequence[int],
+    seed: int,
+    *,
+    scored: bool = True,
+    max_passes: int = lloyd.MAX_PASSES,
 ) -> dict[int, Fit]:
     """Fit a model for each k and, if ``scored``, take its silhouette. All k share every pass.
 
@@ -111,14 +122,14 @@ def sweep(
     if there are fewer different points.
     """
     with _cached_points(df, scaler, [id_column]) as points:
-        tallies = lloyd.fit(points, ks, seed) if points.n_points else {}
+        tallies = lloyd.fit(points, ks, seed, max_passes=max_passes) if points.n_points else {}
         scores = lloyd.score(points, tallies) if scored else {}
     return {k: _as_fit(scaler, tallies.get(k), scores.get(k)) for k in ks}
 
 
-def fit(df: DataFrame, scaler: Scaler, id_column: str, k: int, seed: int) -> Fit:
+def fit(df: DataFrame, scaler: Scaler, id_column: str, k: int, seed: int, max_passes: int = lloyd.MAX_PASSES) -> Fit:
     """Fit one model; see :func:`sweep`."""
-    return sweep(df, scaler, id_column, [k], seed, scored=False)[k]
+    return sweep(df, scaler, id_column, [k], seed, scored=False, max_passes=max_passes)[k]
 
 
 def fit_on_sample(

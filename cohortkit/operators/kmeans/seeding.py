@@ -6,17 +6,22 @@ Tables of points have the columns ``identity`` and ``point``.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import uniform_draw
-from cohortkit.operators.blocks import Block, nearest
+from cohortkit.operators.blocks import Block, nearest, nearest_point
 from cohortkit.runtime import few_partitions
 
-SAMPLE_SIZE = 1_024
-SAMPLE_PER_CENTRE = 32
+# Candidates are drawn so many times: uniformly at first, then by distance from those drawn before.
+DRAWS = 3
+MIN_POINTS_PER_DRAW = 64
+POINTS_PER_DRAW_AND_CENTRE = 2
+
 ATTEMPTS = 5
 POLISHING_STEPS = 15
 
@@ -41,58 +46,93 @@ def first_distinct_points(points: DataFrame, order: Column, k: int) -> pa.Array:
             return pa.concat_arrays([values.slice(0, 0), *found.values()]).slice(0, k)
 
 
-def seed_sample(points: DataFrame, n_points: int, k: int, seed: int) -> pa.Array:
-    """A uniform sample of bounded size that holds ``k`` different points if the table does."""
-    size = max(SAMPLE_SIZE, SAMPLE_PER_CENTRE * k)
-    draw = uniform_draw(F.col("identity"), f"seeds-{seed}")
-    keyed = points.where(draw < 2 * size / n_points).withColumn("key", F.xxhash64("point"))
-    sample = keyed.orderBy(draw, "key").limit(size).select("point", "key").toArrow()
-    values = sample["point"].combine_chunks()
-    if sample.num_rows < n_points and len(sample["key"].unique()) < k:
-        return pa.concat_arrays([values, first_distinct_points(points, draw, k)])
-    return values
+class Candidates(NamedTuple):
+    """Different points to choose seeds among, each weighted by the number of rows that are nearest to it."""
+
+    points: Block
+    weights: np.ndarray
+
+
+def draw_candidates(points: DataFrame, block_type: type[Block], k: int, seed: int) -> Candidates:
+    """Scalable k-means++ (Bahmani et al., 2012) over all the points, of which there is at least one.
+
+    In each draw, a row's chance grows with its squared distance from the candidates so far, so a small
+    far group is found however large the table is. A hash of the row's identity stands in for chance.
+    There are at least ``k`` candidates if the table has that many different points.
+    """
+    per_draw = max(MIN_POINTS_PER_DRAW, POINTS_PER_DRAW_AND_CENTRE * k)
+    found: dict[int, pa.Array] = {}
+
+    def so_far() -> Block:
+        return block_type.from_arrow(pa.concat_arrays(list(found.values())))
+
+    for draw in range(max(DRAWS, k)):
+        gap = _nearest_candidate(so_far())["gap"] if found else F.lit(1.0)
+        # Taking the first to ring of clocks whose rate is the gap draws in proportion to it.
+        clock = F.try_divide(-F.log1p(-uniform_draw(F.col("identity"), f"seeds-{seed}-{draw}")), gap)
+        timed = points.select("point", F.xxhash64("point").alias("key"), clock.alias("clock"))
+        drawn = timed.orderBy(F.asc_nulls_last("clock"), "key").limit(per_draw).toArrow().drop_null()
+        values = drawn["point"].combine_chunks()
+        for at, key in enumerate(drawn["key"].to_pylist()):
+            found.setdefault(key, values.slice(at, 1))
+        if drawn.num_rows < per_draw or (draw + 1 >= DRAWS and len(found) >= k):
+            break
+
+    counts = points.select(_nearest_candidate(so_far())["label"].alias("label")).groupBy("label").count().toArrow()
+    return Candidates(so_far(), np.bincount(counts["label"].to_numpy(), counts["count"].to_numpy(), len(found)))
+
+
+def _nearest_candidate(candidates: Block) -> Column:
+    @F.arrow_udf("label long, gap double")
+    def measure(values: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(nearest_point(candidates.from_arrow(values), candidates), ["label", "gap"])
+
+    return measure("point")
 
 
-def choose_seeds(sample: Block, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """The best of several k-means++ starts on the sample: the dimensions it uses and its centres.
+def choose_seeds(candidates: Candidates, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The best of several k-means++ starts on the weighted candidates: the dimensions it uses and its centres.
 
-    Effort spent on the sample is cheap and saves passes over the whole table. There are fewer than
-    ``k`` centres only if the sample has fewer different points.
+    Effort spent here is cheap and saves passes over the whole table. There are fewer than ``k``
+    centres only if there are fewer candidates.
     """
-    dimensions, sample = sample.compacted()
-    starts = [_polish(sample, _spread_out(sample, len(dimensions), k, random)) for _ in range(ATTEMPTS)]
+    dimensions, points = candidates.points.compacted()
+    compact = Candidates(points, candidates.weights / candidates.weights.sum())
+    starts = [_polish(compact, _spread_out(compact, len(dimensions), k, random)) for _ in range(ATTEMPTS)]
     return dimensions, min(starts, key=lambda start: start[0])[1]
 
 
-def _spread_out(sample: Block, width: int, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(candidates: Candidates, width: int, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw far points, keep the most useful."""
-    centres = [sample.point(random.integers(sample.n_points), width)]
-    gaps = sample.distances(np.array(centres))[0]
-    while len(centres) < k and gaps.any():
-        drawn = random.choice(sample.n_points, size=2 + int(np.log(k)), p=gaps / gaps.sum())
-        options = np.array([sample.point(at, width) for at in drawn])
-        outcomes = np.minimum(gaps, sample.distances(options))
+    points, weights = candidates
+    centres = [points.point(random.choice(points.n_points, p=weights), width)]
+    costs = weights * points.distances(np.array(centres))[0]
+    while len(centres) < k and costs.any():
+        drawn = random.choice(points.n_points, size=2 + int(np.log(k)), p=costs / costs.sum())
+        options = np.array([points.point(at, width) for at in drawn])
+        outcomes = np.minimum(costs, weights * points.distances(options))
         best = np.argmin([_comparable(outcome.sum()) for outcome in outcomes])
         centres.append(options[best])
-        gaps = outcomes[best]
+        costs = outcomes[best]
     return np.array(centres)
 
 
-def _polish(sample: Block, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _polish(candidates: Candidates, centres: np.ndarray) -> tuple[float, np.ndarray]:
     """Move the centres toward their members' means for as long as none loses all its members."""
-    labels, gaps = nearest(sample, centres)
+    points, weights = candidates
+    labels, gaps = nearest(points, centres)
     for _ in range(POLISHING_STEPS):
         sums = np.zeros_like(centres)
-        sample.add_to(sums, labels)
-        means = sums / np.bincount(labels)[:, None]
-        new_labels, new_gaps = nearest(sample, means)
-        if not np.bincount(new_labels, minlength=len(centres)).all():
+        points.scaled(weights).add_to(sums, labels)
+        means = sums / np.bincount(labels, weights)[:, None]
+        new_labels, new_gaps = nearest(points, means)
+        if not np.bincount(new_labels, weights, len(centres)).all():
             break
         settled = np.array_equal(labels, new_labels)
         centres, labels, gaps = means, new_labels, new_gaps
         if settled:
             break
-    return _comparable(gaps.sum()), centres
+    return _comparable(weights @ gaps), centres
 
 
 def _comparable(cost: float) -> float:

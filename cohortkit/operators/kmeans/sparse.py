@@ -31,7 +31,7 @@ class Topics:
         """Add the number of the centre nearest to each ``vector``, the lowest on a tie."""
         centres = self.centres
         if isinstance(centres, CentreTable):
-            labels = centres.labels(_as_points(vectors, id_column)).select("identity", "cluster")
+            labels = centres.labels(_as_points(vectors, id_column))
             return vectors.join(labels.toDF(id_column, name), id_column)
 
         @F.arrow_udf("int")
@@ -72,6 +72,7 @@ def sweep(
     *,
     tolerance: float = lloyd.TOLERANCE,
     scored: bool = True,
+    max_passes: int = lloyd.MAX_PASSES,
 ) -> dict[int, Topics]:
     """Fit a model for each k to a stored table of unique ids and ``vector``, and score it if asked.
 
@@ -83,22 +84,30 @@ def sweep(
     def fit_together(points: lloyd.Points, group: Sequence[int]) -> dict[int, Topics]:
         if not points.n_points:
             return dict.fromkeys(group, Topics(np.zeros((1, n_terms))))
-        tallies = lloyd.fit(points, group, seed, tolerance)
+        tallies = lloyd.fit(points, group, seed, tolerance, max_passes)
         scores = lloyd.score(points, tallies) if scored else {}
         return {k: Topics(tallies[k].centres, scores.get(k)) for k in group}
 
     if max(ks) * n_terms > MAX_CENTRE_VALUES:
-        return fit_together(JoinedPoints(table), ks)
+        # A pass compares every point with the current and the earlier centres of every k.
+        with JoinedPoints(table, max_frequent=MAX_CENTRE_VALUES // (2 * sum(ks))) as points:
+            return fit_together(points, ks)
     groups = [ks] if sum(ks) * n_terms <= MAX_CENTRE_VALUES else [[k] for k in ks]
     with CachedPoints(table, SparseBlock, n_terms) as points:
         return {k: model for group in groups for k, model in fit_together(points, group).items()}
 
 
 def fit(
-    vectors: DataFrame, id_column: str, n_terms: int, k: int, seed: int, tolerance: float = lloyd.TOLERANCE
+    vectors: DataFrame,
+    id_column: str,
+    n_terms: int,
+    k: int,
+    seed: int,
+    tolerance: float = lloyd.TOLERANCE,
+    max_passes: int = lloyd.MAX_PASSES,
 ) -> Topics:
     """Fit one model; see :func:`sweep`."""
-    return sweep(vectors, id_column, n_terms, [k], seed, tolerance=tolerance, scored=False)[k]
+    return sweep(vectors, id_column, n_terms, [k], seed, tolerance=tolerance, scored=False, max_passes=max_passes)[k]
 
 
 def topic_names(labelled: DataFrame, vocabulary: DataFrame, n_terms: int = 5) -> DataFrame:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC, so that code which leans on the session's time zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -73,7 +74,8 @@ def empty_dir(spark, tmp_path_factory) -> str:
     params=[
         "sample",
         "awkward",
-        *(pytest.param(name, marks=pytest.mark.degenerate) for name in ("constant", "null", "empty")),
+        "empty",
+        *(pytest.param(name, marks=pytest.mark.degenerate) for name in ("constant", "null")),
     ]
 )
 def data_dir(request) -> str:

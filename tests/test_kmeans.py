@@ -1,5 +1,7 @@
 """K-means and silhouettes on planted clusters, ties and lopsided data."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -7,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 
 from cohortkit.operators import joins, silhouette
 from cohortkit.operators.features import Scaler
-from cohortkit.operators.kmeans import cached_points, numeric, seeding, sparse
-from cohortkit.operators.kmeans.joined_points import CentreTable
+from cohortkit.operators.kmeans import cached_points, lloyd, numeric, seeding, sparse
+from cohortkit.operators.kmeans.joined_points import CentreTable, JoinedPoints
 from cohortkit.operators.kmeans.numeric import Segmentation
 from cohortkit.operators.kmeans.online import FadingClusters
 from cohortkit.plans import clustering, clustering_sql, entities
@@ -41,6 +43,17 @@ def test_planted_clusters_are_found_however_the_rows_are_split(spark):
     assert whole[5].silhouette == pytest.approx(ClusteringEvaluator(predictionCol="cluster").evaluate(labelled))
 
 
+def test_a_small_far_group_is_found_among_very_many_points(spark):
+    table = spark.range(200_000).selectExpr("id", "if(id < 20, 300, id % 3 * 10) + randn(1) AS x")
+    fit = numeric.fit(table, UNSCALED, "id", k=4, seed=0)
+    assert min(fit.sizes) == 20 and fit.cost < 1.02 * 200_000
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        numeric.fit(spark.range(5_000).selectExpr("id", "id AS x"), UNSCALED, "id", k=3, seed=0, max_passes=1)
+
+
 def test_rare_points_get_their_clusters_among_masses_of_copies(spark):
     table = spark.range(100_000).selectExpr("0 AS id", "if(id < 3, id, 0) AS x")
     assert sorted(numeric.fit(table, UNSCALED, "id", k=4, seed=0).sizes) == [1, 1, 99_998]
@@ -95,8 +108,7 @@ def test_a_saved_model_labels_as_the_job_did(spark, sample_dir, output_dir):
 
 
 def test_joined_centres_give_the_clusters_of_broadcast_ones(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 60)
-    monkeypatch.setattr(seeding, "SAMPLE_PER_CENTRE", 1)
+    monkeypatch.setattr(seeding, "MIN_POINTS_PER_DRAW", 8)
     vocabulary = entities.startup_vocabulary(spark, awkward_dir).numbered()
     (vectors,) = vocabulary.stored_vectors(entities.startup_documents(spark, awkward_dir))
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 400)
@@ -112,6 +124,41 @@ def test_joined_centres_give_the_clusters_of_broadcast_ones(spark, awkward_dir,
     assert outcome([2, 3], room_for=5) == outcome([2, 3], room_for=3) == outcome([3], room_for=1)
 
 
+def test_joined_passes_are_shared_by_all_k_and_release_their_tables(spark, sample_dir, monkeypatch):
+    vocabulary = entities.startup_vocabulary(spark, sample_dir).numbered()
+    (vectors,) = vocabulary.stored_vectors(entities.startup_documents(spark, sample_dir))
+    shared, context = Path(spark.conf.get("spark.checkpoint.dir")), spark.sparkContext
+    n_before, tally, passes = len(list(shared.iterdir())), JoinedPoints.tally, []
+
+    def watched(points, steps):
+        context.setJobGroup(group := f"pass-{len(passes)}", "")
+        tallies = tally(points, steps)
+        n_jobs = len(context.statusTracker().getJobIdsForGroup(group))
+        passes.append((len(steps), n_jobs, len(list(shared.iterdir())) - n_before))
+        return tallies
+
+    monkeypatch.setattr(JoinedPoints, "tally", watched)
+    monkeypatch.setattr(sparse, "MAX_CENTRE_VALUES", vocabulary.size)
+    sparse.sweep(vectors, "startup_id", vocabulary.size, [2, 3], seed=0, scored=False)
+    assert len(passes) > 3 and passes[0][0] == 2
+    # Three tables hold the split points, three the latest passes, and two each fit that is finished.
+    assert all(n_jobs <= 12 and n_tables <= 6 + 2 * (2 - n_running) for n_running, n_jobs, n_tables in passes)
+
+
+def test_text_centres_come_from_the_distributed_passes(spark, sample_dir, monkeypatch):
+    vocabulary = entities.startup_vocabulary(spark, sample_dir).numbered()
+    (vectors,) = vocabulary.stored_vectors(entities.startup_documents(spark, sample_dir))
+    choose, seeds = lloyd.choose_seeds, []
+
+    def recording(*arguments):
+        seeds.append(choose(*arguments))
+        return seeds[-1]
+
+    monkeypatch.setattr(lloyd, "choose_seeds", recording)
+    centres = sparse.fit(vectors, "startup_id", vocabulary.size, k=2, seed=0).centres
+    assert len(seeds[-1][0]) < np.count_nonzero(centres.any(axis=0)) == vocabulary.size
+
+
 def test_silhouette_worked_out_by_hand(spark):
     values = [(0, [0.0]), (0, [1.0]), (1, [10.0]), (1, [11.0]), (2, [30.0])]
     scores = silhouette.silhouette_by_label(local_table(spark, values, "label int, point array<double>"), "label", 1)

@@ -5,7 +5,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cohortkit.operators.kmeans import seeding
 from cohortkit.plans import clustering, matching, topics
 from tests.support import DataFolder, assert_same_rows, stored
 
@@ -32,7 +31,5 @@ def reshuffled_dir(spark, sample_dir, tmp_path_factory) -> str:
         matching.match_pairs_small_clusters,
     ],
 )
-def test_storage_order_does_not_matter(spark, sample_dir, reshuffled_dir, monkeypatch, job):
-    # With a sample much smaller than the tables, the distributed passes decide the result.
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 64)
+def test_storage_order_does_not_matter(spark, sample_dir, reshuffled_dir, job):
     assert_same_rows(job(spark, reshuffled_dir), job(spark, sample_dir))
