@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 MIN_BYTES_TO_SPREAD = 512 << 10
 BYTES_PER_TASK = 32 << 20
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -130,7 +131,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

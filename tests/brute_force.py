@@ -3,7 +3,8 @@
 import csv
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -19,15 +20,28 @@ def table_rows(data_dir, name: str) -> list[dict]:
     return table.sort_by(table.column_names[0]).to_pylist()
 
 
-def delivered_records(data_dir, dataset: str, width: int, separator: str = ",") -> dict[int, list[str]]:
-    """The fields of a dataset's valid lines by line id, in order."""
+def fields_of(text: str, separator: str = ",") -> list[str]:
+    """The fields of a record; none if it is badly quoted."""
     field = f'(?:"(?:[^"]|"")*"|[^"{separator}]*)'
-    valid = re.compile(f"{field}(?:{separator}{field}){{{width - 1}}}")
-    return {
-        line["line_id"]: next(csv.reader([line["line_text"]], delimiter=separator))
-        for line in table_rows(data_dir, "csv_lines")
-        if line["dataset"] == dataset and line["line_no"] > 0 and valid.fullmatch(line["line_text"])
-    }
+    if not re.fullmatch(f"{field}(?:{separator}{field})*", text):
+        return []
+    return next(csv.reader([text], delimiter=separator)) or [""]
+
+
+def delivered_records(
+    data_dir, dataset: str, width: int, separator: str = ",", multiline: bool = False
+) -> dict[int, list[str]]:
+    """The fields of a dataset's valid records by the id of their first line, in order."""
+    records, unfinished = {}, {}
+    for line in table_rows(data_dir, "csv_lines"):
+        if line["dataset"] == dataset and line["line_no"] > 0:
+            line_id, text = unfinished.pop(line["file_name"], (line["line_id"], ""))
+            text += line["line_text"]
+            if multiline and text.count('"') % 2:
+                unfinished[line["file_name"]] = line_id, text + "\n"
+            elif len(fields := fields_of(text, separator)) == width:
+                records[line_id] = fields
+    return records
 
 
 def number(text: str) -> float:
@@ -141,3 +155,26 @@ def tfidf(corpus: list[Counter], fitted_on: list[Counter], offset: float = 1.0)
             row[columns[term]] = counts[term] * (math.log((1 + len(fitted_on)) / (1 + frequencies[term])) + offset)
         row /= np.linalg.norm(row) or 1
     return weights
+
+
+def sparse_products(corpus: list[Counter], others: list[Counter]) -> Iterator[np.ndarray]:
+    """Each text's dot products with all the others, in the corpus's TF-IDF space, without dense vectors."""
+    frequencies = Counter(term for counts in corpus for term in counts)
+    idf = {term: math.log((1 + len(corpus)) / (1 + count)) + 1 for term, count in frequencies.items()}
+
+    def unit(counts: Counter) -> dict[str, float]:
+        weights = {term: count * idf[term] for term, count in counts.items() if term in idf}
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
+
+    holders = defaultdict(dict)
+    for at, counts in enumerate(others):
+        for term, weight in unit(counts).items():
+            holders[term][at] = weight
+    lists = {term: (np.array(list(own)), np.array(list(own.values()))) for term, own in holders.items()}
+    for counts in corpus:
+        products = np.zeros(len(others))
+        for term, weight in unit(counts).items():
+            if term in lists:
+                products[lists[term][0]] += weight * lists[term][1]
+        yield products
