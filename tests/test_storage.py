@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import joins
 from cohortkit.operators.profile import fingerprint
 from cohortkit.plans import ingest
-from cohortkit.runtime import local_table, materialize, new_shared_folder
+from cohortkit.runtime import Scratch, local_table, materialize, new_shared_folder
 from cohortkit.sources.workspace import KeyedTable, VersionedFolder, Workspace
 from tests.support import LINES_SCHEMA, lines_of, rows, stored
 
@@ -25,6 +25,16 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_directory(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_scratch_tables_go_when_released_unless_they_are_kept(spark):
+    with Scratch() as scratch:
+        tables = [scratch.store(spark.range(3)) for _ in range(3)]
+        files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        scratch.release(tables[0])
+        kept = scratch.keep(tables[1])
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, True, False] and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_directory_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
