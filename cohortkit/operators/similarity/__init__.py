@@ -1,6 +1,6 @@
 """Finding each document's most similar partners by the dot product of unit vectors.
 
-``exact`` lets documents meet through the terms they share, ``tiles`` takes over where both sides
-are large, and ``approximate`` keeps the cost per document fixed. Rankings compare similarities at
-nine decimals and then prefer the lowest id, so the order of summation never shows in a result.
+``exact`` lets documents meet through all the terms they share, which suits a small side. ``pruned``
+takes over where both sides are large, and skips what a score bound rules out. Rankings compare
+similarities at nine decimals and then prefer the lowest id, so the order of summation never shows.
 """

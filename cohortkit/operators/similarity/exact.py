@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import Lookup
-from cohortkit.operators.similarity.ranking import best_matches, contenders
-from cohortkit.operators.similarity.tiles import group_sizes, tiled_matches
+from cohortkit.operators.similarity.pruned import pruned_matches
+from cohortkit.operators.similarity.ranking import best_matches
 from cohortkit.operators.tfidf import Vocabulary
 from cohortkit.runtime import materialize
 
@@ -53,7 +53,7 @@ def exact_matches(
     """Each query document's true ``k`` best candidates among those with equal non-null columns ``within``.
 
     A group with few documents on one side is joined on terms. A crowded group, large on both sides,
-    is searched in tiles instead, so its pairs are never listed.
+    is searched with score bounds instead, so that most of its pairs never arise.
     """
 
     def joined(some_queries: DataFrame, some_candidates: DataFrame) -> DataFrame:
@@ -61,16 +61,17 @@ def exact_matches(
         scores = index.similarities(vocabulary.weights(some_candidates), candidate_id)
         return best_matches(scores, query_id, candidate_id, k)
 
-    def tiled(some_queries: DataFrame, some_candidates: DataFrame) -> DataFrame:
-        contending = contenders(some_candidates, candidate_id, k, within)
-        left, right = vocabulary.numbered().stored_vectors(some_queries, contending)
-        return tiled_matches(left, query_id, right, candidate_id, k, within)
+    def pruned(some_queries: DataFrame, some_candidates: DataFrame) -> DataFrame:
+        left, right = vocabulary.numbered().stored_vectors(some_queries, some_candidates)
+        return pruned_matches(left, query_id, right, candidate_id, k, within)
 
     if not within:
-        return (joined if queries.count() <= MAX_JOINED_SIDE else tiled)(queries, candidates)
+        return (joined if queries.count() <= MAX_JOINED_SIDE else pruned)(queries, candidates)
 
     sides = [side.dropna(subset=list(within)) for side in (queries, candidates)]
-    large = group_sizes(*sides, within).where(F.least("n_queries", "n_candidates") > MAX_JOINED_SIDE)
+    sizes = (side.groupBy(*within).count() for side in sides)
+    many_queries, many_candidates = (groups.where(F.col("count") > MAX_JOINED_SIDE) for groups in sizes)
+    large = many_queries.join(many_candidates, list(within), "semi")
     if large.isEmpty():
         return joined(*sides)
     crowded = Lookup.of(materialize(large.select(*within, F.lit(True).alias("_crowded"))), within)
@@ -78,4 +79,4 @@ def exact_matches(
     calm_sides, crowded_sides = (
         [side.where(condition).drop("_crowded") for side in marked] for condition in ("_crowded IS NULL", "_crowded")
     )
-    return joined(*calm_sides).unionByName(tiled(*crowded_sides))
+    return joined(*calm_sides).unionByName(pruned(*crowded_sides))

@@ -5,25 +5,25 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.missing import UNKNOWN
-from cohortkit.functions.text import joined_text, letter_terms
+from cohortkit.functions.missing import present_value
+from cohortkit.functions.text import letter_terms
 from cohortkit.operators.impute import fill_empty_text
 from cohortkit.operators.joins import Lookup
 from cohortkit.operators.kmeans import sparse
-from cohortkit.operators.matching import confined_to_clusters
 from cohortkit.operators.ordering import latest_per_key
 from cohortkit.operators.profile import fingerprint, missing_counts, per_table
-from cohortkit.operators.similarity.approximate import approximate_matches
+from cohortkit.operators.similarity.pruned import pruned_matches
 from cohortkit.operators.tfidf import Vocabulary, documents, numbered_terms
 from cohortkit.plans import entities
 from cohortkit.plans.clustering import SWEEP_KS
 from cohortkit.plans.topics import SEED
 from cohortkit.runtime import concurrently, local_table
+from cohortkit.sources.csv_multiline import MultilineDataset
 from cohortkit.sources.csv_records import data_lines, rejected_lines, text_records, with_declared_types
 from cohortkit.sources.layouts import FACULTY, STARTUPS
 from cohortkit.sources.tables import read_delivery, read_stop_words
@@ -42,15 +42,14 @@ def match_from_raw_files(
     """Suggest faculty members to every delivered startup, starting from the raw files.
 
     The job reads, profiles and cleans both datasets, puts them in the startups' TF-IDF space, keeps
-    the k with the best silhouette, labels both sides, and looks for each startup's ``n_matches``
-    most similar people within its cluster.
+    the k with the best silhouette, labels both sides, and finds exactly each startup's ``n_matches``
+    most similar people within its cluster. A faculty record may span several lines.
 
     Every stage is published in a folder ``run-<digest>`` that is named after the input and the
     settings. A second run with both unchanged builds only the stages that are still missing.
     """
     lines = data_lines(read_delivery(spark, data_dir, FACULTY, STARTUPS), FACULTY, STARTUPS)
-    # The marker for a filled gap says nothing about a person.
-    stop_words = [*read_stop_words(spark, data_dir), UNKNOWN.lower()]
+    stop_words = read_stop_words(spark, data_dir)
     task = json.dumps([fingerprint(lines), stop_words, list(ks), n_matches, current_year, seed])
     run = Workspace(Workspace.open(spark, output_dir).folder / f"run-{hashlib.sha256(task.encode()).hexdigest()[:16]}")
 
@@ -58,7 +57,7 @@ def match_from_raw_files(
 
     analyzer = letter_terms(F.col("text"), stop_words)
     pitches = documents(startups, "description", "startup_line_id", "startup_name")
-    profiles = documents(faculty, joined_text(entities.FACULTY_PROFILE), "faculty_line_id", "faculty_id", "full_name")
+    profiles = documents(faculty, "profile", "faculty_line_id", "faculty_id", "full_name")
     vocabulary = Vocabulary.of(run.stage("vocabulary", lambda: numbered_terms(pitches, analyzer)), analyzer)
     startup_vectors, faculty_vectors = _stages(
         run, startup_vectors=lambda: vocabulary.vectors(pitches), faculty_vectors=lambda: vocabulary.vectors(profiles)
@@ -71,7 +70,7 @@ def match_from_raw_files(
         startup_clusters=lambda: model.assign(startup_vectors, "startup_line_id"),
         faculty_clusters=lambda: model.assign(faculty_vectors, "faculty_line_id"),
     )
-    return run.stage("matches", lambda: _named_matches(startup_members, faculty_members, vocabulary.size, n_matches))
+    return run.stage("matches", lambda: _named_matches(startup_members, faculty_members, n_matches))
 
 
 def _stages(run: Workspace, **builders: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -80,18 +79,24 @@ def _stages(run: Workspace, **builders: Callable[[], DataFrame]) -> list[DataFra
 
 def _read_and_clean(run: Workspace, lines: DataFrame, current_year: int) -> tuple[DataFrame, DataFrame]:
     """The cleaned faculty, with each identified person's last record only, and the startups."""
-    raw_faculty, raw_startups, _ = _stages(
+    scanned = cache(lambda: MultilineDataset.scan(lines, FACULTY))
+    raw_faculty = run.stage(
+        "raw_faculty", lambda: scanned().records().drop("n_lines").withColumnRenamed("line_id", "faculty_line_id")
+    )
+    raw_startups, _ = _stages(
         run,
-        raw_faculty=lambda: text_records(lines, FACULTY).withColumnRenamed("line_id", "faculty_line_id"),
         raw_startups=lambda: text_records(lines, STARTUPS).withColumnRenamed("line_id", "startup_line_id"),
-        rejected_lines=lambda: rejected_lines(lines, FACULTY, STARTUPS),
+        rejected_lines=lambda: rejected_lines(lines, STARTUPS).unionByName(scanned().rejected_lines()),
     )
 
     def profile() -> DataFrame:
         return per_table({"faculty": missing_counts(raw_faculty), "startups": missing_counts(raw_startups)})
 
     def people() -> DataFrame:
-        cleaned = entities.clean_faculty(with_declared_types(raw_faculty, FACULTY), current_year)
+        # The profile is written before the gaps are filled, because their marker says nothing about a person.
+        parts = [present_value(raw_faculty.schema[name]) for name in entities.FACULTY_PROFILE]
+        described = with_declared_types(raw_faculty, FACULTY).withColumn("profile", F.concat_ws(" ", *parts))
+        cleaned = entities.clean_faculty(described, current_year)
         has_id = F.col("faculty_id").isNotNull()
         return latest_per_key(cleaned.where(has_id), "faculty_id", ["faculty_line_id"]).union(cleaned.where(~has_id))
 
@@ -107,9 +112,8 @@ def _best_centres(run: Workspace, vectors: DataFrame, n_terms: int, ks: Sequence
     return max(models.values(), key=lambda model: -1 if model.silhouette is None else model.silhouette).to_table(spark)
 
 
-def _named_matches(startups: DataFrame, faculty: DataFrame, n_terms: int, n_matches: int) -> DataFrame:
-    queries, candidates = confined_to_clusters(startups, n_terms), confined_to_clusters(faculty, n_terms)
-    matches = approximate_matches(queries, "startup_line_id", candidates, "faculty_line_id", n_matches)
+def _named_matches(startups: DataFrame, faculty: DataFrame, n_matches: int) -> DataFrame:
+    matches = pruned_matches(startups, "startup_line_id", faculty, "faculty_line_id", n_matches, ["cluster"])
     people = faculty.select("faculty_line_id", "faculty_id", F.col("full_name").alias("researcher_name"))
-    named = Lookup.of(people, ["faculty_line_id"]).attach(matches, costly=True).join(startups, "startup_line_id")
+    named = Lookup.of(people, ["faculty_line_id"]).attach(matches).join(startups.drop("cluster"), "startup_line_id")
     return named.select("startup_line_id", "startup_name", "cluster", "match_rank", *people.columns, "similarity")

@@ -7,17 +7,21 @@ that is computed in blocks. No file passes through a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.delimited import has_odd_quotes, is_well_quoted, split_fields, try_split_fields
 from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import materialize
-from cohortkit.sources.csv_records import data_lines, field_columns
+from cohortkit.sources.csv_records import data_lines, field_columns, line_fault
 from cohortkit.sources.layouts import Layout
 
 LINES_PER_BLOCK = 1 << 16
 
+_SPAN = ["file_name", "span"]
+
 
 def multiline_records(lines: DataFrame, layout: Layout, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """The dataset's records as text, after the ``line_id`` they start at and the ``n_lines`` they span.
@@ -25,20 +29,52 @@ def multiline_records(lines: DataFrame, layout: Layout, lines_per_block: int = L
     A record ends at the first line end where its quotes are even. Records that are unfinished when
     their file ends, badly quoted or of the wrong width are left out.
     """
-    placed = materialize(_with_spans(data_lines(lines, layout), lines_per_block))
-    text = F.col("line_text")
-    single = placed.where(F.col("span").isNull() & is_well_quoted(text, layout.separator, layout.width))
-    single = single.select("line_id", F.lit(1).alias("n_lines"), "line_text")
-    return (
-        single.unionByName(_joined_spans(placed.where(F.col("span").isNotNull()), layout))
-        .withColumn("fields", split_fields(text, layout.separator))
-        .selectExpr("line_id", "n_lines", *field_columns(layout))
-    )
+    return MultilineDataset.scan(lines, layout, lines_per_block).records()
+
+
+@dataclass(frozen=True)
+class MultilineDataset:
+    """A dataset's stored lines, each with the span that it belongs to, and the spans that are valid records."""
+
+    layout: Layout
+    placed: DataFrame
+    valid_spans: Lookup
+
+    @classmethod
+    def scan(cls, lines: DataFrame, layout: Layout, lines_per_block: int = LINES_PER_BLOCK) -> MultilineDataset:
+        placed = materialize(_with_spans(data_lines(lines, layout), lines_per_block))
+        return cls(layout, placed, Lookup.of(_valid_spans(placed.where(F.col("span").isNotNull()), layout), _SPAN))
+
+    def records(self) -> DataFrame:
+        """See :func:`multiline_records`."""
+        single = self.placed.where(self._is_whole_record()).select("line_id", F.lit(1).alias("n_lines"), "line_text")
+        ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "line_text")))
+        joined = (
+            self.valid_spans.attach(self.placed)
+            .groupBy(_SPAN)
+            .agg(ordered.alias("pieces"))
+            .select(F.col("pieces")[0]["line_id"], F.size("pieces"), F.array_join("pieces.line_text", "\n"))
+        )
+        return (
+            single.union(joined)
+            .withColumn("fields", split_fields(F.col("line_text"), self.layout.separator))
+            .selectExpr("line_id", "n_lines", *field_columns(self.layout))
+        )
+
+    def rejected_lines(self) -> DataFrame:
+        """The lines that are part of no record, each with its ``reason``."""
+        doubtful = self.valid_spans.attach(self.placed.where(~self._is_whole_record()), "left")
+        reason = F.when(F.col("span").isNull(), line_fault([self.layout])).otherwise("bad_quotes")
+        rejected = doubtful.where(F.col("width").isNull()).withColumn("reason", reason)
+        return rejected.drop("span", "width", "starts_open", "ends_open")
+
+    def _is_whole_record(self) -> Column:
+        return F.col("span").isNull() & is_well_quoted(F.col("line_text"), self.layout.separator, self.layout.width)
 
 
 def _with_spans(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """Number each file's multi-line records as ``span``, which is null on a line that stands alone."""
-    block = ["file_name", "block"]
+    block, columns = ["file_name", "block"], lines.columns
     lines = lines.withColumns(
         {
             "block": F.expr(f"line_no DIV {lines_per_block}"),
@@ -57,10 +93,7 @@ def _with_spans(lines: DataFrame, lines_per_block: int) -> DataFrame:
         lines.join(carried, block)
         .withColumn("before", before)
         .selectExpr(
-            "line_id",
-            "file_name",
-            "line_no",
-            "line_text",
+            *columns,
             "before % 2 = 1 AS starts_open",
             "(before + toggle) % 2 = 1 AS ends_open",
             "if(before % 2 = 1 OR toggle = 1, before DIV 2, NULL) AS span",
@@ -68,35 +101,22 @@ def _with_spans(lines: DataFrame, lines_per_block: int) -> DataFrame:
     )
 
 
-def _joined_spans(pieces: DataFrame, layout: Layout) -> DataFrame:
-    """Join the lines of each span that makes a valid record.
+def _valid_spans(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """The spans whose lines make a valid record, with its ``width``.
 
-    Validity is settled line by line first, so a stray quote that swallows the rest of a file never
+    Validity is settled line by line, so a stray quote that swallows the rest of a file never
     has those lines gathered in one place.
     """
-    span = ["file_name", "span"]
     closed = F.concat_ws("", F.when(F.col("starts_open"), '"'), "line_text", F.when(F.col("ends_open"), '"'))
     n_separators = F.array_size(try_split_fields(closed, layout.separator)) - 1
-    valid = (
+    return (
         pieces.withColumn("n_separators", n_separators)
-        .groupBy(span)
+        .groupBy(_SPAN)
         .agg(
             F.bool_or(~F.col("ends_open")).alias("finished"),
             F.bool_and(F.col("n_separators").isNotNull()).alias("well_quoted"),
             (F.sum("n_separators") + 1).alias("width"),
         )
         .where(F.col("finished") & F.col("well_quoted") & (F.col("width") == layout.width))
-        .select(span)
-    )
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_id", "line_text")))
-    return (
-        Lookup.of(valid, span)
-        .attach(pieces)
-        .groupBy(span)
-        .agg(ordered.alias("pieces"))
-        .select(
-            F.col("pieces")[0]["line_id"].alias("line_id"),
-            F.size("pieces").alias("n_lines"),
-            F.array_join("pieces.line_text", "\n").alias("line_text"),
-        )
+        .select(*_SPAN, "width")
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cohortkit.operators import joins, ordering
-from cohortkit.operators.similarity import exact, tiles
+from cohortkit.operators.similarity import exact
 from cohortkit.plans import (
     cleaning,
     clustering,
@@ -47,7 +47,6 @@ def test_result_when_nothing_is_small(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 4)
     monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 2)
     monkeypatch.setattr(exact, "MAX_JOINED_SIDE", 12)
-    monkeypatch.setattr(tiles, "ROWS_PER_SLICE", 8)
     assert_matches_sql(job(spark, awkward_dir), dict(STATEMENTS)[job], awkward_dir)
 
 
@@ -81,5 +80,9 @@ def test_weighing_a_corpus_takes_one_shuffle_and_tokenises_once(spark, sample_di
     assert (plan.count("Exchange hashpartitioning"), plan.count("regexp_extract_all")) == (1, 1)
 
 
+def test_delivered_weights_are_read_straight_from_the_vectors(spark, awkward_dir):
+    assert not re.search("Join|Exchange|json", physical_plan(text.vectorize_corpora(spark, awkward_dir)))
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", physical_plan(matching.match_top_researchers(spark, sample_dir)))

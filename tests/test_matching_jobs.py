@@ -9,7 +9,7 @@ import pytest
 from cohortkit.plans import end_to_end, matching
 from cohortkit.sources.workspace import Workspace
 from tests import brute_force as brute
-from tests.support import rows
+from tests.support import LINES_SCHEMA, lines_of, rows
 
 
 def ids(data_dir, table):
@@ -120,6 +120,16 @@ def test_approximate_search_returns_true_similarities_close_to_the_best(spark, d
     assert sum(match.similarity for match in matches) >= 0.9 * np.sort(products)[:, -5:].sum()
 
 
+def test_approximate_search_keeps_its_guarantee_on_the_largest_samples(spark, samples):
+    data_dir = str(samples / "sf0.1")
+    found = dict(matching.match_top_approx(spark, data_dir).groupBy("startup_id").sum("similarity").collect())
+    corpus = brute.table_terms(data_dir, "startups")
+    products = brute.sparse_products(corpus, brute.table_terms(data_dir, "researchers"))
+    for startup, own in zip(ids(data_dir, "startups"), products, strict=True):
+        best = np.partition(own, -5)[-5:].sum()
+        assert 0.9 * best <= found.get(startup, 0) <= best + 1e-9
+
+
 def test_the_whole_chain_matches_people_within_a_startups_cluster(spark, data_dir, output_dir):
     matches = end_to_end.match_from_raw_files(spark, data_dir, output_dir).collect()
     (folder,) = Path(output_dir).iterdir()
@@ -129,12 +139,11 @@ def test_the_whole_chain_matches_people_within_a_startups_cluster(spark, data_di
         for side in ("startup", "faculty")
     )
     pitches = brute.delivered_records(data_dir, "startups", 2, ";")
-    people = brute.delivered_records(data_dir, "faculty", 13)
+    people = brute.delivered_records(data_dir, "faculty", 13, multiline=True)
     assert list(startup_labels) == list(pitches)
 
     def profile(record):
-        filled = ["" if text.strip(" ").lower() == "nan" else text for text in (record[3], record[6])]
-        return " ".join([record[2], *filled, record[9]])
+        return " ".join(record[at] for at in (2, 3, 6, 9) if record[at].strip(" ").lower() != "nan")
 
     corpus = brute.description_terms(data_dir, [record[1] for record in pitches.values()])
     profiles = brute.description_terms(data_dir, [profile(people[line]) for line in faculty_labels])
@@ -149,7 +158,23 @@ def test_the_whole_chain_matches_people_within_a_startups_cluster(spark, data_di
         at = list(startup_labels).index(match.startup_line_id), list(faculty_labels).index(match.faculty_line_id)
         assert 0 < match.similarity == pytest.approx(products[at])
         assert match.researcher_name == (people[match.faculty_line_id][1] or None)
-    assert sum(match.similarity for match in matches) >= 0.9 * np.sort(products)[:, -3:].sum()
+    faculty_lines = list(faculty_labels)
+    assert sorted((match.startup_line_id, match.match_rank, match.faculty_line_id) for match in matches) == [
+        (startup, rank, faculty_lines[at])
+        for startup, own in zip(startup_labels, products)
+        for rank, at in enumerate(np.argsort(-own.round(9), kind="stable")[:3], 1)
+        if own[at] > 0
+    ]
+
+
+def test_the_whole_chain_reads_a_two_line_record_and_the_word_unknown(spark, data, output_dir):
+    faculty = ["header", '1,Ann,,,,,"unknown', 'worlds",,,,,,', "2,Ben,,,,,,,,,,,", "3,too short", '4,"never closed']
+    files = {"faculty/1": faculty, "startups/1": ["header", "Acme;the unknown"]}
+    data.add_rows("csv_lines", LINES_SCHEMA, lines_of(files))
+    matches = end_to_end.match_from_raw_files(spark, data.path, output_dir, ks=[2])
+    assert rows(matches.select("startup_name", "researcher_name", "similarity")) == [("Acme", "Ann", 1.0)]
+    rejected = Workspace.open(spark, str(next(Path(output_dir).iterdir()))).table("rejected_lines")
+    assert rows(rejected.select("line_no", "reason")) == [(4, "wrong_width"), (5, "bad_quotes")]
 
 
 def test_the_whole_chain_resumes_without_redoing_finished_stages(spark, awkward_dir, output_dir, monkeypatch):
@@ -157,7 +182,7 @@ def test_the_whole_chain_resumes_without_redoing_finished_stages(spark, awkward_
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(end_to_end, "approximate_matches", stop)
+        patch.setattr(end_to_end, "pruned_matches", stop)
         end_to_end.match_from_raw_files(spark, awkward_dir, output_dir)
     finished = set(Path(output_dir).glob("*/*/*"))
 
