@@ -2,8 +2,7 @@
 
 1. Every text is sketched, and texts with equal shingle sets become one node. Copies, however many,
    cost nothing after that.
-2. Nodes that share a MinHash band are candidates. A large bucket is cut into blocks, and each pair of
-   blocks is a tile of its own, so no bucket is capped and none is gathered in one task.
+2. Nodes that share a MinHash band are candidates, and meet in tiles of bounded size.
 3. Inside the tiles, candidates are pruned on their signatures alone.
 4. Only the nodes that still have a candidate get their shingles, and their pairs are verified exactly.
 
@@ -23,21 +22,17 @@ from pyspark.sql import functions as F
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.documents import id_order, keyed, with_findings
 from cohortkit.llm.groups import with_group_totals
+from cohortkit.llm.jaccard import seating
 from cohortkit.llm.jaccard.pruning import Similarity
-from cohortkit.llm.jaccard.sketches import VALUE_TYPE, MinHash, shingle_set
-from cohortkit.llm.jaccard.tiles import BOTH, LEFT, RIGHT, Batches, TileSearch
+from cohortkit.llm.jaccard.sketches import MinHash, shingle_set
+from cohortkit.llm.jaccard.tiles import Batches, TileSearch
+from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import Scratch, materialize, shuffle_partitions
 
-# A block of a bucket holds about so many nodes or so many shingles, whichever is reached first.
-NODES_PER_BLOCK = 256
-SHINGLES_PER_BLOCK = 1 << 20
-
-_SEAT = ["tile", "side", "band"]
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A corpus whose candidates have been found and pruned; each method verifies them.
+    """A sketched corpus whose candidates are known; each method prunes and verifies those it needs.
 
     Texts of any length are compared whole. One shorter than a shingle is linked only to texts with the
     same words, and one that is null or has no words is linked to nothing. A pair exactly at the threshold
@@ -46,11 +41,11 @@ class JaccardJoin:
     """
 
     id_column: str
+    similarity: Similarity
     rows: DataFrame
     members: DataFrame
     nodes: DataFrame
-    tiles: DataFrame
-    search: TileSearch
+    entries: DataFrame
 
     @classmethod
     def of(
@@ -61,21 +56,12 @@ class JaccardJoin:
         *,
         similarity: Similarity = Similarity(),
     ) -> JaccardJoin:
-        """Sketch the documents and prune their candidates."""
-        rows, search = keyed(docs, id_column, text_column), TileSearch(similarity)
+        """Sketch the documents and find the buckets that they share."""
+        rows = keyed(docs, id_column, text_column)
         sketched = rows.select("key", _sketch(F.col("text"), similarity).alias("sketch"))
         members = materialize(sketched.select("key", "sketch.*"))
         nodes = materialize(_nodes(members))
-        with Scratch() as scratch:
-            seated = _seats(nodes, similarity, scratch).join(nodes, "node")
-            candidates = seated.select("node", "size", "signature", F.inline("seats"))
-            contenders = _in_tiles(candidates, search.contenders, "tile long, side int, band int, node long")
-            seats = contenders.groupBy("node").agg(F.collect_list(F.struct(*_SEAT)).alias("seats"))
-            wanted = materialize(seats.join(nodes, "node"))
-        texts = with_findings(rows, wanted.select("key"), "semi").select("key", "text").distinct()
-        shingled = texts.select("key", _shingles(F.col("text"), similarity).alias("shingles")).join(wanted, "key")
-        tiles = shingled.select("node", "size", "signature", "copies", "shingles", F.inline("seats"))
-        return cls(id_column, rows, members, nodes, tiles, search)
+        return cls(id_column, similarity, rows, members, nodes, seating.shared_buckets(nodes, similarity))
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``jaccard`` of every link between different shingle sets.
@@ -83,7 +69,8 @@ class JaccardJoin:
         Each set is represented by its smallest id. This lists a group of near copies pair by pair;
         :meth:`classes` does not.
         """
-        links = _in_tiles(self.tiles, self.search.pairs, "one long, other long, jaccard double")
+        contenders = self._contenders(seating.every_tile(self.entries), Scratch())
+        links = _in_tiles(contenders, TileSearch(self.similarity).pairs, "one long, other long, jaccard double")
         for end in ("one", "other"):
             ids = self.nodes.select(F.col("node").alias(end), id_order(F.col("key.id")).alias(f"{end}_id"))
             links = links.join(ids, end)
@@ -96,35 +83,68 @@ class JaccardJoin:
         A class is all that chains of links connect, named by its smallest id. ``n_links`` counts the
         other rows that are directly linked to this one, copies included.
         """
-        return self._classified().select(
-            F.col("key.id").alias(self.id_column), F.col("first.id").alias("class_id"), "n_links"
+        with Scratch() as scratch:
+            links = self._links(seating.every_tile(self.entries), scratch)
+            linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+            nodes = self._with_first_keys(connected_components(links.select("node", "root")), scratch)
+            n_links = (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+            classes = materialize(nodes.join(linked, "node", "left").select("digest", "first", n_links))
+        return self.members.join(classes, "digest", "left").select(
+            F.col("key.id").alias(self.id_column),
+            F.coalesce("first", "key")["id"].alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
     def drop_near_copies(self) -> DataFrame:
-        """The row with the smallest id of each class, once, with all its columns."""
-        fates = self._classified().where(F.col("n_links") > 0).groupBy("key", "first").count()
+        """The row with the smallest id of each class, once, with all its columns.
+
+        The classes are those of :meth:`classes`. Since no links have to be counted, texts that are known
+        to be connected are not compared, and a huge group of near copies costs far less than its pairs.
+        """
         is_first = F.col("key") == F.col("first")
-        exceptions = fates.where(~is_first | (F.col("count") > 1)).select("key", is_first.alias("stays_once"))
-        rows = with_findings(self.rows, exceptions)
+        with Scratch() as scratch:
+            nodes = scratch.store(self._with_first_keys(self._components(scratch), scratch).select("digest", "first"))
+            fates = self.members.join(nodes, "digest").groupBy("key", "first").count()
+            exceptions = fates.where(~is_first | (F.col("count") > 1)).select("key", is_first.alias("stays_once"))
+            rows = with_findings(self.rows, exceptions)
         repeated = rows.where("stays_once").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
         return rows.where(F.col("stays_once").isNull()).select("row.*").union(repeated.select("row.*"))
 
-    def _classified(self) -> DataFrame:
-        """For every row: its ``key``, the ``first`` key of its class and ``n_links``."""
-        with Scratch() as scratch:
-            links = scratch.store(_in_tiles(self.tiles, self.search.summaries, "node long, linked long, root long"))
-            linked = scratch.store(
-                self.nodes.join(links.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left")
-                .withColumn("n_links", F.coalesce("linked", F.lit(0)) + F.col("copies") - 1)
-                .where(F.col("n_links") > 0)
-                .join(connected_components(links.select("node", "root")), "node", "left")
-                .select("digest", "key", "n_links", F.coalesce("component", "node").alias("component"))
-            )
-            named = with_group_totals(linked, "component", F.col("digest"), _first_key().alias("first"))
-            classes = materialize(named.select("digest", "first", "n_links"))
-        return self.members.join(classes, "digest", "left").select(
-            "key", F.coalesce("first", "key").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    def _contenders(self, seats: DataFrame, scratch: Scratch) -> DataFrame:
+        """Prune the tiles, and give the rows that still have a candidate their shingles."""
+        search, shingles = TileSearch(self.similarity), _shingles(F.col("text"), self.similarity)
+        candidates = seats.join(self.nodes, "node").select("node", "size", "signature", F.inline("seats"))
+        left_over = _in_tiles(candidates, search.contenders, "tile long, side int, band int, node long")
+        seats = left_over.groupBy("node").agg(F.collect_list(F.struct("tile", "side", "band")).alias("seats"))
+        wanted = scratch.store(seats.join(self.nodes, "node"))
+        texts = Lookup.of(wanted.select("key"), ["key"]).attach_unique(self.rows.drop("row"), "semi").distinct()
+        shingled = texts.join(wanted, "key").withColumn("shingles", shingles)
+        return shingled.select("node", "size", "signature", "copies", "shingles", F.inline("seats"))
+
+    def _links(self, seats: DataFrame, scratch: Scratch) -> DataFrame:
+        """The stored summaries of the links in those tiles."""
+        contenders, search = self._contenders(seats, scratch), TileSearch(self.similarity)
+        return scratch.store(_in_tiles(contenders, search.summaries, "node long, linked long, root long"))
+
+    def _components(self, scratch: Scratch) -> DataFrame:
+        """Connect nearby blocks first, and then compare the rest of a bucket only where that left a gap."""
+        components = connected_components(self._links(seating.nearby_tiles(self.entries), scratch).drop("linked"))
+        crowded = seating.crowded(self.entries)
+        if crowded.isEmpty():
+            return components
+        crowded = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        bridges = self._links(seating.tiles_with_outsiders(crowded, scratch), scratch)
+        return connected_components(components.union(bridges.drop("linked")))
+
+    def _with_first_keys(self, components: DataFrame, scratch: Scratch) -> DataFrame:
+        """The nodes that have a link or a copy, each with the ``first`` key of its class."""
+        roots = components.select(F.col("component").alias("node"), "component").distinct()
+        linked = scratch.store(
+            self.nodes.join(components.union(roots), "node", "left")
+            .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+            .select("node", "digest", "key", "copies", F.coalesce("component", "node").alias("component"))
         )
+        return with_group_totals(linked, "component", F.col("node"), _first_key().alias("first"))
 
 
 def _first_key() -> Column:
