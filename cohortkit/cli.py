@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit import plans, streaming
 from cohortkit.sources.workspace import Workspace
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The batch and streaming jobs by name: public functions of a session and a data folder."""
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's jobs by name: its public functions of a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """The batch and streaming jobs by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if found.name.endswith((".entities", "_sql")):
-                continue
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            if not found.name.endswith(".entities"):
+                jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
@@ -56,9 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """List or run the given jobs, by default those of :func:`find_jobs`."""
     parser = _parser()
-    options, jobs = parser.parse_args(arguments), find_jobs()
+    options, jobs = parser.parse_args(arguments), jobs or find_jobs()
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
