@@ -81,8 +81,9 @@ def drop_recurring_lines(
     text, dropped = F.col("row")[text_column], F.col("dropped")
     n_lines = F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0)
     cleaned = F.when(dropped.isNull(), text).otherwise(let(F.split(text, "\n"), lambda lines: _without(lines, dropped)))
-    n_dropped = F.coalesce(F.array_size(dropped), F.lit(0))
-    return unpacked(rows, {text_column: cleaned, "n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long")})
+    counts = {"n_lines": n_lines.cast("long"), "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")}
+    # A generator, unlike a projection, is not copied into whatever the caller does with the text next.
+    return unpacked(rows.withColumn("cleaned", F.explode(F.array(cleaned))), {text_column: F.col("cleaned"), **counts})
 
 
 def recurring_templates(

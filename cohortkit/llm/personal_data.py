@@ -2,6 +2,8 @@
 
 Both read one column and give one value a row, whatever else the table holds or repeats. Texts of any
 length are searched whole. The kinds are those of :data:`cohortkit.llm.anchors.KINDS`.
+
+The functions are marked non-deterministic only so that a later filter does not search each text again.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def personal_spans(text: Column, kinds: Collection[str] = tuple(KINDS)) -> Colum
         finder, span_type = Finder(kinds), pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         return pa.array([finder.spans(value.as_py()) for value in texts], pa.list_(span_type))
 
-    return spans(F.make_valid_utf8(or_empty(text)))
+    return spans.asNondeterministic()(F.make_valid_utf8(or_empty(text)))
 
 
 def redacted(text: Column, kinds: Collection[str] = tuple(KINDS)) -> Column:
@@ -41,7 +43,7 @@ def redacted(text: Column, kinds: Collection[str] = tuple(KINDS)) -> Column:
         finder = Finder(kinds)
         return pa.array((finder.redacted(value.as_py()) if value.is_valid else None for value in texts), pa.string())
 
-    return redact(F.make_valid_utf8(text))
+    return redact.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def _checked(kinds: Collection[str]) -> frozenset[str]:
