@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import named
 from cohortkit.llm.documents import keyed, or_empty, with_findings
+from cohortkit.llm.sieve import find_in
 from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import materialize
 
@@ -133,7 +134,7 @@ class BenchmarkIndex:
         filled = F.array_compact(F.zip_with("slots", "values", _filled_slot))
         # A group lines up with one item, whose length bounds it.
         return (
-            self.windows.attach(probes)
+            find_in(self.windows, probes)
             .withColumn("slots", filled)
             .groupBy("key", "view", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
             .agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import let
 from cohortkit.llm.documents import keyed, or_empty, with_findings
 from cohortkit.llm.license_notices import CATEGORIES
+from cohortkit.llm.sieve import find_in
 from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import materialize
 
@@ -123,7 +124,7 @@ class LicenseScanner:
         stretch = F.struct(
             "template", F.greatest(block_start - block, F.lit(0)).alias("begin"), (block_start + 2 * block).alias("end")
         )
-        collisions = self.bands.attach(_with_band_keys(windows, banding).select("key", "start", "band_key"))
+        collisions = find_in(self.bands, _with_band_keys(windows, banding).select("key", "start", "band_key"))
         return collisions.groupBy("key").agg(F.collect_set(stretch).alias("stretches"))
 
     def _matches(self, rows: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ class LicenseScanner:
         containment = F.size("shared") / F.size("shingles")
         first_word = F.col("begin") + F.array_position("seen", F.get("shared", 0)) - 1
         return (
-            self.templates.attach(stretches)
+            self.templates.attach(stretches, costly=True)
             .withColumn("seen", _shingles(F.col("words"), self.banding.shingle_words))
             .withColumn("shared", F.array_intersect("seen", "shingles"))
             .groupBy("key", "license", "category")

@@ -1,12 +1,14 @@
-"""Hot groups are spread over tasks, and components equal those of a union-find."""
+"""Hot groups are spread over tasks, the sieve loses no match, and components equal those of a union-find."""
 
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cohortkit.llm import sieve
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.groups import partitioned_in_slices, with_group_totals
+from cohortkit.operators.joins import Lookup, balanced_join
 from cohortkit.runtime import local_table
 from tests.llm.brute_force import smallest_connected
 from tests.support import rows
@@ -31,6 +33,21 @@ def test_only_a_hot_key_is_sliced(spark):
     assert {(row.slice, row.hot_rows) for row in placed if row.key != -1} == {(0, None)}
 
 
+def test_a_large_index_is_met_by_few_probes_and_by_all_that_match(spark, no_broadcasts, monkeypatch):
+    n_shuffled = []
+
+    def counting(probes, *others):
+        n_shuffled.append(probes.count())
+        return balanced_join(probes, *others)
+
+    monkeypatch.setattr(sieve, "balanced_join", counting)
+    monkeypatch.setattr(sieve, "MAX_WORDS", 256)
+    index = Lookup.of(spark.range(1_200).select(F.xxhash64("id").alias("hash")), ["hash"])
+    found = sieve.find_in(index, spark.range(101_200).withColumn("hash", F.xxhash64("id")))
+    assert rows(found.select("id")) == [(at,) for at in range(1_200)]
+    assert 1_200 < n_shuffled[0] < 1_200 + 1_000
+
+
 def test_components_of_a_long_path_a_hub_and_odd_edges(spark):
     draw = random.Random(1)
     path = draw.sample(range(200), 200)
