@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from cohortkit.functions.columns import field_of, named
-from cohortkit.operators.ordering import with_row_position
+from cohortkit.operators import ordering
 from cohortkit.runtime import concurrently, materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -218,12 +219,36 @@ def merge_on_key(
 def zip_by_position(
     left: DataFrame, right: DataFrame, order_by: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:
-    """Row *i* of one table beside row *i* of the other, as ``row_pos``; nulls pad the shorter table."""
-    left, right = concurrently(
-        left.sparkSession, lambda: with_row_position(left, order_by), lambda: with_row_position(right, order_by)
+    """Row *i* of one table beside row *i* of the other, as ``row_pos``; nulls pad the shorter table.
+
+    The columns ``order_by`` must identify the rows of each table. Both are cut into blocks of equally many
+    positions, and whole rows are shuffled once, to their block. The result comes in order of position,
+    within and across its partitions.
+    """
+    spark, tables = left.sparkSession, (left, right)
+    sizes = concurrently(spark, left.count, right.count)
+    n_blocks = min(max(sizes) // ordering.MIN_ROWS_PER_RANGE + 1, shuffle_partitions(spark), ordering.MAX_RANGES)
+    block_rows = max(sizes) // n_blocks + 1
+
+    def blocked(table: DataFrame, side: str, n_rows: int) -> DataFrame:
+        numbered = ordering.with_position_block(table, order_by, "_block", block_rows, n_rows)
+        return numbered.select("_block", F.struct(*map(named, table.columns)).alias(side))
+
+    sides = concurrently(spark, *(partial(blocked, *side) for side in zip(tables, ("left", "right"), sizes)))
+    keys = [F.col(side)[key] for side in ("left", "right") for key in order_by]
+    place = F.row_number().over(Window.partitionBy("_block", F.col("left").isNull()).orderBy(*keys)) - 1
+    names = [name for table in _with_suffixes(left, right, [], suffixes) for name in table.columns]
+    return (
+        sides[0]
+        .unionByName(sides[1], allowMissingColumns=True)
+        .repartitionById(n_blocks, "_block")
+        .withColumn("row_pos", F.col("_block").cast("long") * block_rows + place)
+        .groupBy("_block", "row_pos")
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")))
+        .sortWithinPartitions("_block", "row_pos")
+        .select("row_pos", "left.*", "right.*")
+        .toDF("row_pos", *names)
     )
-    left, right = _with_suffixes(left, right, ["row_pos"], suffixes)
-    return left.join(right, "row_pos", "full")
 
 
 def with_labels(df: DataFrame, labels: DataFrame, id_column: str) -> DataFrame:

@@ -21,6 +21,12 @@ RANGES_PER_PARTITION = 8
 MAX_RANGES = 1 << 16
 SAMPLES_PER_RANGE = 16
 
+# By default, JSON would lose a key's microseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def with_row_position(
     df: DataFrame, order_by: Sequence[str], name: str = "row_pos", n_rows: int | None = None
@@ -32,8 +38,7 @@ def with_row_position(
     that is run again gives the same numbers. Whole rows are shuffled once; the key columns are read
     up to three more times, or two if ``n_rows`` is known, so materialise a costly input first.
     """
-    columns = [named(column) for column in order_by]
-    key = columns[0] if len(columns) == 1 else F.struct(*columns)
+    columns, key = [named(column) for column in order_by], _order_key(order_by)
     n_rows = df.count() if n_rows is None else n_rows
     n_partitions = shuffle_partitions(df.sparkSession)
     n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), RANGES_PER_PARTITION * n_partitions, MAX_RANGES)
@@ -50,6 +55,24 @@ def with_row_position(
     return dealt.withColumn(name, start + place).drop("_range")
 
 
+def with_position_block(df: DataFrame, order_by: Sequence[str], name: str, block_rows: int, n_rows: int) -> DataFrame:
+    """Add each row's position divided by ``block_rows``, without moving the row.
+
+    Only the keys are numbered. The first key of each block is collected, so the blocks must be few.
+    """
+    key, cuts = _order_key(order_by), []
+    keys = df.select(key.alias("key"))
+    if n_rows > block_rows:
+        firsts = with_row_position(keys, ["key"], n_rows=n_rows).where(F.col("row_pos") % block_rows == 0)
+        as_json = F.to_json(F.struct("key"), _EXACT_TIMES)
+        cuts = [cut for _, cut in sorted(firsts.select("row_pos", as_json).collect())[1:]]
+    return _with_range(df, key, cuts, ArrayType(keys.schema)).withColumnRenamed("_range", name)
+
+
+def _order_key(order_by: Sequence[str]) -> Column:
+    return named(order_by[0]) if len(order_by) == 1 else F.struct(*map(named, order_by))
+
+
 def _sample_cuts(keys: DataFrame, fraction: float) -> list[str]:
     """Evenly spaced rows of a sample of the keys, in Spark's order, as JSON."""
     sample = keys.where(uniform_draw(F.col("key"), "cuts") < fraction)

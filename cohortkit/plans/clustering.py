@@ -155,18 +155,21 @@ def zip_and_cluster(
         rejected_lines=rejected_lines(lines, CAREERS, COMPANIES),
     ).values()
     line_ids = {"line_id_x": "career_line_id", "line_id_y": "company_line_id"}
-    zipped = materialize(zip_by_position(careers, companies, ["line_id"]).withColumnsRenamed(line_ids))
-    in_order = zipped.orderBy("row_pos").drop("row_pos", *line_ids.values())
-    fit, _ = concurrently(
-        spark,
-        lambda: _fit_zipped(zipped, k, seed),
-        lambda: export_csv(in_order, workspace.path("zipped_csv"), replace=True),
-    )
-    labelled = workspace.publish_all(
-        labelled=fit.model.assign(zipped).drop("squared_distance"),
-        scatter=_scatter_points(zipped, fit.model),
-        centres=fit.centre_table(spark),
-    )["labelled"]
+    # A cache, unlike a stored table, gives the rows back in the order that the export needs.
+    zipped = zip_by_position(careers, companies, ["line_id"]).withColumnsRenamed(line_ids).persist()
+    try:
+        fit, _ = concurrently(
+            spark,
+            lambda: _fit_zipped(zipped, k, seed),
+            lambda: export_csv(zipped.drop("row_pos", *line_ids.values()), workspace.path("zipped_csv"), replace=True),
+        )
+        labelled = workspace.publish_all(
+            labelled=fit.model.assign(zipped).drop("squared_distance"),
+            scatter=_scatter_points(zipped, fit.model),
+            centres=fit.centre_table(spark),
+        )["labelled"]
+    finally:
+        zipped.unpersist()
     return labelled.select("row_pos", *line_ids.values(), F.col("cluster").isNotNull().alias("is_complete"), "cluster")
 
 

@@ -45,6 +45,14 @@ def test_zipping_pads_the_shorter_table_on_either_side(spark):
     assert joins.zip_by_position(long, short, ["id"]).where("id_y IS NULL").count() == 200
 
 
+def test_zipping_shuffles_rows_once_and_gives_them_in_order(spark):
+    times = spark.range(500).select(F.timestamp_micros(-F.col("id")).alias("at"), "id")
+    zipped = joins.zip_by_position(times, times.where("id < 333"), ["at"])
+    assert physical_plan(zipped).count("Exchange") == 1
+    found = [(row.row_pos, row.id_x, row.id_y) for row in zipped.collect()]
+    assert found == [(at, 499 - at, 332 - at if at < 333 else None) for at in range(500)]
+
+
 def test_the_merged_table_is_exported(spark, awkward_dir, output_dir):
     merging.positional_join(spark, awkward_dir, output_dir)
     merged = merging.positional_join(spark, awkward_dir, output_dir)
