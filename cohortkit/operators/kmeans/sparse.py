@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.blocks import SparseBlock, nearest
+from cohortkit.operators.joins import with_labels
 from cohortkit.operators.kmeans import lloyd
 from cohortkit.operators.kmeans.cached_points import CachedPoints
 from cohortkit.operators.kmeans.joined_points import CentreTable, JoinedPoints, centre_rows
@@ -32,7 +33,7 @@ class Topics:
         centres = self.centres
         if isinstance(centres, CentreTable):
             labels = centres.labels(_as_points(vectors, id_column))
-            return vectors.join(labels.toDF(id_column, name), id_column)
+            return with_labels(vectors, labels.toDF(id_column, name), id_column)
 
         @F.arrow_udf("int")
         def nearest_centre(indices: pa.Array, weights: pa.Array) -> pa.Array:

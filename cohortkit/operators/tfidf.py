@@ -90,11 +90,17 @@ class Vocabulary:
     def size(self) -> int:
         return self.terms.n_rows
 
-    def _entries(self, docs: DataFrame) -> DataFrame:
-        """A row per document and term, ``idf`` being null if it is unknown; an empty text gives one row."""
+    def _entries(self, docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """A row per document and term, ``idf`` being null if it is unknown; an empty text gives one row.
+
+        The columns to ``carry`` are null in all but a document's first row.
+        """
+        keys = _keys(docs.drop(*carry))
         # A broadcast join keeps a partitioning by document, which spares shuffling the many entries later.
-        placed = partitioned_by(docs, *_keys(docs)) if self.terms.is_small else spread(docs)
-        return self.terms.attach(placed.select(*_keys(docs), F.inline_outer(self.counts)), "left", costly=True)
+        placed = partitioned_by(docs, *keys) if self.terms.is_small else spread(docs)
+        carried = [F.when(F.coalesce("_at", F.lit(0)) == 0, named(name)).alias(name) for name in carry]
+        entries = placed.select("*", F.posexplode_outer(self.counts).alias("_at", "_entry"))
+        return self.terms.attach(entries.select(*keys, *carried, "_entry.*"), "left", costly=True)
 
     def raw_weights(self, docs: DataFrame) -> DataFrame:
         """Per document and known ``term``: its ``term_count``, its ``idf`` and their product, ``weight``."""
@@ -108,14 +114,17 @@ class Vocabulary:
         known = self._entries(docs).where(F.col("idf") > 0)
         return known.select(*_keys(docs), "term", "term_count", (weight / norm).alias("weight"))
 
-    def vectors(self, docs: DataFrame, *, spelled: bool = False) -> DataFrame:
+    def vectors(self, docs: DataFrame, *, carry: Sequence[str] = (), spelled: bool = False) -> DataFrame:
         """Every document with its sparse unit ``vector``, which is empty if no term has a weight.
 
-        If ``spelled``, the array ``terms`` names the vector's entries.
+        Columns to ``carry`` reach the result without being part of the key, so they may be large. If
+        ``spelled``, the array ``terms`` names the vector's entries.
         """
         weighted = entry(F.col("term_index"), _raw_weight())
         known = F.when(F.col("idf") > 0, weighted.withField("term", F.col("term")) if spelled else weighted)
-        raw = self._entries(docs).groupBy(*_keys(docs)).agg(F.sort_array(F.collect_list(known)).alias("vector"))
+        carried = [F.first(named(name), ignorenulls=True).alias(name) for name in carry]
+        by_document = self._entries(docs, carry).groupBy(*_keys(docs.drop(*carry)))
+        raw = by_document.agg(*carried, F.sort_array(F.collect_list(known)).alias("vector"))
         raw = raw.withColumn("terms", F.col("vector.term")) if spelled else raw
         return raw.withColumn("vector", unit_length(F.col("vector")))
 
