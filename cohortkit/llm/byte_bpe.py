@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.documents import or_empty
-from cohortkit.llm.piece_model import Decoder, Encoder, serialise
+from cohortkit.llm.piece_model import Decoder, Encoder, in_slices, pack, serialise
 from cohortkit.sources.folder import Folder
 
 # The usual pre-tokens of byte-level BPE: contractions, words, numbers, other signs and white space.
@@ -44,38 +44,50 @@ class ByteBpe:
             raise ValueError(f"the ranks in {name} must count up from 0 without gaps")
         return cls.from_tokens([tokens[rank] for rank in range(len(tokens))], pattern)
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a whole text of any length, as ``array<int>``; none for a null or empty text.
+    def encode(self, text: Column, *, packed: bool = False) -> Column:
+        """The ids of a whole text of any length; none for a null or empty text.
 
-        Bytes that are not valid UTF-8 are encoded as the replacement character.
+        They come as ``array<int>`` or, if ``packed``, as the little-endian unsigned 32-bit integers that
+        training loaders read. Bytes that are not valid UTF-8 are encoded as the replacement character.
         """
         model, pattern = self.model, self.pattern
 
-        @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(Encoder(model, pattern).encode, batches)
+            for ids in map(Encoder(model, pattern).encode, in_slices(batches)):
+                yield pack(ids) if packed else ids
 
-        # The mark keeps the optimiser from encoding a text once for every use of its ids.
-        return encode.asNondeterministic()(F.make_valid_utf8(or_empty(text)))
+        return _applied_once(encode, _id_type(packed), text)
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for; null if the array is null or holds a null or unknown id."""
+        """The bytes that an array of ids stands for; null if it is null or holds a null or unknown id."""
         model = self.model
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(Decoder(model).decode, batches)
+            yield from map(Decoder(model).decode, in_slices(batches))
 
         return decode(ids)
 
+    def round_trip(self, text: Column, *, packed: bool = False) -> Column:
+        """A struct of the text's ``ids``, as from :meth:`encode`, and the bytes ``decoded`` from them.
 
-def packed(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form that training loaders read; null stays null."""
+        Calling the two functions one after the other would need a second Python worker for every task.
+        """
+        model, pattern = self.model, self.pattern
+
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = Decoder(model)
+            for ids in map(Encoder(model, pattern).encode, in_slices(batches)):
+                results = pack(ids) if packed else ids, decoder.decode(ids)
+                yield pa.StructArray.from_arrays(results, ["ids", "decoded"])
+
+        return _applied_once(round_trip, f"ids {_id_type(packed)}, decoded binary", text)
+
+
+def _id_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
 
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for id_lists in batches:
-            rows = (row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in id_lists)
-            yield pa.array(rows, pa.binary())
 
-    return pack(ids)
+def _applied_once(function: Callable[..., Iterator[pa.Array]], result_type: str, text: Column) -> Column:
+    # The mark keeps the optimiser from encoding a text once for every use of the result.
+    return F.arrow_udf(function, result_type).asNondeterministic()(F.make_valid_utf8(or_empty(text)))

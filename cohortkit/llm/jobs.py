@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.byte_bpe import ByteBpe, packed
+from cohortkit.llm.byte_bpe import ByteBpe
 from cohortkit.llm.decontamination import BenchmarkIndex
 from cohortkit.llm.documents import literal_table
 from cohortkit.llm.exact_dedup import find_copies
@@ -73,13 +73,13 @@ def document_languages(spark: SparkSession, data_dir: str, max_examples: int = 2
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report the token count and digests of both results."""
-    tokenizer, ids = default_tokenizer(spark, tokenizer_dir), F.col("ids")
+    tokens = default_tokenizer(spark, tokenizer_dir).round_trip(F.col("text"), packed=True)
     docs = spread(read_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).select(
+    return docs.select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed(ids), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.expr("octet_length(tokens.ids) DIV 4").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import struct
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ _NORMALISER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPA
 MAX_REMEMBERED = 200_000
 MAX_REMEMBERED_CHARS = 64
 
+BYTES_PER_SLICE = 1 << 20
+
 
 def serialise(tokens: Sequence[bytes]) -> bytes:
     """The model whose piece ``i`` is ``tokens[i]``, with identity normalisation.
@@ -68,6 +71,18 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
+def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in arrays of about :data:`BYTES_PER_SLICE`, which bounds the memory spent on them."""
+    for batch in batches:
+        n_rows = len(batch) * BYTES_PER_SLICE // (batch.nbytes + 1) + 1
+        yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
+
+
+def pack(id_lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list as little-endian unsigned 32-bit integers."""
+    return pa.array((ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists), pa.binary())
+
+
 class Encoder(dict):
     """Encodes batches of texts. As a dictionary, it maps the pre-tokens seen lately to their packed ids."""
 
@@ -75,7 +90,7 @@ class Encoder(dict):
         super().__init__()
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._unknown = self._processor.unk_id()
-        self._pre_tokens = regex.compile(pattern).findall
+        self._pre_tokens = partial(regex.compile(pattern).findall, concurrent=False)
 
     def __missing__(self, pre_token: str) -> bytes:
         piece = _piece(pre_token.encode())
@@ -107,7 +122,8 @@ class Decoder:
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list; null if the list is null or holds anything but ids of the vocabulary."""
-        ids = id_lists.values
+        offsets = id_lists.offsets.to_numpy()
+        ids = id_lists.values[offsets[0] : offsets[-1]]
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         tokens = self._tokens.take(pc.if_else(known, ids, None))
-        return pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, tokens, mask=id_lists.is_null()), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], tokens, mask=id_lists.is_null()), b"")

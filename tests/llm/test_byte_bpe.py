@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from cohortkit.llm import jobs, piece_model
-from cohortkit.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, packed
+from cohortkit.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from cohortkit.runtime import local_table
 from tests.llm.corpora import odd_documents, table, with_clashing_columns
 from tests.support import physical_plan, rows, stored
@@ -30,7 +30,7 @@ def tokenizer(spark):
 def expected_ids():
     lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def encoded(tokenizer, texts):
@@ -44,12 +44,13 @@ def test_sample_digests(spark, sample_dir, expected_ids):
         return identifier, len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)
 
     found = jobs.token_digests(spark, sample_dir)
-    assert physical_plan(found).count("encode(") == 1
+    assert physical_plan(found).count("round_trip(") == 1
     assert rows(found) == [digests(*doc) for doc in rows(stored(sample_dir, "documents").select(["doc_id", "text"]))]
 
 
 def test_awkward_mixtures_of_scripts_and_white_space(tokenizer, expected_ids):
-    pieces = [*" \t\n\r\x0b\x1c\x1f\x85\xa0  ​﻿▁\0'é́²٣漢🙂Ā", "  ", "'s", "'LL", "<unk>", "aaa"]
+    spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0\u2003\u2028\u200b\ufeff"
+    pieces = [*spaces, *"▁\0'é\u0301²٣漢🙂Ā", "  ", "'s", "'LL", "<unk>", "aaa"]
     draw = random.Random(0)
     texts = ["".join(draw.choices([*pieces, "<|endoftext|>", "12", " the"], k=12)) for _ in range(3_000)]
     assert encoded(tokenizer, texts) == list(map(expected_ids, texts))
@@ -71,15 +72,29 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, expected_ids, docs):
     found = with_clashing_columns(table(spark, docs)).withColumn("ids", tokenizer.encode(F.col("text")))
     expected = [(identifier, expected_ids(text or ""), (text or "").encode()) for identifier, text in docs]
     assert rows(found.select("doc_id", "ids", tokenizer.decode(F.col("ids")))) == rows(expected)
+    both = table(spark, docs).withColumn("tokens", tokenizer.round_trip(F.col("text")))
+    assert rows(both.select("doc_id", "tokens.*")) == rows(expected)
+
+
+def test_packed_ids_are_little_endian(spark):
+    packed = ByteBpe.from_tokens([*BYTES, b"ab"]).encode(F.lit("ab!"), packed=True)
+    assert spark.range(1).select(packed).first()[0] == b"\0\1\0\0!\0\0\0"
+
+
+def test_slices_of_a_batch_decode_as_the_whole_does(monkeypatch):
+    monkeypatch.setattr(piece_model, "BYTES_PER_SLICE", 10)
+    decoder = piece_model.Decoder(ByteBpe.from_tokens(BYTES).model)
+    slices = list(piece_model.in_slices([pa.array([[97, 98], None, [], [99]] * 3)]))
+    assert len(slices) > 3
+    assert pa.concat_arrays(map(decoder.decode, slices)).to_pylist() == [b"ab", None, b"", b"c"] * 3
 
 
 def test_broken_input_has_defined_results(spark):
     plain = ByteBpe.from_tokens(BYTES)
     id_lists = local_table(spark, list(enumerate([None, [256], [-1], [None], [], [255, 0]])), "at int, ids array<int>")
     assert [row[1] for row in rows(id_lists.select("at", plain.decode(F.col("ids"))))] == [None] * 4 + [b"", b"\xff\0"]
-    assert id_lists.where("at = 0").select(packed(F.col("ids"))).first()[0] is None
     # A deliberately corrupted text: its second byte is not UTF-8.
     corrupted = F.unhex(F.lit("61FF")).cast("string")
-    assert spark.range(1).select(plain.encode(corrupted)).first()[0] == list("a�".encode())
+    assert spark.range(1).select(plain.encode(corrupted)).first()[0] == list("a\ufffd".encode())
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe.from_tokens(BYTES[1:])
