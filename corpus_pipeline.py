@@ -20,6 +20,9 @@ from cohortkit.llm.language.identifier import LanguageIdentifier
 from cohortkit.runtime import Scratch, spread
 from cohortkit.sources.tables import read_table
 
+# The probability that a document must have of being in one language.
+MIN_LANGUAGE_SCORE = 0.65
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the column ``lang`` and drop the documents that are not likely in any one.
@@ -27,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without a letter are always dropped, and so is everything if no document has a label.
     """
     docs = spread(docs)
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
+    return LanguageIdentifier.fit(docs).drop_rejected(docs, min_score=MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,15 +53,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
-    tokenizer, ids = default_tokenizer(spark), F.col("token_ids")
+    tokens = default_tokenizer(spark).round_trip(F.col("text"))
     return (
         spread(docs)
-        .select("doc_id", "text", tokenizer.encode(F.col("text")).alias("token_ids"))
+        .select("doc_id", "text", tokens.alias("tokens"))
         .select(
             "doc_id",
-            ids,
-            F.size(ids).cast("long").alias("n_tokens"),
-            (tokenizer.decode(ids) == or_empty(F.col("text")).cast("binary")).alias("round_trip"),
+            F.col("tokens.ids").alias("token_ids"),
+            F.size("tokens.ids").cast("long").alias("n_tokens"),
+            (F.col("tokens.decoded") == or_empty(F.col("text")).cast("binary")).alias("round_trip"),
         )
     )
 
