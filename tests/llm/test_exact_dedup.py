@@ -11,7 +11,7 @@ from tests.llm.corpora import odd_documents, prose, table, with_clashing_columns
 from tests.support import assert_matches_sql, physical_plan, rows
 
 # A third of the rows are copies of one text, and another third begin alike.
-SKEWED = [(at, [" " * (at % 5) + "hot text", "a" * 99 + str(at), prose(3, at // 6)][at % 3]) for at in range(100, 1_000)]
+SKEWED = [(at, [" " * (at % 5) + "hot text", "a" * 99 + str(at), prose(3, at // 6)][at % 3]) for at in range(900)]
 
 
 def test_samples_match_the_sql(spark, sample_dir):
@@ -29,7 +29,7 @@ def test_both_forms_match_the_sql(spark, data, docs):
 
 
 def test_the_longest_spelling_stays_and_then_the_smallest_id(spark):
-    docs = table(spark, [(1, "ab"), (3, "a b"), (2, "a\tb"), (None, "ab\n"), (4, "a b"), (5, "AB")])
+    docs = table(spark, [(1, "ab"), (3, "a b"), (2, "a\tb"), (None, "ab\n"), (4, "a\u00a0b"), (5, "AB")])
     found = find_copies(docs).select("doc_id", "keep_id", "group_size", "kept")
     copies = [(None, 2, 4, False), (1, 2, 4, False), (2, 2, 4, True), (3, 2, 4, False)]
     assert rows(found) == [*copies, (4, 4, 1, True), (5, 5, 1, True)]

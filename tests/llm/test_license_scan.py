@@ -33,7 +33,7 @@ def test_samples_equal_exhaustive_containment(spark, sample_dir):
 
 def test_every_wording_is_found_at_every_offset_and_names_only_its_licence(spark, scanner):
     cases = [(name, wording, offset) for name, wording in WORDINGS for offset in range(7)]
-    docs = [(at, f"{prose(offset, at)} {text.upper()} {prose(at % 2, 0)}") for at, (_, text, offset) in enumerate(cases)]
+    docs = [(at, f"{prose(lead, at)} {text.upper()} {prose(at % 2, 0)}") for at, (_, text, lead) in enumerate(cases)]
     found = scanner.matches(table(spark, docs)).select("doc_id", "license", "containment", "first_word")
     assert rows(found) == [(at, name, 1.0, offset) for at, (name, _, offset) in enumerate(cases)]
 

@@ -10,7 +10,7 @@ from cohortkit.llm.documents import literal_table
 from cohortkit.llm.url_filter import judge_pages
 from cohortkit.runtime import local_table
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -67,7 +67,7 @@ def test_blocks_reach_all_aliases_but_explicitly_allowed_ones(spark):
 
 def test_links_are_resolved_as_a_browser_does(spark):
     base = "http://a.test/b/c/d?q"
-    links = ["g", "./g", "g/", "/g", "//g.test/", "?y", "g?y/../x", "#s", "", ".", "..", "../..", "../../../g", "g/../h"]
+    links = ["", *"g ./g g/ /g //g.test/ ?y g?y/../x #s . .. ../.. ../../../g g/../h".split()]
     found = local_table(spark, [[link] for link in [*links, "mailto:x"]], "link string")
     found = dict(found.select("link", urls.resolved(F.col("link"), F.lit(base))).collect())
     expected = {link: urldefrag(urljoin(base, link)).url.removeprefix("http") for link in links}
