@@ -23,7 +23,7 @@ def shingle_set(text: str, size: int) -> np.ndarray:
 
     A text with fewer words is one shingle, and a text without words has none.
     """
-    words = _WORD.findall(text.lower())
+    words = _WORD.findall(text.lower(), concurrent=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), SHINGLE_TYPE, len(words))
     shingles = hashes
     for extra in range(1, min(size, len(words))):
