@@ -6,6 +6,9 @@ edges are the pages' true identities, so a mirror or a short link cannot bring b
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +16,15 @@ from cohortkit.functions.columns import named
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.documents import or_empty
 from cohortkit.llm.groups import with_group_totals
-from cohortkit.llm.urls import address_of, alias_links, host_of, parent_domains, path_of, resolved
+from cohortkit.llm.urls import address_of, alias_links, host_of, path_of, resolved
 from cohortkit.operators.joins import Lookup
 from cohortkit.runtime import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Of the rules that fit, the greatest decides.
+_RANKED_RULE = "struct<length: int, allows: boolean, rule: string, prefix: string, verdict: string>"
+
 
 def judge_pages(
     pages: DataFrame,
@@ -57,53 +63,62 @@ def judge_pages(
     links = located.select(F.col("address").alias("source"), F.explode("links").alias("link"))
     if redirects is not None:
         links = links.union(redirects)
+    index = _RuleIndex.of(rules)
     with Scratch() as scratch:
         source = F.col("source")
         edges = links.select(address_of(source).alias("source"), resolved(F.col("link"), source).alias("target"))
-        edges = scratch.store(edges).dropna()
-        aliases = edges.select(F.explode(F.array("source", "target")).alias("address")).distinct()
-        aliases = aliases.withColumns({"host": host_of(F.col("address")), "path": path_of(F.col("address"))})
-        rulings = materialize(_rulings(located.select("host", "path").union(aliases.select("host", "path")), rules))
-        tainted = materialize(_aliases_of_blocked(aliases.join(rulings, ["host", "path"], "left"), edges))
+        tainted = Lookup.of(materialize(_aliases_of_blocked(scratch.store(edges).dropna(), index)), ["address"])
 
     blocked_alias = F.when(F.col("rule").isNull(), F.substr("blocked_alias", F.lit(len("://") + 1)))
-    return (
-        located.join(rulings, ["host", "path"], "left")
-        .join(tainted, "address", "left")
-        .select(
-            F.col("id").alias(id_column),
-            "host",
-            "path",
-            "rule",
-            F.coalesce("verdict", F.when(blocked_alias.isNull(), ALLOW).otherwise(BLOCK)).alias("verdict"),
-            blocked_alias.alias("blocked_alias"),
-        )
+    return index.with_rulings(tainted.attach(located, "left")).select(
+        F.col("id").alias(id_column),
+        "host",
+        "path",
+        "rule",
+        F.coalesce("verdict", F.when(blocked_alias.isNull(), ALLOW).otherwise(BLOCK)).alias("verdict"),
+        blocked_alias.alias("blocked_alias"),
     )
 
 
-def _rulings(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding ``rule`` and its ``verdict`` for each ``host`` and ``path`` that any rule fits."""
-    rules = rules.select(
-        host_of(F.concat(F.lit("://"), "host")).alias("domain"), or_empty(F.col("path")).alias("prefix"), "verdict"
-    ).where((F.col("domain") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    max_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = places.withColumn("domain", F.explode(parent_domains(F.col("host"), max_labels)))
-    rule = F.concat("domain", "prefix")
-    precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
-    return (
-        Lookup.of(rules, ["domain"])
-        .attach(domains)
-        .where(F.col("path").startswith(F.col("prefix")))
-        .groupBy("host", "path")
-        .agg(F.max(precedence).alias("best"))
-        .select("host", "path", "best.rule", "best.verdict")
-    )
+@dataclass(frozen=True)
+class _RuleIndex:
+    """The rules of each domain, in one lookup for every number of labels that a domain has.
+
+    A host meets each lookup with its ending of that length, so its row is neither copied nor regrouped.
+    """
+
+    by_labels: Mapping[int, Lookup]
+
+    @classmethod
+    def of(cls, rules: DataFrame) -> _RuleIndex:
+        domain, prefix, verdict = host_of(F.concat(F.lit("://"), "host")), or_empty(F.col("path")), F.col("verdict")
+        rule = F.concat(domain, prefix)
+        ranked = F.struct(F.length(rule), verdict == ALLOW, rule, prefix, verdict).cast(_RANKED_RULE)
+        domains = materialize(
+            rules.where((domain != "") & verdict.isin(ALLOW, BLOCK))
+            .groupBy(domain.alias("domain"))
+            .agg(F.collect_set(ranked).alias("rules"))
+            .withColumn("labels", F.size(F.split("domain", r"\.")))
+        )
+        lengths = sorted(row.labels for row in domains.select("labels").distinct().collect())
+        return cls({n: Lookup.of(domains.where(F.col("labels") == n).drop("labels"), ["domain"]) for n in lengths})
+
+    def with_rulings(self, places: DataFrame) -> DataFrame:
+        """Add the deciding ``rule`` of each ``host`` and ``path`` and its ``verdict``; null where none fits."""
+        fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
+        places = places.withColumn("best", F.lit(None).cast(_RANKED_RULE))
+        for labels, lookup in self.by_labels.items():
+            endings = places.withColumn("domain", F.substring_index("host", ".", -labels))
+            places = lookup.attach(endings, "left", costly=True)
+            places = places.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("domain", "rules")
+        return places.select("*", "best.rule", "best.verdict").drop("best")
 
 
-def _aliases_of_blocked(aliases: DataFrame, edges: DataFrame) -> DataFrame:
+def _aliases_of_blocked(edges: DataFrame, index: _RuleIndex) -> DataFrame:
     """Each ``address`` whose component holds a blocked one, with the first of those as ``blocked_alias``."""
     address = F.col("address")
     components = connected_components(edges).withColumnRenamed("node", "address")
-    members = aliases.join(components, "address", "left").withColumn("component", F.coalesce("component", address))
+    members = components.union(components.select(F.col("component").alias("address"), "component").distinct())
+    judged = index.with_rulings(members.withColumns({"host": host_of(address), "path": path_of(address)}))
     first_blocked = F.min(F.when(F.col("verdict") == BLOCK, address)).alias("blocked_alias")
-    return with_group_totals(members, "component", address, first_blocked).select(address, "blocked_alias").dropna()
+    return with_group_totals(judged, "component", address, first_blocked).select(address, "blocked_alias").dropna()

@@ -37,11 +37,6 @@ def address_of(url: Column) -> Column:
     return F.concat(F.lit("://"), F.nullif(host_of(url), F.lit("")), path, F.regexp_extract(url, _HOST_PATH_QUERY, 3))
 
 
-def parent_domains(host: Column, max_labels: int) -> Column:
-    """The host's endings of 1 to ``max_labels`` labels: ``net``, ``example.net`` and so on."""
-    return F.array_distinct(F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, max_labels + 1))))
-
-
 def alias_links(html: Column) -> Column:
     """The targets, as written, of a page's canonical links and refresh redirects."""
     tags = F.regexp_extract_all(or_empty(html), F.lit(_HEAD_TAG), 1)
