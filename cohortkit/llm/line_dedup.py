@@ -59,11 +59,13 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Every row, its text without the lines of recurring templates, plus ``n_lines`` and ``n_dropped``.
 
-    With ``keep_first``, the first document to use a template keeps its lines. Lines end at ``\\n`` and
-    may be of any length; blank ones always stay. A null text stays null and, like an empty one, has no
-    lines. Rows that repeat both id and text are one document; a null id is an id like any other.
-    Other columns pass through, except that the two new ones replace their namesakes. An empty table
-    gives an empty result.
+    With ``keep_first``, the first document to use a template keeps its lines. Without it, remove copies
+    first, or a text that has enough of them loses every line.
+
+    Lines end at ``\\n`` and may be of any length; blank ones always stay. A null text stays null and, like
+    an empty one, has no lines. Rows that repeat both id and text are one document; a null id is an id like
+    any other. Other columns pass through, except that the two new ones replace their namesakes. An empty
+    table gives an empty result.
     """
     rows = keyed(docs, id_column, text_column)
     with Scratch() as scratch:
