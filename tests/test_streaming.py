@@ -78,3 +78,15 @@ def test_online_centres_follow_a_drift_and_resume_exactly(spark, data, output_di
     arrive((0.5, 55), (0.9, 200))
     # The three batches now weigh 25, 50 and 100, which puts the mean of 20, 20 and 55 at 40.
     assert np.allclose(run(), [(0.5, 40, 175, 3), (0.9, 200, 175, 3)], rtol=0.01)
+
+
+def test_online_centres_do_not_depend_on_files_that_are_yet_to_come(spark, samples, data, tmp_path):
+    seekers = stored(samples / "sf0.001", "job_seekers").sort_by("training_hours")
+
+    def run(name):
+        return job_seekers.stream_online_kmeans(spark, data.path, str(tmp_path / name), files_per_batch=1)
+
+    data.add("job_seekers", seekers[:100])
+    run("restarted")
+    data.add("job_seekers", seekers[100:])
+    assert_same_rows(run("restarted"), run("at once"))
