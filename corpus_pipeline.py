@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the last return those rows with their columns unchanged, whatever other columns there are. Null and
 empty texts go in the first stage, repeated rows in the second; null and repeated ids pass through.
 Texts of any length are processed whole, and an empty table stays empty.
+
+The stages that run Python lower the size of Arrow batches for the session, unless it has set one itself.
 """
 
 from __future__ import annotations
@@ -23,12 +25,21 @@ from cohortkit.sources.tables import read_table
 # The probability that a document must have of being in one language.
 MIN_LANGUAGE_SCORE = 0.65
 
+# Spark's default batches of 64 MB leave every executor holding much more memory outside its heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the column ``lang`` and drop the documents that are not likely in any one.
 
     Texts without a letter are always dropped, and so is everything if no document has a label.
     """
+    _use_small_batches(spark)
     docs = spread(docs)
     return LanguageIdentifier.fit(docs).drop_rejected(docs, min_score=MIN_LANGUAGE_SCORE)
 
@@ -40,6 +51,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    _use_small_batches(spark)
     return JaccardJoin.of(spread(docs)).drop_near_copies()
 
 
@@ -53,6 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as the empty one.
     """
+    _use_small_batches(spark)
     tokens = default_tokenizer(spark).round_trip(F.col("text"))
     return (
         spread(docs)
