@@ -184,26 +184,6 @@ def _nodes(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """For each ``node`` that shares a bucket, its ``seats``: the tiles it belongs to, with side and band."""
-    width, band = similarity.band_rows * VALUE_TYPE.itemsize, F.col("band")
-    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))).select(
-        "node", "size", "band", F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket")
-    )
-    n_blocks = F.ceil(F.greatest(F.count("*") / NODES_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK))
-    buckets = bands.groupBy("bucket").agg(F.count("*").alias("n_nodes"), n_blocks.alias("n_blocks"))
-    shared = scratch.store(buckets.where(F.col("n_nodes") > 1).drop("n_nodes"))
-
-    def seat(other: Column) -> Column:
-        own = F.pmod(F.xxhash64("node"), "n_blocks")
-        tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-        side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH)
-        return F.struct(tile.alias("tile"), side.alias("side"), band)
-
-    seats = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), seat)
-    return bands.join(shared, "bucket").groupBy("node").agg(F.flatten(F.collect_list(seats)).alias("seats"))
-
-
 def _in_tiles(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     # An explicit count, because adaptive execution would merge tasks by bytes and not by pairs.
     tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
