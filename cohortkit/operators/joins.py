@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ def balanced_join(
     Both sides are counted by key first. The rows of a heavy key are hashed into slices, and every
     left slice meets every right slice in a tile of its own, so each pair still arises exactly once.
     Adaptive execution cannot do this alone: it sees the bytes that go into a join, not the rows that
-    come out. With ``match_nulls``, null keys equal each other.
+    come out. A flood of identical rows, which no hash can part, is counted and dealt out in shares.
+    With ``match_nulls``, null keys equal each other.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a balanced join is 'inner' or 'left', not {how!r}")
@@ -55,7 +56,9 @@ def balanced_join(
         return left.join(right, list(on), how)
     left = _tiled(left, on, grids, own="_left_slice", other="_right_slice")
     right = _tiled(right, on, grids, own="_right_slice", other="_left_slice")
-    return left.join(right, [*on, *_TILE], how).drop(*_TILE)
+    joined = left.join(right, [*on, *_TILE], how).drop(*_TILE)
+    # Copies come back only after the join, or a side that looks small in its shuffle might be broadcast with them.
+    return reduce(_repeated, [f"{side}_copies" for side in _TILE if f"{side}_copies" in joined.columns], joined)
 
 
 def _with_equal_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +77,7 @@ def _key_hash(on: Sequence[str]) -> Column:
 
 
 def _heavy_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], slice_right: bool) -> DataFrame | None:
-    """How many slices each side of the heaviest keys needs, by key hash; None if no key is heavy.
+    """The number and the size of the slices on each side of the heaviest keys, by key hash; None if none is heavy.
 
     A key beyond the heaviest :data:`MAX_TILED_KEYS` is joined whole. It then makes up less than one
     part in that many of the work.
@@ -92,27 +95,71 @@ def _heavy_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str], slice
     tiles = F.least(F.ceil(work / ROWS_PER_TILE), F.lit(TILES_PER_PARTITION * shuffle_partitions(spark)))
     # Square tiles copy the fewest rows.
     left_slices = F.least(tiles, F.ceil(F.sqrt(tiles * (m + 1) / (n + 1)))) if slice_right else tiles
-    grids = heavy.select(
-        "_key_hash", left_slices.alias("_left_slices"), F.ceil(tiles / left_slices).alias("_right_slices")
-    ).toArrow()
-    return spark.createDataFrame(grids) if grids.num_rows else None
+    right_slices = F.ceil(tiles / left_slices)
+    return _fetched(
+        heavy.select(
+            "_key_hash",
+            left_slices.alias("_left_slices"),
+            right_slices.alias("_right_slices"),
+            F.ceil(m / left_slices).alias("_left_slice_rows"),
+            F.ceil(n / right_slices).alias("_right_slice_rows"),
+        )
+    )
+
+
+def _fetched(few_rows: DataFrame) -> DataFrame | None:
+    """At most :data:`MAX_TILED_KEYS` rows, computed once and marked for broadcast; None if there are none."""
+    found = few_rows.toArrow()
+    return F.broadcast(few_rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
 def _tiled(df: DataFrame, on: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side and copy it to every slice of the other side."""
     keys, columns = [named(key) for key in on], [named(name) for name in df.columns]
     own_slices, other_slices = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
+    sliced = (
+        df.join(grids, _key_hash(on) == F.col("_key_hash"), "left")
+        .withColumn("_row_hash", F.xxhash64(*columns))
+        .withColumn(own, F.pmod("_row_hash", own_slices))
+    )
     return (
-        df.join(F.broadcast(grids), _key_hash(on) == F.col("_key_hash"), "left")  # At most MAX_TILED_KEYS rows.
-        .select(
-            *columns,
-            F.pmod(F.xxhash64(*columns), own_slices).alias(own),
-            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(other),
-        )
+        _with_floods_dealt(sliced, own)
+        .withColumn(other, F.explode(F.sequence(F.lit(0), other_slices - 1)))
+        .drop("_row_hash", *grids.columns)
         .repartition(shuffle_partitions(df.sparkSession), *keys, *_TILE)
     )
 
 
+def _with_floods_dealt(sliced: DataFrame, side: str) -> DataFrame:
+    """Replace identical rows that would overfill their slice by one row in every slice, with its share of them.
+
+    Unlike a random slice, a share is the same when a task runs again. The column ``<side>_copies`` is added
+    only if there are such rows.
+    """
+    n_slices, copies = F.col(f"{side}s"), f"{side}_copies"
+    repeats = sliced.where(n_slices > 1).groupBy("_row_hash", f"{side}_rows").count()
+    largest = repeats.where(F.col("count") > F.col(f"{side}_rows")).orderBy(F.desc("count")).limit(MAX_TILED_KEYS)
+    floods = _fetched(largest.select("_row_hash"))
+    if floods is None:
+        return sliced
+    shares = (
+        sliced.join(floods, "_row_hash", "semi")
+        .groupBy(*map(named, sliced.drop(side).columns))
+        .agg(F.count("*").alias(copies))
+        .withColumn(side, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .withColumn(copies, F.expr(f"({copies} + {side}) DIV {side}s"))
+        .where(F.col(copies) > 0)
+    )
+    return sliced.join(floods, "_row_hash", "anti").withColumn(copies, F.lit(1)).unionByName(shares)
+
+
+def _repeated(df: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as that column says, in two steps so that no array grows with the number."""
+    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(ROWS_PER_TILE))
+    run = F.sequence(F.lit(1), F.least(F.col(copies) - F.col("_start"), F.lit(ROWS_PER_TILE)))
+    return df.withColumn("_start", F.explode(starts)).withColumn(copies, F.explode(run)).drop("_start", copies)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A measured table that other rows are matched against.

@@ -78,6 +78,25 @@ def test_a_balanced_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, how)
     assert largest_share_of_a_task(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_identical_rows_of_a_hot_key_are_spread_too(skewed, how):
+    def mostly_identical(table, name):
+        return table.withColumn(name, F.when((F.col("key") != -1) | (F.col(name) % 45 == 0), F.col(name)))
+
+    left, right = map(mostly_identical, skewed, "ab")
+    joined = joins.balanced_join(left, right, ["key"], how)
+    assert joined.columns == ["key", "a", "b"]
+    assert rows(joined) == rows(left.join(right, "key", how))
+    assert largest_share_of_a_task(joined) < 0.3
+
+
+def test_a_flood_without_partners_survives_a_left_join(spark):
+    flood = spark.range(5_003).select(F.lit(1).alias("key"), F.lit("same").alias("count"))
+    joined = joins.balanced_join(flood, local_table(spark, [(2, 2)], "key int, b int"), ["key"], "left")
+    assert rows(joined) == [(1, "same", None)] * 5_003
+    assert largest_share_of_a_task(joined) < 0.3
+
+
 def test_keys_of_different_widths_still_meet(skewed):
     left, right = skewed[0].withColumn("key", F.col("key").cast("int")), skewed[1]
     assert rows(joins.balanced_join(left, right, ["key"])) == rows(left.join(right, "key"))
