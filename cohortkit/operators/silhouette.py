@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import field_of, named
 from cohortkit.operators.blocks import TIE_TOLERANCE, DenseBlock
-from cohortkit.runtime import materialize
+from cohortkit.runtime import Scratch, materialize
 
 # The coordinates of cluster means in one page: 8 MB of doubles.
 MAX_PAGE_VALUES = 1 << 20
@@ -38,15 +38,23 @@ def with_silhouettes(points: DataFrame, label: str, width: int) -> DataFrame:
 
     Rows need a non-null label and a ``point`` of ``width`` finite doubles. A point alone in its
     cluster scores 0; with a single cluster both columns are null. Moments are sent to the tasks in
-    pages of bounded size, so there may be any number of labels.
+    pages of bounded size, so there may be any number of labels. Each further page costs a pass over
+    the points, of which only the latest copy is kept.
     """
     label_type = field_of(points, label).dataType.simpleString()
     result_type = f"to_own double, own_size bigint, to_other double, other {label_type}"
     scored = points.withColumn("_best", F.lit(None).cast(f"struct<{result_type}>"))
-    for number, page in enumerate(_pages(_moments(points, label), max(1, MAX_PAGE_VALUES // width))):
-        scored = materialize(scored) if number else scored
-        scored = scored.withColumn("_new", _compare_with(page, named(label), result_type))
-        scored = scored.withColumn("_best", _combined(F.col("_best"), F.col("_new"))).drop("_new")
+    with Scratch() as scratch:
+        stored = []
+        for number, page in enumerate(_pages(_moments(points, label), max(1, MAX_PAGE_VALUES // width), scratch)):
+            if number:
+                scored = scratch.store(scored)
+                scratch.release(*stored)
+                stored = [scored]
+            scored = scored.withColumn("_new", _compare_with(page, named(label), result_type))
+            scored = scored.withColumn("_best", _combined(F.col("_best"), F.col("_new"))).drop("_new")
+        for table in stored:
+            scratch.keep(table)
     best = F.col("_best")
     return scored.withColumns(
         {"silhouette": silhouette(best["to_own"], best["own_size"], best["to_other"]), "neighbor_label": best["other"]}
@@ -77,12 +85,12 @@ def _moments(points: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _pages(moments: DataFrame, labels_per_page: int) -> Iterator[pa.Table]:
+def _pages(moments: DataFrame, labels_per_page: int, scratch: Scratch) -> Iterator[pa.Table]:
     head = moments.limit(labels_per_page + 1).toArrow()
     if head.num_rows <= labels_per_page:
         yield head
         return
-    moments = materialize(moments)
+    moments = scratch.store(moments)
     n_pages = math.ceil(moments.count() / labels_per_page)
     for number in range(n_pages):
         yield moments.where(F.pmod(F.xxhash64("label"), F.lit(n_pages)) == number).toArrow()

@@ -174,7 +174,10 @@ def test_coinciding_clusters_score_zero_and_name_the_lowest_neighbour(spark):
 def test_silhouettes_do_not_depend_on_how_labels_are_paged(spark, awkward_dir, monkeypatch):
     whole = rows(clustering.silhouette_per_row(spark, awkward_dir))
     monkeypatch.setattr(silhouette, "MAX_PAGE_VALUES", 3 * 64)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert_same_rows(clustering.silhouette_per_row(spark, awkward_dir), whole)
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 def test_earlier_batches_fade(spark):
