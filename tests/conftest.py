@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         # Far from UTC, so that code which leans on the session's time zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # With tables this small, much of the time goes into compiling plans; these let the tests share the code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
