@@ -1,4 +1,4 @@
 """A similarity self-join on word n-grams, with Bayesian pruning of its candidates.
 
-``join`` and ``seating`` hold the Spark jobs; ``sketches``, ``pruning`` and ``tiles`` run inside their tasks.
+``join``, ``seating`` and ``cores`` hold the Spark jobs; ``sketches``, ``pruning`` and ``tiles`` run inside their tasks.
 """

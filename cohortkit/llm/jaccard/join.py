@@ -5,6 +5,7 @@
 2. Nodes that share a MinHash band are candidates, and meet in tiles of bounded size.
 3. Inside the tiles, candidates are pruned on their signatures alone.
 4. Only the nodes that still have a candidate get their shingles, and their pairs are verified exactly.
+   In a crowded bucket, the pairs within a core of very close nodes are verified all at once.
 
 Pairs exist only inside a task. What leaves it is one row a node, unless the pairs are asked for.
 """
@@ -12,7 +13,7 @@ Pairs exist only inside a task. What leaves it is one row a node, unless the pai
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import xxhash
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.documents import id_order, keyed, with_findings
 from cohortkit.llm.groups import with_group_totals
-from cohortkit.llm.jaccard import seating
+from cohortkit.llm.jaccard import cores, seating
 from cohortkit.llm.jaccard.pruning import Similarity
 from cohortkit.llm.jaccard.sketches import MinHash, shingle_set
 from cohortkit.llm.jaccard.tiles import Batches, TileSearch
@@ -84,7 +85,7 @@ class JaccardJoin:
         other rows that are directly linked to this one, copies included.
         """
         with Scratch() as scratch:
-            links = self._links(seating.every_tile(self.entries), scratch)
+            links = self._counted_links(scratch)
             linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
             nodes = self._with_first_keys(connected_components(links.select("node", "root")), scratch)
             n_links = (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -113,19 +114,39 @@ class JaccardJoin:
     def _contenders(self, seats: DataFrame, scratch: Scratch) -> DataFrame:
         """Prune the tiles, and give the rows that still have a candidate their shingles."""
         search, shingles = TileSearch(self.similarity), _shingles(F.col("text"), self.similarity)
-        candidates = seats.join(self.nodes, "node").select("node", "size", "signature", F.inline("seats"))
+        candidates = seats.join(self.nodes, "node").select("node", "core", "size", "signature", F.inline("seats"))
         left_over = _in_tiles(candidates, search.contenders, "tile long, side int, band int, node long")
         seats = left_over.groupBy("node").agg(F.collect_list(F.struct("tile", "side", "band")).alias("seats"))
-        wanted = scratch.store(seats.join(self.nodes, "node"))
+        shingled = self._with_texts(seats, scratch).withColumn("shingles", shingles)
+        return shingled.select("node", "core", "size", "signature", "copies", "shingles", F.inline("seats"))
+
+    def _with_texts(self, chosen: DataFrame, scratch: Scratch) -> DataFrame:
+        """Give rows of different nodes the columns of their node and its ``text``."""
+        wanted = scratch.store(chosen.join(self.nodes, "node"))
         texts = Lookup.of(wanted.select("key"), ["key"]).attach_unique(self.rows.drop("row"), "semi").distinct()
-        shingled = texts.join(wanted, "key").withColumn("shingles", shingles)
-        return shingled.select("node", "size", "signature", "copies", "shingles", F.inline("seats"))
+        return texts.join(wanted, "key")
 
     def _links(self, seats: DataFrame, scratch: Scratch) -> DataFrame:
         """The stored summaries of the links in those tiles."""
         contenders, search = self._contenders(seats, scratch), TileSearch(self.similarity)
         return scratch.store(_in_tiles(contenders, search.summaries, "node long, linked long, root long"))
 
+    def _counted_links(self, scratch: Scratch) -> DataFrame:
+        """The summaries of all links, each counted once: by the size of a core, or else in a tile."""
+        crowded = seating.crowded(self.entries)
+        if crowded.isEmpty():
+            return self._links(seating.every_tile(self.entries), scratch)
+        shingles = _shingle_array(F.col("text"), self.similarity).alias("shingles")
+        members = self._with_texts(cores.crowds(crowded), scratch).select("node", "crowd", "copies", shingles)
+        in_cores = scratch.store(cores.core_links(scratch.store(members), self.similarity.threshold, scratch))
+
+        def with_core(rows: DataFrame, name: str) -> DataFrame:
+            return rows.join(in_cores.drop("linked"), "node", "left").withColumn(name, F.coalesce("root", "node"))
+
+        seats = seating.tiles_with_outsiders(with_core(crowded, "component"), scratch)
+        seats = seats.union(seating.every_tile(seating.uncrowded(self.entries)))
+        return replace(self, nodes=with_core(self.nodes, "core"))._links(seats, scratch).union(in_cores)
+
     def _components(self, scratch: Scratch) -> DataFrame:
         """Connect nearby blocks first, and then compare the rest of a bucket only where that left a gap."""
         components = connected_components(self._links(seating.nearby_tiles(self.entries), scratch).drop("linked"))
@@ -174,13 +195,29 @@ def _shingles(text: Column, similarity: Similarity) -> Column:
     return shingles(F.make_valid_utf8(text))
 
 
+def _shingle_array(text: Column, similarity: Similarity) -> Column:
+    """The shingle set as an array for Spark's own functions, where :func:`_shingles` packs it for the tiles."""
+    shingle_words = similarity.shingle_words
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = [shingle_set(value.as_py(), shingle_words).view("<i8") for value in texts]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return shingles(F.make_valid_utf8(text))
+
+
 def _nodes(members: DataFrame) -> DataFrame:
-    """One numbered row for each different shingle set. The numbers hold once the table is stored."""
+    """One numbered row for each different shingle set, at first in a ``core`` of its own.
+
+    The numbers hold once the table is stored.
+    """
     return (
         members.where(F.col("size") > 0)
         .groupBy("digest", "size", "signature")
         .agg(_first_key().alias("key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("core", F.col("node"))
     )
 
 

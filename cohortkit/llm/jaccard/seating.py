@@ -52,6 +52,11 @@ def crowded(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("n_blocks") > REACH + 1)
 
 
+def uncrowded(entries: DataFrame) -> DataFrame:
+    """The entries that are not :func:`crowded`."""
+    return entries.where(F.col("n_blocks") <= REACH + 1)
+
+
 def tiles_with_outsiders(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """Seats in which two nodes meet unless both lie in their bucket's largest ``component``."""
     largest = F.max(F.struct("n_nodes", "size", "component"))

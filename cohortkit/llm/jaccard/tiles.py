@@ -29,7 +29,8 @@ Batches = Iterator[pa.RecordBatch]
 class TileSearch:
     """Functions for ``mapInArrow`` over rows of ``tile``, ``side``, ``band``, ``node``, ``size`` and ``signature``.
 
-    Those that verify pairs also need each node's ``shingles`` and its number of ``copies``.
+    Two rows with the same ``core`` are known to be linked, and are not compared. The functions that verify pairs
+    also need each node's ``shingles`` and its number of ``copies``.
     """
 
     def __init__(self, similarity: Similarity):
@@ -60,11 +61,12 @@ class TileSearch:
 
     def _survivors(self, rows: pa.RecordBatch) -> np.ndarray:
         """The pairs of row indexes, in order of the first, that neither sizes nor signatures rule out."""
-        tiles, sides, bands, sizes = (rows[name].to_numpy() for name in ("tile", "side", "band", "size"))
+        tiles, sides, bands, sizes, cores = (rows[name].to_numpy() for name in ("tile", "side", "band", "size", "core"))
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), VALUE_TYPE)
         found = []
         for pairs in _candidates(tiles, sides):
             comparable = sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= self._threshold
+            comparable &= cores[pairs[0]] != cores[pairs[1]]
             found.append(self._pruner.survivors(signatures, bands, pairs[:, comparable]))
         return np.concatenate(found, axis=1)
 
