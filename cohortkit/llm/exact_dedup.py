@@ -5,13 +5,16 @@ texts neighbours, and each row is compared in full with the one before it. No ha
 two texts are equal.
 
 A splitter may fall inside a group of copies, which is how a huge group is spread over many tasks.
-The pieces of such a group are put together afterwards by comparing one text of each.
+The pieces of such a group are put together afterwards by comparing one text of each. No splitter
+can part copies that also share their id, so a flood of those is counted before the sort.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +28,18 @@ WHITESPACE = " \t\n\v\f\r"
 SAMPLE_PER_RANGE = 100
 MAX_SAMPLE = 1_000_000
 
+# The counted rows of a flood are written out again in shares of this size.
+REPEATS_PER_SHARE = 10_000
+
 # Splitters hold this many leading bytes; among texts that begin alike, hashes decide the range.
 _LEADING_BYTES = 16
 _HASH_DIGITS = 16
 # What a row costs a task besides its text, in bytes of text.
 _ROW_OVERHEAD = 256
 
+# The place and the weight of some rows, in order.
+Sample = Sequence[tuple[str, int]]
+
 
 def find_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, ignore: str = WHITESPACE
@@ -53,11 +62,12 @@ def find_copies(
             "position",
             "rank",
             "starts_run",
+            "repeats",
             F.sha2("content", 256).alias("text_sha256"),
             F.when(F.col("starts_run") & F.col("on_splitter"), F.col("content")).alias("content"),
         )
         .withColumn("run", F.count_if("starts_run").over(in_order))
-        .withColumns({"run_size": F.count("*").over(in_run), "run_best": F.min("rank").over(in_run)})
+        .withColumns({"run_size": F.sum("repeats").over(in_run), "run_best": F.min("rank").over(in_run)})
     )
     in_group = Window.partitionBy("content")
     # At most two pieces a range, which bounds both a group of this window and the broadcast.
@@ -68,13 +78,15 @@ def find_copies(
         F.min(F.struct("rank", "range")).over(in_group).alias("group_best"),
     )
     holds_best = F.coalesce(F.col("group_best.range") == F.col("range"), F.lit(True))
-    return runs.join(F.broadcast(pieces), ["range", "run"], "left").select(
-        F.col("rank.order.id").alias(id_column),
+    marks = runs.join(F.broadcast(pieces), ["range", "run"], "left").select(
+        F.col("rank.order.id").alias("id"),
         F.coalesce("group_best.rank", "run_best")["order"]["id"].alias("keep_id"),
         F.coalesce("group_size", "run_size").alias("group_size"),
         (F.col("starts_run") & holds_best).alias("kept"),
         "text_sha256",
+        "repeats",
     )
+    return marks.drop("repeats").union(_later_repeats(marks)).withColumnRenamed("id", id_column)
 
 
 def drop_copies(
@@ -89,29 +101,51 @@ def drop_copies(
     return firsts.where(~F.col("on_splitter")).select("row.*").union(of_split_groups.select("row.*"))
 
 
+def _later_repeats(marks: DataFrame) -> DataFrame:
+    """The rows that each mark stands for besides itself, none of them kept, spread over the tasks."""
+    first, last = F.col("first"), F.col("repeats") - 1
+    return (
+        marks.where(F.col("repeats") > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(REPEATS_PER_SHARE))))
+        .repartition(shuffle_partitions(marks.sparkSession), "text_sha256", "first")
+        .withColumn("repeat", F.explode(F.sequence(first, F.least(first + REPEATS_PER_SHARE - 1, last))))
+        .withColumn("kept", F.lit(False))
+        .drop("repeats", "first", "repeat")
+    )
+
+
 def _sorted_by_content(docs: DataFrame, id_column: str, text_column: str, ignore: str) -> DataFrame:
     """The packed rows in sorted ranges, with the best row of equal contents marked ``starts_run``.
 
-    Rows whose group may go on in another range are ``on_splitter``.
+    Rows whose group may go on in another range are ``on_splitter``. Each row stands for ``repeats`` rows of
+    its id and content, and is the best of them.
     """
     rows = docs.select(F.struct("*").alias("row"))
     identifier, text = F.col("row")[id_column], or_empty(F.col("row")[text_column])
     content = reduce(F.replace, map(F.lit, ignore), text).cast("binary")
     place = _place(content, identifier)
+    rank = F.struct((-F.length(text)).alias("shortness"), id_order(identifier).alias("order"))
 
-    splitters = _splitters(rows, place, F.octet_length(text) + _ROW_OVERHEAD)
+    n_ranges = shuffle_partitions(docs.sparkSession)
+    sample = _sample(rows, place, F.octet_length(text) + _ROW_OVERHEAD, n_ranges)
+    rows = rows.select("row", place.alias("place"), F.lit(1).alias("repeats"))
+    if floods := _floods(sample, n_ranges):
+        in_flood = F.col("place").isin(floods)
+        alike = rows.where(in_flood).groupBy("place", identifier.alias("id"), content.alias("content"))
+        counted = alike.agg(F.min_by("row", rank).alias("row"), F.count("*").alias("repeats"))
+        rows = rows.where(~in_flood).union(counted.select(rows.columns))
+
+    splitters = _splitters(sample, n_ranges)
     bounds = F.split(F.lit(",".join(splitters)), ",")
     group = F.substring("place", 1, 2 * _LEADING_BYTES + _HASH_DIGITS)
     below, above = (F.get(bounds, F.col("range") + step).startswith(group) for step in (-1, 0))
     ranges = (
-        rows.withColumn("place", place)
-        .withColumn("range", let(F.col("place"), lambda value: _count_up_to(bounds, len(splitters), value)))
-        .select("row", "range", F.coalesce(below | above, F.lit(False)).alias("on_splitter"))
+        rows.withColumn("range", let(F.col("place"), lambda value: _count_up_to(bounds, len(splitters), value)))
+        .select("row", "repeats", "range", F.coalesce(below | above, F.lit(False)).alias("on_splitter"))
         .repartitionById(len(splitters) + 1, "range")
     )
 
     # Normalising again is cheaper than shuffling every text in two forms.
-    rank = F.struct((-F.length(text)).alias("shortness"), id_order(identifier).alias("order"))
     by_content = Window.partitionBy("range").orderBy("content", "rank")
     return ranges.withColumns({"content": content, "rank": rank}).withColumns(
         {
@@ -133,11 +167,24 @@ def _place(content: Column, identifier: Column) -> Column:
     return let(content, lambda value: F.concat(leading(value), hashed(value), hashed(identifier)))
 
 
-def _splitters(rows: DataFrame, place: Column, weight: Column) -> list[str]:
-    """Places, at least one, that cut a bounded sample of the rows into ranges of about equal weight."""
-    n_ranges = shuffle_partitions(rows.sparkSession)
+def _sample(rows: DataFrame, place: Column, weight: Column, n_ranges: int) -> Sample:
+    """A sample whose size follows the number of ranges and not the table."""
     fraction = min(n_ranges * SAMPLE_PER_RANGE, MAX_SAMPLE) / max(rows.count(), 1)
-    sample = sorted(rows.sample(min(fraction, 1.0), seed=0).select(place, weight).collect())
+    return sorted(rows.sample(min(fraction, 1.0), seed=0).select(place, weight).collect())
+
+
+def _floods(sample: Sample, n_ranges: int) -> list[str]:
+    """The places whose repeats would fill over half a range, so fewer than two for each range."""
+    surplus = Counter()
+    for (earlier, _), (place, weight) in pairwise(sample):
+        if place == earlier:
+            surplus[place] += weight
+    total = sum(weight for _, weight in sample)
+    return [place for place, weight in surplus.items() if 2 * n_ranges * weight > total]
+
+
+def _splitters(sample: Sample, n_ranges: int) -> list[str]:
+    """Places, at least one, that cut the sample into ranges of about equal weight."""
     ends = list(accumulate(row[1] for row in sample))
     last_of_range = {(end - 1) * n_ranges // ends[-1]: row[0] for row, end in zip(sample, ends)}
     return list(last_of_range.values())[:-1] or [""]

@@ -12,14 +12,17 @@ from tests.support import assert_matches_sql, physical_plan, rows
 
 # A third of the rows are copies of one text, and another third begin alike.
 SKEWED = [(at, [" " * (at % 5) + "hot text", "a" * 99 + str(at), prose(3, at // 6)][at % 3]) for at in range(900)]
+# Copies that share their id as well: of the hot text without an id, and of a text of their own.
+FLOODED = [*SKEWED[:200], *((None, "hot text" + " " * (at % 9)) for at in range(250)), *[(7, "the same row")] * 250]
 
 
 def test_samples_match_the_sql(spark, sample_dir):
     assert_matches_sql(jobs.exact_copies(spark, sample_dir), jobs_sql.EXACT_COPIES, sample_dir)
 
 
-@pytest.mark.parametrize("docs", [[], odd_documents(), SKEWED], ids=["empty", "odd", "skewed"])
-def test_both_forms_match_the_sql(spark, data, docs):
+@pytest.mark.parametrize("docs", [[], odd_documents(), SKEWED, FLOODED], ids=["empty", "odd", "skewed", "flooded"])
+def test_both_forms_match_the_sql(spark, data, docs, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "REPEATS_PER_SHARE", 62)
     data.add_rows("documents", "doc_id bigint, text string", docs)
     wide = with_clashing_columns(table(spark, docs))
     marks, kept = find_copies(wide), drop_copies(wide)
@@ -50,6 +53,11 @@ def test_a_hot_group_is_spread_over_the_ranges(spark):
     assert len(sizes) == 8 and max(sizes.values()) < len(SKEWED) / 5
 
 
+def test_floods_of_one_id_are_counted_before_the_sort(spark):
+    ranged = exact_dedup._sorted_by_content(table(spark, FLOODED), "doc_id", "text", exact_dedup.WHITESPACE)
+    assert Counter(row.repeats for row in ranged.select("repeats").collect()) == {1: 200, 250: 2}
+
+
 def test_dropping_shuffles_the_table_once(spark, sample_dir):
     kept = drop_copies(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     kept.collect()
