@@ -122,7 +122,7 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
         variants.join(_constants(variants, tree), ["leaf", "slice"], "left")
         .withColumn("template", F.coalesce(F.when(F.col("constants").isNotNull(), template), "masked"))
-        .withColumn("n_uses", F.sum(F.size("places")).over(same_template))
+        .withColumn("n_uses", F.sum("n_lines").over(same_template))
         .where(F.col("is_sliced") | (F.col("n_uses") >= tree.min_documents))
         .select("template", "places")
     )
@@ -131,7 +131,8 @@ def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
 def _leaf_variants(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     """The different masked lines in each slice of a leaf that has enough lines for a template to recur.
 
-    A slice is a fraction of one task's rows, which bounds the list of ``places``.
+    A slice is a fraction of one task's rows, which bounds the list of ``places``. Repeats of a row share
+    their slice, so they add to ``n_lines`` but not to that list.
     """
     masked, place = F.col("masked"), F.struct("key", "line_no")
     n_tokens = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
@@ -146,11 +147,11 @@ def _leaf_variants(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
         partitioned_in_slices(lines, "leaf", place)
         .groupBy("leaf", "slice", "hot_rows", "masked")
-        .agg(F.collect_list(place).alias("places"))
+        .agg(F.collect_set(place).alias("places"), F.count("*").alias("n_lines"))
         .withColumns(
             {
                 "is_sliced": F.col("hot_rows").isNotNull(),
-                "leaf_lines": F.coalesce("hot_rows", F.sum(F.size("places")).over(in_slice)),
+                "leaf_lines": F.coalesce("hot_rows", F.sum("n_lines").over(in_slice)),
             }
         )
         .where(F.col("leaf_lines") >= tree.min_documents)
@@ -165,8 +166,7 @@ def _constants(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     is_constant = F.col("n_lines") >= F.greatest(F.lit(tree.min_documents), F.col("leaf_lines") * tree.min_share)
     field = ["leaf", "leaf_lines", "position", "token"]
     return (
-        variants.where(F.size("places") < F.col("leaf_lines"))
-        .withColumn("n_lines", F.size("places"))
+        variants.where(F.col("n_lines") < F.col("leaf_lines"))
         .select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
         .groupBy(*field, "slice", "is_sliced")
         .agg(F.sum("n_lines").alias("n_lines"))

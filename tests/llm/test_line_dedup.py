@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cohortkit.llm import jobs
+from cohortkit.llm import jobs, line_dedup
+from cohortkit.llm.documents import keyed
 from cohortkit.llm.line_dedup import WILDCARD, TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpora import odd_documents, prose, table, with_clashing_columns
 from tests.support import rows, stored
@@ -68,6 +69,11 @@ def test_odd_rows_and_sliced_leaves(spark, docs, no_broadcasts):
     assert rows(found.select("doc_id", "text", "n_lines", "n_dropped")) == brute_force(docs)
 
 
+def test_repeats_of_a_row_are_counted_and_not_listed(spark):
+    flood = keyed(table(spark, [(None, "the same line")] * 500), "doc_id", "text")
+    assert rows(line_dedup._leaf_variants(flood, TemplateTree()).selectExpr("n_lines", "size(places)")) == [(500, 1)]
+
+
 def test_samples_equal_the_single_machine_version(spark, sample_dir):
     docs = rows(stored(sample_dir, "documents").select(["doc_id", "text"]))
     assert rows(jobs.without_boilerplate(spark, sample_dir)) == brute_force(docs)
