@@ -59,6 +59,10 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         return next(self.versions(), None)
 
+    def after(self, earlier: Version | None) -> list[Version]:
+        """The complete versions with a higher number than that one, or all if there is none; newest first."""
+        return list(takewhile(lambda version: earlier is None or version.number > earlier.number, self.versions()))
+
     def write(self, df: DataFrame, number: int) -> DataFrame:
         """Store the rows as that version and return them as stored."""
         path = (self.folder / _new_version_name(number)).path
@@ -113,9 +117,7 @@ class KeyedTable:
     def _parts(self) -> list[Version]:
         """What makes up the table, newest first."""
         snapshot = self._snapshots.latest()
-        if snapshot is None:
-            return list(self._changes.versions())
-        return [*takewhile(lambda part: part.number > snapshot.number, self._changes.versions()), snapshot]
+        return self._changes.after(snapshot) + ([snapshot] if snapshot else [])
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,9 @@ import pytest
 
 from cohortkit.plans import ingest
 from cohortkit.sources.layouts import COMPANIES
+from cohortkit.sources.tables import stream_table
 from cohortkit.sources.workspace import Workspace
-from cohortkit.streaming import deliveries, faculty, job_seekers, researchers
+from cohortkit.streaming import deliveries, faculty, job_seekers, researchers, sinks
 from tests.support import assert_matches_sql, assert_same_rows, rows, stored
 from tests.test_jobs_against_sql import STATEMENTS
 
@@ -49,6 +50,26 @@ def test_a_restart_neither_loses_nor_doubles_a_row(spark, samples, data, output_
     assert_matches_sql(job(spark, data.path, output_dir, files_per_batch=1), dict(STATEMENTS)[job], data.path)
 
 
+def test_appended_batches_are_bundled_even_after_a_stop_halfway(spark, data, output_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_BUNDLE", 2)
+
+    def run(*arrivals):
+        for number in arrivals:
+            data.add_rows("numbers", "id bigint", [(number,)])
+        stream = stream_table(spark, data.path, "numbers", files_per_batch=1)
+        return sinks.append_results(stream, Workspace.open(spark, output_dir), "seen", lambda batch: batch)
+
+    assert rows(run(0, 1)) == [(0,), (1,)]
+    (bundle_marker,) = Path(output_dir).glob("seen-bundles/*/_SUCCESS")
+    bundle_marker.unlink()
+    forget_last_commit(output_dir)
+
+    seen = run(2, 3, 4)
+    assert rows(seen) == [(number,) for number in range(5)]
+    parts = {Path(file).parent for file in seen.inputFiles()}
+    assert sorted(part.parent.name for part in parts) == ["seen", "seen-bundles", "seen-bundles"]
+
+
 def test_ingested_tables_hold_what_a_batch_read_gives(spark, awkward_dir, output_dir):
     summary = deliveries.stream_csv_ingest(spark, awkward_dir, output_dir).collect()
     workspace = Workspace.open(spark, output_dir)
