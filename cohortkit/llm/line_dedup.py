@@ -3,15 +3,19 @@
 Lines are parsed with a tree of fixed depth, after He et al., "Drain: An Online Log Parsing Approach
 with Fixed Depth Tree" (2017). Tokens that are plainly variable are masked; the number of tokens and
 the leading tokens then lead to a leaf. Where that paper merges the lines of a leaf one after another,
-a leaf here counts its tokens by position, so that templates do not depend on the order of the rows.
+a line here goes if it fits any template that enough documents use. That depends neither on the order of
+the rows nor on what else its leaf holds.
 
-The lines are shuffled once, by leaf, and counted where they land. Only the counts of a leaf that is
-too large for one task, and the few constant tokens, are shuffled again.
+The lines are shuffled once, by leaf, and those with too many rare tokens are ruled out where they land.
+Of the others, most are settled by the template of their commonest tokens. Only the rest are compared
+with other lines, found through their rarest tokens.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +23,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import let
 from cohortkit.llm.documents import keyed, unpacked, with_findings
 from cohortkit.llm.groups import partitioned_in_slices, with_group_totals
-from cohortkit.runtime import Scratch
+from cohortkit.operators.joins import balanced_join
+from cohortkit.runtime import Scratch, materialize
 
 WILDCARD = "<*>"
 
@@ -31,22 +36,20 @@ _VARIABLE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 class TemplateTree:
     """How lines become templates, and when a template counts as recurring.
 
-    A token is constant if it stands at its position in at least ``min_share`` of its leaf's lines, and
-    in at least ``min_documents`` of them. If at least ``similarity`` of a line's unmasked tokens are
-    constant, its other tokens become wildcards; any other line is its own template, so a line that
-    repeats verbatim is always found. A template recurs if ``min_documents`` documents use it.
+    A line fits every template that keeps its leading tokens and at least ``similarity`` of its unmasked
+    tokens, with wildcards for the others. A template recurs if lines of ``min_documents`` documents fit
+    it. So a line that repeats verbatim is always found, and further documents never hide a template.
     """
 
     leading_tokens: int = 2
     min_documents: int = 3
     similarity: float = 0.7
-    min_share: float = 0.1
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 1 or self.min_documents < 2:
             raise ValueError("a tree needs at least one leading token, and recurring takes two documents")
-        if not (0 < self.similarity <= 1 and 0 < self.min_share <= 1):
-            raise ValueError("similarity and min_share lie above 0 and at most at 1")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity lies above 0 and at most at 1")
 
 
 def drop_recurring_lines(
@@ -69,15 +72,12 @@ def drop_recurring_lines(
     """
     rows = keyed(docs, id_column, text_column)
     with Scratch() as scratch:
-        uses = scratch.store(
-            _templates(rows, tree).select(F.unhex(F.md5("template")).alias("template"), F.inline("places"))
-        )
-        totals = F.count_distinct("key").alias("n_documents"), F.min("key").alias("first")
-        recurring = with_group_totals(uses, "template", F.col("key"), *totals).where(
-            F.col("n_documents") >= tree.min_documents
+        recurring = _recurring_lines(rows, tree, scratch).select(
+            _digest("template").alias("template"), "first", F.inline("places")
         )
         if keep_first:
-            recurring = recurring.where(F.col("key") != F.col("first"))
+            recurring = with_group_totals(recurring, "template", F.col("key"), F.min("first").alias("keeper"))
+            recurring = recurring.where(F.col("key") != F.col("keeper"))
         rows = with_findings(rows, recurring.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
 
     text, dropped = F.col("row")[text_column], F.col("dropped")
@@ -91,10 +91,14 @@ def drop_recurring_lines(
 def recurring_templates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
-    """What :func:`drop_recurring_lines` removes, for inspection: ``template`` and ``n_documents``."""
-    uses = _templates(keyed(docs, id_column, text_column), tree).select("template", F.inline("places"))
-    counted = uses.groupBy("template").agg(F.count_distinct("key").alias("n_documents"))
-    return counted.where(F.col("n_documents") >= tree.min_documents)
+    """What :func:`drop_recurring_lines` removes, for inspection: ``template`` and ``n_documents``.
+
+    A line that fits several recurring templates counts for one of them.
+    """
+    with Scratch() as scratch:
+        recurring = _recurring_lines(keyed(docs, id_column, text_column), tree, scratch)
+        uses = recurring.select("template", F.inline("places"))
+        return materialize(uses.groupBy("template").agg(F.count_distinct("key").alias("n_documents")))
 
 
 def _without(lines: Column, numbers: Column) -> Column:
@@ -114,18 +118,33 @@ def _masked(line: Column) -> Column:
     return F.when(is_plain, F.trim(line)).otherwise(let(F.trim(F.regexp_replace(line, r"\s+", " ")), mask))
 
 
-def _templates(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``template`` and the ``places`` that use it, leaving out templates that plainly do not recur."""
-    variants = _leaf_variants(rows, tree)
-    template = let(F.split("masked", " "), lambda tokens: _generalised(tokens, F.col("constants"), tree.similarity))
-    same_template = Window.partitionBy("leaf", "slice", "template")
-    return (
-        variants.join(_constants(variants, tree), ["leaf", "slice"], "left")
-        .withColumn("template", F.coalesce(F.when(F.col("constants").isNotNull(), template), "masked"))
-        .withColumn("n_uses", F.sum("n_lines").over(same_template))
-        .where(F.col("is_sliced") | (F.col("n_uses") >= tree.min_documents))
-        .select("template", "places")
-    )
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _n_literal(text: Column | str) -> Column:
+    return F.size(F.array_remove(F.split(text, " "), WILDCARD))
+
+
+def _first_holders(keys: Column, tree: TemplateTree) -> Column:
+    """Aggregate lists of document keys to the first ``min_documents``, which tell whether there are that many."""
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_set(keys)))), 1, tree.min_documents)
+
+
+def _recurring_lines(rows: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+    """The ``places`` of the lines that fit a recurring ``template``, and the ``first`` document seen to use it."""
+    variants = scratch.store(_plausible(_leaf_variants(rows, tree), tree))
+    lines = scratch.store(_with_supports(scratch.store(_distinct_lines(variants, tree)), tree))
+    found = scratch.store(_by_commonest_tokens(lines, tree))
+    # A few partners settle nearly all lines of a large template, which spares comparing them with each other.
+    for all_partners in (False, True):
+        probes = scratch.store(_rarest_fields(lines.join(found, "line", "anti")))
+        if probes.isEmpty():
+            break
+        pairs = _pairs(probes, scratch.store(_partners(lines, probes, tree, all_partners)))
+        for settled in _by_comparison(lines, pairs, tree, scratch):
+            found = found.unionByName(settled)
+    return variants.select("line", "places").join(found, "line").drop("line")
 
 
 def _leaf_variants(rows: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -158,54 +177,165 @@ def _leaf_variants(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _constants(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each slice of a leaf with different lines, the leaf's constant tokens as one list a position.
+def _plausible(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The variants that may recur, with their digest ``line`` and the number of constants ``needed``.
 
-    A position has at most ``1 / min_share`` of them.
+    In a leaf that lies whole in one task, a variant is ruled out if too few of its tokens stand in
+    ``min_documents`` lines. Those of a sliced leaf all pass. Nothing is shuffled.
     """
-    is_constant = F.col("n_lines") >= F.greatest(F.lit(tree.min_documents), F.col("leaf_lines") * tree.min_share)
-    field = ["leaf", "leaf_lines", "position", "token"]
+    needed = F.ceil(_n_literal("masked") * F.lit(Decimal(str(tree.similarity)))).cast("int")
+    tokens = _tokens(variants.withColumns({"line": _digest("masked"), "needed": needed}))
+    # Only the first token carries the variant, so a long line is not copied for each of its tokens.
+    variant = F.when(F.col("position") == 0, F.struct("masked", "needed", "places"))
+    weight = F.when(F.col("token") != WILDCARD, F.col("n_lines")).otherwise(0)
+    is_common = F.sum("weight").over(Window.partitionBy("field", "leaf", "slice")) >= tree.min_documents
+    is_alone = ~F.col("is_sliced") & (F.count("*").over(Window.partitionBy("leaf", "slice")) == 1)
+    line = ["leaf", "slice", "is_sliced", "line"]
     return (
-        variants.where(F.col("n_lines") < F.col("leaf_lines"))
-        .select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
-        .groupBy(*field, "slice", "is_sliced")
-        .agg(F.sum("n_lines").alias("n_lines"))
-        .where(F.col("is_sliced") | is_constant)
-        .groupBy(*field)
-        .agg(F.sum("n_lines").alias("n_lines"), F.max("slice").alias("slice"))
-        .where(is_constant)
-        .groupBy("leaf", "position")
-        .agg(F.collect_list("token").alias("tokens"), F.max("slice").alias("slice"))
-        .groupBy("leaf")
-        .agg(F.collect_list(F.struct("position", "tokens")).alias("fields"), F.max("slice").alias("last_slice"))
-        .select(
-            "leaf",
-            let(F.sort_array("fields"), _by_position).alias("constants"),
-            F.explode(F.sequence(F.lit(0), "last_slice")).alias("slice"),
-        )
+        tokens.select(*line, _field(), weight.alias("weight"), variant.alias("variant"))
+        .withColumn("is_common", is_common)
+        .where(F.col("is_common") | F.col("variant").isNotNull())
+        .groupBy(*line)
+        .agg(F.first("variant", ignorenulls=True).alias("variant"), F.count_if("is_common").alias("n_common"))
+        .where(F.col("is_sliced") | (F.col("n_common") >= F.col("variant.needed")))
+        .select("leaf", "line", "variant.*", is_alone.alias("is_alone"))
+    )
+
+
+def _tokens(lines: DataFrame) -> DataFrame:
+    return lines.select("*", F.posexplode(F.split("masked", " ")).alias("position", "token"))
+
+
+def _field() -> Column:
+    """A short stand-in for a token at its place in a leaf. Templates are made of the tokens themselves."""
+    return F.xxhash64("leaf", "position", "token").alias("field")
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """A row for each token of the lines that have company in their leaf."""
+    tokens = _tokens(lines.where(~F.col("is_alone")))
+    return tokens.select("line", "holders", "position", _field(), (F.col("token") != WILDCARD).alias("is_literal"))
+
+
+def _distinct_lines(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each masked line once, with the first documents that hold it as ``holders``."""
+
+    def first_distinct(keys: Column) -> Column:
+        is_new = F.filter(keys, lambda key, at: ~key.eqNullSafe(F.get(keys, at - 1)))
+        return F.slice(is_new, 1, tree.min_documents)
+
+    holders = _first_holders(let(F.sort_array("places.key"), first_distinct), tree)
+    return variants.groupBy("line", "leaf", "masked", "needed", "is_alone").agg(holders.alias("holders"))
+
+
+def _with_holder_counts(rows: DataFrame, group: str) -> DataFrame:
+    """Give each row its group's ``n_lines`` and ``n_holders``, which reaches ``min_documents`` if its documents do."""
+    held = rows.select("*", F.posexplode("holders").alias("nth", "holder"))
+    totals = F.count_if(F.col("nth") == 0).alias("n_lines"), F.count_distinct("holder").alias("n_holders")
+    return with_group_totals(held, group, F.col("line"), *totals).where(F.col("nth") == 0)
+
+
+def _with_supports(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that may still recur, with ``supports``: for each token, the different lines that share it.
+
+    A token that cannot be constant, being masked or in too few documents, has the support 0. The
+    ``needed`` commonest tokens of a line have at least the support ``cutoff``.
+    """
+    support = F.when(F.col("is_literal") & (F.col("n_holders") >= tree.min_documents), F.col("n_lines")).otherwise(0)
+    by_position = F.sort_array(F.collect_list(F.struct("position", support.alias("support"))))["support"]
+    supports = _with_holder_counts(_fields(lines), "field").groupBy("line").agg(by_position.alias("supports"))
+    return (
+        lines.join(supports, "line", "left")
+        .withColumn("cutoff", F.get(F.sort_array("supports", asc=False), F.col("needed") - 1))
+        .where((F.col("cutoff") > 0) | (F.size("holders") >= tree.min_documents))
     )
 
 
-def _by_position(fields: Column) -> Column:
-    """Sorted ``(position, tokens)`` structs as an array of token lists, empty where a position is missing."""
+def _by_commonest_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``line``, ``template`` and ``first`` for the lines whose commonest tokens are the same in enough documents."""
 
-    def with_gap_before(field: Column, at: Column) -> Column:
-        gap = field["position"] - F.coalesce(F.get(fields, at - 1)["position"] + 1, F.lit(0))
-        return F.array_append(F.array_repeat(F.array().cast("array<string>"), gap), field["tokens"])
+    def field(token: Column, support: Column) -> Column:
+        return F.when(support < F.col("cutoff"), WILDCARD).otherwise(token)
 
-    return F.flatten(F.transform(fields, with_gap_before))
+    # A line that is alone in its leaf has no supports, and is its own template.
+    general = F.coalesce(F.array_join(F.zip_with(F.split("masked", " "), "supports", field), " "), "masked")
+    template = F.when(F.col("n_lines") > 1, F.col("general")).otherwise(F.col("masked"))
+    return (
+        _with_holder_counts(lines.withColumn("general", general).withColumn("digest", _digest("general")), "digest")
+        .where(F.col("n_holders") >= tree.min_documents)
+        .select("line", template.alias("template"), F.col("holder").alias("first"))
+    )
 
 
-def _generalised(tokens: Column, constants: Column, similarity: float) -> Column:
-    """The line with wildcards for all but its constant tokens; null if too few of those would remain."""
+def _rarest_fields(lines: DataFrame) -> DataFrame:
+    """``line`` and ``field`` for one token more than a line may lose, so that each of its templates keeps one."""
 
-    def n_literal(items: Column) -> Column:
-        return F.size(F.array_remove(items, WILDCARD))
+    def described(token: Column, at: Column) -> Column:
+        return F.struct(F.get("supports", at).alias("support"), at.alias("position"), token.alias("token"))
 
-    def if_similar(fields: Column) -> Column:
-        return F.when(F.try_divide(n_literal(fields), n_literal(tokens)) >= similarity, F.array_join(fields, " "))
+    commonest_first = F.sort_array(F.transform(F.split("masked", " "), described), asc=False)
+    rarest = F.slice(commonest_first, F.greatest("needed", F.lit(1)), F.array_size("supports"))
+    return lines.select("line", "leaf", F.inline(rarest)).where(F.col("support") > 0).select("line", _field())
 
-    def field(token: Column, position: Column) -> Column:
-        return F.when(F.array_contains(F.get(constants, position), token), token).otherwise(WILDCARD)
 
-    return let(F.transform(tokens, field), if_similar)
+def _partners(lines: DataFrame, probes: DataFrame, tree: TemplateTree, all_partners: bool) -> DataFrame:
+    """For each probed ``field``, the ``other`` lines with it: all, or one from each of its first documents."""
+    fields = _fields(lines).join(probes.select("field").distinct(), "field", "semi")
+    if all_partners:
+        return fields.select("field", F.col("line").alias("other"))
+    return (
+        fields.groupBy("field", F.col("holders")[0].alias("holder"))
+        .agg(F.min("line").alias("other"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("field").orderBy("holder")))
+        .where(F.col("rank") <= tree.min_documents)
+        .select("field", "other")
+    )
+
+
+def _pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    return balanced_join(probes, partners, ["field"]).where(F.col("line") != F.col("other")).drop("field").distinct()
+
+
+def _by_comparison(lines: DataFrame, pairs: DataFrame, tree: TemplateTree, scratch: Scratch) -> Iterator[DataFrame]:
+    """Tables of ``line``, ``template`` and ``first`` for the lines that share a template with enough partners.
+
+    A line is narrowed to what it shares with one partner, then with two, and so on. Each step adds a
+    document, so fewer than ``min_documents`` steps try every choice. The most general template is taken.
+    """
+    own = lines.select("line", F.col("masked").alias("template"), "needed", "holders")
+    partner = F.struct("template", "needed", "holders").alias("partner")
+    paired = pairs.join(own.select(F.col("line").alias("other"), partner), "other").join(own, "line")
+    shared = with_one = scratch.store(_narrowed(paired, tree))
+    choice = F.struct(_n_literal("template").alias("n_constants"), "template", F.col("holders")[0].alias("first"))
+    for n_partners in range(1, tree.min_documents):
+        if shared.isEmpty():
+            return
+        recurring = shared.where(F.size("holders") >= tree.min_documents)
+        best = recurring.groupBy("line").agg(F.min(choice).alias("best"))
+        settled = scratch.store(best.select("line", "best.template", "best.first"))
+        yield settled
+        if n_partners + 1 < tree.min_documents:
+            paired = balanced_join(shared.join(settled, "line", "anti"), with_one.select("line", partner), ["line"])
+            shared = scratch.store(_narrowed(paired, tree))
+
+
+def _narrowed(paired: DataFrame, tree: TemplateTree) -> DataFrame:
+    """What each ``template`` shares with a ``partner`` from a further document, if all their lines still fit."""
+
+    def common(token: Column, other: Column) -> Column:
+        return F.when(token == other, token).otherwise(WILDCARD)
+
+    template = F.array_join(F.zip_with(F.split("template", " "), F.split("partner.template", " "), common), " ")
+    holders = F.array_union("holders", "partner.holders")
+    return (
+        paired.where(F.size(holders) > F.size("holders"))
+        .select(
+            "line",
+            F.greatest("needed", "partner.needed").alias("needed"),
+            holders.alias("holders"),
+            F.explode(F.array(template)).alias("template"),
+        )
+        .where(_n_literal("template") >= F.col("needed"))
+        .groupBy("line", "template", "needed")
+        .agg(_first_holders(F.col("holders"), tree).alias("holders"))
+    )

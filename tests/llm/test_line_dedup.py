@@ -1,7 +1,9 @@
 """Line templates against hand-worked cases and a single-machine version. The log lines are made up."""
 
+import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from functools import cache
 
 import pytest
 
@@ -18,22 +20,31 @@ def brute_force(docs, tree=TemplateTree()):
         masked = [WILDCARD if re.search("[0-9@]|://", token) else token for token in tokens]
         return tuple(masked if set(masked) - {WILDCARD} else tokens)
 
-    leaves, template_of, users = defaultdict(list), {}, defaultdict(set)
+    def literals(tokens):
+        return frozenset(field for field in enumerate(tokens) if field[1] != WILDCARD)
+
+    leaves = defaultdict(lambda: defaultdict(set))
     for doc in docs:
         for tokens in filter(None, map(tokens_of, (doc[1] or "").split("\n"))):
-            leaves[len(tokens), tokens[: tree.leading_tokens]].append((tokens, doc))
-    for lines in leaves.values():
-        counts = Counter(field for tokens, _ in lines for field in enumerate(tokens))
-        needed = max(tree.min_documents, tree.min_share * len(lines))
-        for tokens, doc in lines:
-            general = tuple(field[1] if counts[field] >= needed else WILDCARD for field in enumerate(tokens))
-            share = (len(tokens) - general.count(WILDCARD)) / (len(tokens) - tokens.count(WILDCARD))
-            template_of[tokens] = general if share >= tree.similarity else tokens
-            users[template_of[tokens]].add(doc)
+            leaves[len(tokens), tokens[: tree.leading_tokens]][literals(tokens)].add(doc)
+
+    def can_recur(leaf, constants, longest, users):
+        if len(constants) / longest < tree.similarity:
+            return False
+        return len(users) >= tree.min_documents or any(
+            can_recur(leaf, constants & line, max(longest, len(line)), users | holders)
+            for line, holders in leaf.items()
+            if not holders <= users
+        )
+
+    @cache
+    def recurs(tokens):
+        leaf, line = leaves[len(tokens), tokens[: tree.leading_tokens]], literals(tokens)
+        return bool(tokens) and can_recur(leaf, line, len(line), leaf[line])
 
     def cleaned(identifier, text):
         lines = text.split("\n") if text else []
-        kept = [line for line in lines if len(users[template_of.get(tokens_of(line))]) < tree.min_documents]
+        kept = [line for line in lines if not recurs(tokens_of(line))]
         return identifier, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
     return rows([cleaned(*doc) for doc in docs])
@@ -56,6 +67,39 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert rows(found.select("doc_id", "n_dropped")) == [(0, 0), (1, 2), (2, 2), (3, 2)]
 
 
+def test_a_hot_line_does_not_hide_a_template_of_its_leaf(spark):
+    hot = f"Posted by {prose(1, 0)} on a day with rain or shine"
+    docs = table(spark, [*map(post, range(1_000)), *((at, hot) for at in range(1_000, 11_000))])
+    templates = [("Page <*> of <*>", 1_000), ("Posted by <*> in the forum of <*> and friends", 1_000), (hot, 10_000)]
+    assert rows(recurring_templates(docs)) == rows(templates)
+    assert rows(drop_recurring_lines(docs).groupBy("n_lines", "n_dropped").count()) == [(1, 1, 10_000), (4, 2, 1_000)]
+
+
+@pytest.mark.parametrize("n_users", [55, 5], ids=["rare users", "users commoner than any template"])
+def test_eleven_templates_share_a_leaf(spark, n_users):
+    events = [prose(6, f"event {number}") for number in range(11)]
+    docs = table(spark, [(at, f"2025-01-06 10:{at} {prose(1, at % n_users)} {events[at // 5]}") for at in range(55)])
+    assert rows(recurring_templates(docs)) == rows([(f"<*> <*> <*> {event}", 5) for event in events])
+    found = drop_recurring_lines(docs, keep_first=True)
+    assert rows(found.select("doc_id", "n_dropped")) == rows([(at, int(at % 5 > 0)) for at in range(55)])
+
+
+def test_fields_may_repeat_their_values(spark):
+    byline = "Posted by {} in the forum of {} and friends"
+    docs = table(spark, [(at, byline.format(prose(1, at // 20), prose(1, at % 20))) for at in range(400)])
+    assert rows(recurring_templates(docs)) == [(byline.format(WILDCARD, WILDCARD), 400)]
+
+
+@pytest.mark.parametrize("min_documents, words", [(3, "abcd7"), (4, "aabbcc7")])
+def test_overlapping_templates_equal_the_single_machine_version(spark, min_documents, words):
+    draw, tree = random.Random(1), TemplateTree(min_documents=min_documents)
+    lines = ["It is " + " ".join(draw.choices(words, k=8)) for _ in range(300)]
+    docs = [(at, "\n".join(lines[at::150])) for at in range(150)]
+    expected = brute_force(docs, tree)
+    assert {n_dropped for *_, n_dropped in expected} == {0, 1, 2}
+    assert rows(drop_recurring_lines(table(spark, docs), tree=tree)) == expected
+
+
 def test_lines_that_only_begin_alike_or_recur_in_one_document_stay(spark):
     docs = [(at, f"It is {prose(4, at)}\n{at} {at}") for at in range(30)] + [(99, "a chorus line\n" * 9)] * 3
     assert rows(drop_recurring_lines(table(spark, docs)).select("doc_id", "text")) == rows(docs)
