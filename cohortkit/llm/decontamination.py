@@ -19,11 +19,10 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import named
-from cohortkit.llm.documents import keyed, or_empty, with_findings
+from cohortkit.llm.documents import keyed, with_findings
 from cohortkit.llm.sieve import find_in
 from cohortkit.operators.joins import Lookup
-from cohortkit.runtime import materialize
+from cohortkit.runtime import Scratch, materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -40,17 +39,23 @@ UNITS = """
 # A word, a number with its separators, or the sign of a unit.
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 
+# The view of a text that has no slots.
+_PLAIN_VIEW = 1
+
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The template windows of a benchmark, ready to be joined with any number of corpora.
 
+    ``windows`` holds each window once, for the search; ``members`` holds its every place in an item.
+
     In all methods, a null or empty text is clean, and a text of any length is searched whole. Rows are
     judged by their own text, so null and repeated ids and repeated rows do no harm. Columns other than
     the id and the text are never read. An empty table gives an empty result.
     """
 
     windows: Lookup
+    members: Lookup
     window_sizes: Sequence[int]
 
     @classmethod
@@ -67,25 +72,24 @@ class BenchmarkIndex:
 
         Items of fewer than ``min_tokens`` tokens, null ones included, cannot be told from ordinary text
         and match nothing. Nor does a template window that is mostly placeholders. A window that several
-        items share, with its slots repeating alike, is credited to the first of them, so a common
-        instruction does not multiply the matches. An empty benchmark leaves every document clean.
+        items share counts for each of them. An empty benchmark leaves every document clean.
         """
         if not 1 <= min_tokens <= window:
             raise ValueError("min_tokens must be positive and at most the window")
-        views = _views(items.select(named(id_column).alias("key"), or_empty(named(text_column)).alias("text")))
+        views = _views(keyed(items, id_column, text_column))
         size = F.least(F.size("values"), F.lit(window))
         views = views.where(size >= min_tokens).withColumns({"size": size, "slots": _slots()})
         slots = F.slice("slots", F.col("start") + 1, "size")
-        first_use = F.struct(F.col("key").alias("item_id"), F.col("start").alias("item_start"), slots.alias("slots"))
-        windows = materialize(
+        use = F.col("key").alias("item"), F.col("start").alias("item_start"), slots.alias("slots")
+        members = materialize(
             _windows(views)
             .where(2 * F.size(F.array_compact(slots)) <= F.col("size"))
-            .groupBy("window", "size", slots["since_first"])
-            .agg(F.min(first_use).alias("first_use"))
-            .select("window", "size", "first_use.*")
+            .select("window", "size", *use)
+            .distinct()
         )
-        sizes = sorted(row.size for row in windows.select("size").distinct().collect())
-        return cls(Lookup.of(windows.drop("size"), ["window"]), sizes or [window])
+        windows = materialize(members.select("window").distinct())
+        sizes = sorted(row.size for row in members.select("size").distinct().collect())
+        return cls(Lookup.of(windows, ["window"]), Lookup.of(members.drop("size"), ["window"]), sizes or [window])
 
     def matches(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The evidence: one row for each way in which a document lines up with an item.
@@ -93,18 +97,18 @@ class BenchmarkIndex:
         Beside the id and ``item_id`` stand the token positions ``start`` and ``end`` (exclusive), the
         ``slots`` with their values on both sides, and whether those are ``consistent``.
         """
-        found = self._matches(keyed(docs, id_column, text_column))
+        found = self._matches(self._hits(keyed(docs, id_column, text_column)))
         return found.select(F.col("key.id").alias(id_column), "item_id", "start", "end", "slots", "consistent")
 
     def report(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For every row: its id, ``contaminated``, the sorted ``item_ids`` and ``n_changed_slots``.
 
-        The last is the most values that one consistent match has changed; 0 for verbatim copies.
+        The last is the most values that one consistent match has changed; 0 if all of them are verbatim.
         """
         rows = keyed(docs, id_column, text_column)
         changed = F.size(F.filter("slots", lambda slot: slot["item_value"] != slot["value"]))
         leaks = (
-            self._matches(rows)
+            self._matches(self._hits(rows))
             .where("consistent")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max(changed).alias("changed"))
@@ -123,26 +127,34 @@ class BenchmarkIndex:
     def drop_contaminated(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The rows without a consistent match, with all their columns."""
         rows = keyed(docs, id_column, text_column)
-        leaks = self._matches(rows).where("consistent").select("key").distinct()
-        return with_findings(rows, leaks, "anti").select("row.*")
-
-    def _matches(self, rows: DataFrame) -> DataFrame:
+        with Scratch() as scratch:
+            hits = scratch.store(self._hits(rows))
+            # Without slots a match is always consistent, so these documents need not meet every item of a window.
+            verbatim = hits.where(F.col("view") == _PLAIN_VIEW).select("key").distinct()
+            changed = self._matches(hits.join(verbatim, "key", "anti")).where("consistent").select("key").distinct()
+            return with_findings(rows, verbatim.union(changed), "anti").select("row.*")
+
+    def _hits(self, rows: DataFrame) -> DataFrame:
+        """The windows of the documents that some item has too, each once however many items have it."""
         views = _views(rows).withColumn("size", F.explode(F.lit(list(self.window_sizes))))
         probes = _windows(views).select(
             "key", "view", "start", "size", "window", F.slice("values", F.col("start") + 1, "size").alias("values")
         )
+        return find_in(self.windows, probes)
+
+    def _matches(self, hits: DataFrame) -> DataFrame:
         filled = F.array_compact(F.zip_with("slots", "values", _filled_slot))
         # A group lines up with one item, whose length bounds it.
         return (
-            find_in(self.windows, probes)
+            self.members.attach(hits, costly=True)
             .withColumn("slots", filled)
-            .groupBy("key", "view", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
+            .groupBy("key", "view", "item", (F.col("start") - F.col("item_start")).alias("shift"))
             .agg(
                 F.min("start").alias("start"),
                 F.max(F.col("start") + F.col("size")).alias("end"),
                 F.sort_array(F.array_distinct(F.flatten(F.collect_set("slots")))).alias("slots"),
             )
-            .withColumn("consistent", _are_consistent(F.col("slots")))
+            .withColumns({"item_id": F.col("item.id"), "consistent": _are_consistent(F.col("slots"))})
         )
 
 

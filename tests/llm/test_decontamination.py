@@ -34,9 +34,9 @@ def test_changed_values_are_caught_only_if_they_are_consistent(spark, index):
         QUESTION.format("Tom", 8, "miles", "Ada", 8, "Tom"): ([1], 2),
         QUESTION.format("Zoë", 5, "km", "Ben", 7, "Eve"): ([], 0),
         QUESTION.format("Ben", 5, "km", "Ben", 7, "Ben"): ([], 0),
-        " ".join(PASSAGE.split()[7:17]): ([2], 0),
+        " ".join(PASSAGE.split()[7:17]): ([2, 3], 0),
         " ".join(PASSAGE.split()[7:16]): ([], 0),
-        f"What is the capital of Peru? {PASSAGE}": ([2, 4], 0),
+        f"What is the capital of Peru? {PASSAGE}": ([2, 3, 4], 0),
         "Why not?": ([], 0),
     }
     docs = table(spark, [(at, f"{prose(20, at)} {text} {prose(20, -at)}") for at, text in enumerate(cases)])
@@ -44,6 +44,28 @@ def test_changed_values_are_caught_only_if_they_are_consistent(spark, index):
     assert rows(index.report(docs)) == expected
 
 
+def test_repeated_and_nested_items_are_all_reported(spark):
+    inner = " ".join(PASSAGE.split()[5:18])
+    index = index_of(spark, [(1, PASSAGE), (2, PASSAGE), (3, inner)])
+    docs = table(spark, [(1, PASSAGE), (2, inner), (3, " ".join(PASSAGE.split()[:12]))])
+    assert rows(index.report(docs).select("doc_id", "item_ids")) == [(1, [1, 2, 3]), (2, [1, 2, 3]), (3, [1, 2])]
+
+
+def test_a_nested_item_is_judged_by_its_own_slots(spark):
+    inner = "a crate holds {} apples and a basket holds {} pears so count the fruit"
+    outer = "{} asks the class: " + inner + " and tell {} the answer"
+    index = index_of(spark, [(1, outer.format("Tom", 3, 4, "Tom")), (2, inner.format(3, 4))])
+    docs = table(spark, [(1, outer.format("Ben", 5, 6, "Eve"))])
+    assert rows(index.report(docs)) == [(1, True, [2], 2)]
+    assert index.drop_contaminated(docs).isEmpty()
+
+
+def test_items_that_share_an_id_keep_their_own_slots(spark):
+    index = index_of(spark, [(1, ORIGINAL), (1, QUESTION.format("Ben", 5, "km", "Eve", 7, "Ben"))])
+    docs = table(spark, [(1, QUESTION.format("Zoë", 8, "yards", "Max", 9, "Zoë"))])
+    assert rows(index.report(docs)) == [(1, True, [1], 5)]
+
+
 def test_matches_show_the_place_and_the_slots(spark, index):
     text = "one two " + QUESTION.format("Zoë", 5, "km", "Ben", 7, "Eve")
     (match,) = index.matches(table(spark, [(1, text)])).collect()
