@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
 from cohortkit.operators import joins, silhouette
+from cohortkit.operators.blocks import SparseBlock
 from cohortkit.operators.features import Scaler
 from cohortkit.operators.kmeans import cached_points, lloyd, numeric, seeding, sparse
 from cohortkit.operators.kmeans.joined_points import CentreTable, JoinedPoints
@@ -159,6 +160,36 @@ def test_text_centres_come_from_the_distributed_passes(spark, sample_dir, monkey
     assert len(seeds[-1][0]) < np.count_nonzero(centres.any(axis=0)) == vocabulary.size
 
 
+def sparse_points(spark, values: np.ndarray):
+    entries = [[{"term_index": int(at), "weight": float(own[at])} for at in np.flatnonzero(own)] for own in values]
+    schema = "identity bigint, point array<struct<term_index: bigint, weight: double>>"
+    return local_table(spark, list(enumerate(entries)), schema)
+
+
+@pytest.mark.parametrize("room", [0, cached_points.MAX_COLLECTED_VALUES])
+def test_later_passes_collect_only_what_moving_points_change(spark, monkeypatch, room):
+    # Three terms are shared and decide the clusters; each point has ten more of its own.
+    values = np.hstack([np.random.default_rng(0).random((400, 3)), np.repeat(np.eye(400), 10, axis=1) / 100])
+    table, n_bytes = sparse_points(spark, values), []
+    collect = type(table).toArrow
+
+    def measured(df):
+        collected = collect(df)
+        n_bytes.append(collected.nbytes)
+        return collected
+
+    monkeypatch.setattr(cached_points, "MAX_COLLECTED_VALUES", room)
+    monkeypatch.setattr(type(table), "toArrow", measured)
+    with cached_points.CachedPoints(table, SparseBlock, values.shape[1]) as points:
+        tallies = points.tally([(values[:3], None)])
+        for _ in range(3):
+            tallies += points.tally([(tallies[-1].means, tallies[-1].centres)])
+    for tally in tallies:
+        labels = np.argmin([np.square(values - centre).sum(axis=1) for centre in tally.centres], axis=0)
+        assert np.allclose(tally.means, [values[labels == at].mean(axis=0) for at in range(3)], rtol=1e-12, atol=0)
+    assert tallies[-1].moved and sum(n_bytes[1:]) < n_bytes[0]
+
+
 def test_silhouette_worked_out_by_hand(spark):
     values = [(0, [0.0]), (0, [1.0]), (1, [10.0]), (1, [11.0]), (2, [30.0])]
     scores = silhouette.silhouette_by_label(local_table(spark, values, "label int, point array<double>"), "label", 1)
