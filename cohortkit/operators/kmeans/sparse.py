@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators.blocks import SparseBlock, nearest
+from cohortkit.operators.blocks import PackedCentres, SparseBlock, nearest
 from cohortkit.operators.joins import with_labels
 from cohortkit.operators.kmeans import lloyd
 from cohortkit.operators.kmeans.cached_points import CachedPoints
@@ -34,10 +34,12 @@ class Topics:
         if isinstance(centres, CentreTable):
             labels = centres.labels(_as_points(vectors, id_column))
             return with_labels(vectors, labels.toDF(id_column, name), id_column)
+        packed = PackedCentres.of(centres)
 
         @F.arrow_udf("int")
         def nearest_centre(indices: pa.Array, weights: pa.Array) -> pa.Array:
-            return pa.array(nearest(SparseBlock.from_lists(indices, weights), centres)[0], pa.int32())
+            dimensions, block = SparseBlock.from_lists(indices, weights).compacted()
+            return pa.array(nearest(block, packed.within(dimensions))[0], pa.int32())
 
         return vectors.withColumn(name, nearest_centre("vector.term_index", "vector.weight"))
 

@@ -1,5 +1,6 @@
 """K-means and silhouettes on planted clusters, ties and lopsided data."""
 
+import pickle
 from pathlib import Path
 
 import numpy as np
@@ -190,6 +191,25 @@ def test_later_passes_collect_only_what_moving_points_change(spark, monkeypatch,
     assert tallies[-1].moved and sum(n_bytes[1:]) < n_bytes[0]
 
 
+def test_tasks_get_no_value_for_every_cluster_and_term(spark, monkeypatch):
+    k, n_terms = 12, 120_000
+    centres = np.repeat(np.eye(k), n_terms // k, axis=1) / 100
+    table, context, n_bytes = sparse_points(spark, centres * (np.arange(n_terms) % 500 == 0)), spark.sparkContext, []
+    broadcast = context.broadcast
+
+    def measured(value):
+        n_bytes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(context, "broadcast", measured)
+    with cached_points.CachedPoints(table, SparseBlock, n_terms) as points:
+        (tally,) = points.tally([(centres, None)])
+    labelled = sparse.Topics(centres).assign(table.toDF("id", "vector"), "id")
+    assert sorted(labelled.drop("vector").collect()) == [(at, at) for at in range(k)]
+    assert tally.sizes.tolist() == [1] * k and tally.costs == pytest.approx([0.998] * k)
+    assert max(n_bytes) < centres.nbytes / 5
+
+
 def test_silhouette_worked_out_by_hand(spark):
     values = [(0, [0.0]), (0, [1.0]), (1, [10.0]), (1, [11.0]), (2, [30.0])]
     scores = silhouette.silhouette_by_label(local_table(spark, values, "label int, point array<double>"), "label", 1)
