@@ -62,7 +62,7 @@ def exact_matches(
         return best_matches(scores, query_id, candidate_id, k)
 
     def pruned(some_queries: DataFrame, some_candidates: DataFrame) -> DataFrame:
-        left, right = vocabulary.numbered().stored_vectors(some_queries, some_candidates)
+        left, right = vocabulary.numbered().stored_vectors(some_queries, some_candidates, scaled=False)
         return pruned_matches(left, query_id, right, candidate_id, k, within)
 
     if not within:
