@@ -56,6 +56,12 @@ def test_approximate_matching_takes_less_disk_than_one_copy_of_the_vectors(spark
     assert 0 < peak < ONE_COPY
 
 
+def test_small_clusters_take_less_disk_than_one_copy_of_the_vectors(spark, texts_dir):
+    peak, pairs = peak_disk_use(spark, lambda: matching.match_pairs_small_clusters(spark, texts_dir))
+    assert len(pairs) == 6 * N_RESEARCHERS
+    assert 0 < peak < ONE_COPY
+
+
 @pytest.mark.parametrize("own, meanwhile", [(None, "true"), ("false", "false")])
 def test_shuffle_cleanup_leaves_the_session_as_it_was(spark, own, meanwhile):
     session = spark.newSession()
